@@ -70,7 +70,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        return v
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
@@ -80,8 +80,16 @@ def _norm(v):
     return v
 
 
+def _key_part(x):
+    if isinstance(x, float):
+        return f"{x:.6g}"
+    if isinstance(x, tuple):
+        return tuple(_key_part(y) for y in x)
+    return repr(x)
+
+
 def _sort_key(row):
-    return tuple((x is None, repr(x) if x is not None else "") for x in row)
+    return tuple((x is None, _key_part(x) if x is not None else "") for x in row)
 
 
 def _close(a, b) -> bool:

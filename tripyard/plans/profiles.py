@@ -19,7 +19,7 @@ from tripyard.operators.clean import DROPOFF, PICKUP, cast_project as cast_rows
 from tripyard.operators.clean import clean_trips as clean_rows
 from tripyard.operators.clean import valid_trips as keep_valid
 from tripyard.operators.quality import quality_report
-from tripyard.plans.sql import CLEAN_TRIPS_CTE, SILVER_SELECT
+from tripyard.plans.sql import nan_sql, CLEAN_TRIPS_CTE, SILVER_SELECT
 from tripyard.schema import DELIVERY_KEYS, RAW_SCHEMA, Period
 from tripyard.session import use_utc
 from tripyard.sources.tables import trip_records
@@ -221,7 +221,7 @@ FROM b GROUP BY src_year, src_month
 
 def _missing(c: str) -> str:
     q = f'"{c}"'
-    return f"{q} IS NULL OR isnan({q})" if c in _FLOATING else f"{q} IS NULL"
+    return f"{q} IS NULL OR {nan_sql(q)}" if c in _FLOATING else f"{q} IS NULL"
 
 
 NULL_OR_NAN_COUNTS_SQL = "\nUNION ALL\n".join(
@@ -242,7 +242,7 @@ DEDUP_TRIPS_SQL = "SELECT DISTINCT * FROM trip_records"
 def _map_sql(cols: Sequence[str], source_floating: set[str]) -> str:
     def cond(c: str) -> str:
         q = f'"{c}"'
-        return f"{q} IS NULL OR isnan({q})" if c in source_floating else f"{q} IS NULL"
+        return f"{q} IS NULL OR {nan_sql(q)}" if c in source_floating else f"{q} IS NULL"
 
     items = ", ".join(f"'{c}': count(*) FILTER (WHERE {cond(c)})" for c in cols)
     total = " + ".join(f"count(*) FILTER (WHERE {cond(c)})" for c in cols) or "0"
@@ -284,9 +284,9 @@ SELECT count(*) AS total_rows, {_CUSTOM_MAP} AS null_counts,
        CASE WHEN {_CUSTOM_SUM} = 0 THEN 'PASSED' ELSE 'WARNINGS' END AS status
 FROM trip_records WHERE src_year = 2025 AND src_month = 1
 """
-VENDOR_QUALITY_SQL = """
+VENDOR_QUALITY_SQL = f"""
 SELECT src_year, src_month, VendorID, count(*) AS rows,
-       count(*) FILTER (WHERE passenger_count IS NULL OR isnan(passenger_count)) AS missing_passengers,
+       count(*) FILTER (WHERE passenger_count IS NULL OR {nan_sql('passenger_count')}) AS missing_passengers,
        count(*) FILTER (WHERE trip_distance <= 0) AS nonpositive_distance,
        count(*) FILTER (WHERE total_amount <= 0) AS nonpositive_total,
        count(*) FILTER (WHERE payment_type = 0) AS flex_rows,
@@ -320,14 +320,8 @@ _COMPONENTS_SQL = " + ".join(
     for c in ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
               "improvement_surcharge", "congestion_surcharge", "Airport_fee", "cbd_congestion_fee"]
 )
-# NaN test that DuckDB cannot fold away from Parquet min/max statistics
-# (those never record NaN): compare the value's text form instead.
-def _nan_sql(c: str) -> str:
-    return f"coalesce(CAST({c} AS VARCHAR) IN ('nan', '-nan'), false)"
-
-
 _SKIP_SQL = "(total_amount IS NULL OR " + " OR ".join(
-    _nan_sql(c)
+    nan_sql(c)
     for c in ["total_amount", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
               "improvement_surcharge", "congestion_surcharge", "Airport_fee", "cbd_congestion_fee"]
 ) + ")"
@@ -340,18 +334,18 @@ SELECT src_year, src_month,
        max({_DIFF_SQL}) FILTER (WHERE NOT ({_SKIP_SQL}) AND {_DIFF_SQL} > 0.011) AS max_abs_diff
 FROM trip_records GROUP BY src_year, src_month
 """
-SPEED_OUTLIERS_SQL = CLEAN_TRIPS_CTE + """
+SPEED_OUTLIERS_SQL = CLEAN_TRIPS_CTE + f"""
 SELECT src_year, src_month, count(*) AS clean_rows,
        count(*) FILTER (WHERE trip_duration_minutes <= 0) AS nonpositive_duration,
        count(*) FILTER (WHERE trip_duration_minutes > 1440) AS too_long,
-       count(*) FILTER (WHERE trip_duration_minutes > 0 AND NOT isnan(trip_distance)
+       count(*) FILTER (WHERE trip_duration_minutes > 0 AND NOT {nan_sql('trip_distance')}
                         AND trip_distance / (trip_duration_minutes / 60.0) > 80) AS too_fast
 FROM clean GROUP BY src_year, src_month
 """
-PAYMENT_MIX_SQL = """
+PAYMENT_MIX_SQL = f"""
 SELECT src_year, src_month, payment_type, count(*) AS rows,
-       coalesce(sum(total_amount) FILTER (WHERE NOT isnan(total_amount)), 0.0) AS total_amount,
-       coalesce(sum(tip_amount) FILTER (WHERE NOT isnan(tip_amount)), 0.0) AS tip_amount,
+       coalesce(sum(total_amount) FILTER (WHERE NOT {nan_sql('total_amount')}), 0.0) AS total_amount,
+       coalesce(sum(tip_amount) FILTER (WHERE NOT {nan_sql('tip_amount')}), 0.0) AS tip_amount,
        count(*) FILTER (WHERE total_amount < 0) AS negative_rows
 FROM trip_records GROUP BY src_year, src_month, payment_type
 """

@@ -62,3 +62,13 @@ HOURLY_SQL_BODY = """
   FROM in_period
   GROUP BY pickup_year, pickup_month, pickup_dayofweek, pickup_hour
 """
+
+
+def nan_sql(c: str) -> str:
+    """A NaN test DuckDB cannot fold away.
+
+    DuckDB 2.0 may decide from Parquet min/max statistics (which never record
+    NaN) that ``isnan(c)`` is false for a whole column; comparing the value's
+    text form keeps the test per row. NULL gives false.
+    """
+    return f"coalesce(CAST({c} AS VARCHAR) IN ('nan', '-nan'), false)"
