@@ -9,15 +9,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Java regex: (?U) makes \s match every Unicode white-space character,
-# including the no-break space, not just ASCII blanks.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property, by code point:
+# U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028,
+# U+2029, U+202F, U+205F, U+3000.
+WHITE_SPACE = "".join(
+    chr(c)
+    for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+
+# Java regex: (?U) makes \s match the same White_Space characters.
 _INNER_SPACE = r"(?U)\s+"
 
 
 def strip_space(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing white space of any kind (no-break spaces included)."""
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def squeeze_space(c: Column) -> Column:
