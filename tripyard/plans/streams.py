@@ -12,7 +12,8 @@ from tripyard.sources.lake import Lake
 from tripyard.sources.tables import trip_records
 from tripyard.streaming.ingest import read_hourly_counts, start_hourly_counts, start_silver_ingest
 
-FILES_PER_TRIGGER = 4
+# Files per micro-batch: bounds each batch (about 128 GB of 128 MB files) on a large backlog.
+FILES_PER_TRIGGER = 1000
 
 
 def _landed(spark: SparkSession, root: str, label: str) -> tuple[str, Lake]:
