@@ -13,6 +13,7 @@ CASES = [
     (Z.unknown_zone_trips, Z.UNKNOWN_ZONE_TRIPS_SQL),
     (Z.hot_zone_daily_share, Z.HOT_ZONE_DAILY_SHARE_SQL),
     (Z.zone_pair_durations, Z.ZONE_PAIR_DURATIONS_SQL),
+    (Z.zone_dimension, Z.ZONE_DIMENSION_SQL),
     (M.mart_reconcile, M.MART_RECONCILE_SQL),
     (M.warehouse_drift, M.WAREHOUSE_DRIFT_SQL),
     (M.busiest_hour_per_weekday, M.BUSIEST_HOUR_PER_WEEKDAY_SQL),

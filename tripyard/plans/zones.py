@@ -113,3 +113,30 @@ SELECT PULocationID, DOLocationID, count(*) AS trips,
        avg(trip_duration_minutes) AS avg_duration, max(trip_duration_minutes) AS max_duration
 FROM in_period GROUP BY PULocationID, DOLocationID
 """
+
+# RE2 class of Unicode white space: ASCII blanks, vertical tab, NEL and separators.
+_WS = r"[\s\x0B\x{85}\pZ]"
+
+
+def _tidy_sql(c: str) -> str:
+    stripped = f"regexp_replace(nfc_normalize({c}), '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"regexp_replace({stripped}, '{_WS}+', ' ', 'g')"
+
+
+ZONE_DIMENSION_SQL = f"""
+WITH listed AS (
+  SELECT LocationID AS location_id, {_tidy_sql('Borough')} AS borough, {_tidy_sql('Zone')} AS zone_name,
+         service_zone, true AS is_listed
+  FROM taxi_zones
+),
+used AS (
+  SELECT DISTINCT id FROM (SELECT PULocationID AS id FROM trip_records UNION ALL SELECT DOLocationID FROM trip_records)
+  WHERE id IS NOT NULL AND id NOT IN (SELECT LocationID FROM taxi_zones)
+),
+dim AS (
+  SELECT * FROM listed
+  UNION ALL
+  SELECT id, 'Unmatched', CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), false FROM used
+)
+SELECT *, zone_name IS NOT NULL AND count(*) OVER (PARTITION BY lower(zone_name)) > 1 AS name_clash FROM dim
+"""
