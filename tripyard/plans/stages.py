@@ -195,10 +195,7 @@ def backfill(
     cleaned = clean_trips(bronze, carry=DELIVERY_KEYS).where(in_period()).drop(*DELIVERY_KEYS)
     lake.write_silver(cleaned)
 
-    month_cond = F.lit(False)
-    for p in pending:
-        month_cond = month_cond | ((F.col("pickup_year") == p.year) & (F.col("pickup_month") == p.month))
-    silver = lake.read_silver().where(month_cond)
+    silver = lake.read_silver_months(pending)
     partials = hourly_partials(silver).checkpoint(eager=True)
     present = {Period(r.pickup_year, r.pickup_month) for r in partials.select("pickup_year", "pickup_month").distinct().collect()}
     lake.write_gold("daily_summary", daily_from_partials(partials))

@@ -104,6 +104,18 @@ class Lake:
             .select(*SILVER_SCHEMA.fieldNames())
         )
 
+    def read_silver_months(self, periods) -> DataFrame:
+        """Several stored Silver months, listing only their folders."""
+        dirs = [self.silver_dir(p) for p in periods if fs.exists(self.spark, self.silver_dir(p))]
+        if not dirs:
+            return self.spark.createDataFrame([], SILVER_SCHEMA)
+        return (
+            self.spark.read.schema(SILVER_SCHEMA)
+            .option("basePath", self.silver_root)
+            .parquet(*dirs)
+            .select(*SILVER_SCHEMA.fieldNames())
+        )
+
     def read_gold(self, mart: str) -> DataFrame:
         return self.spark.read.schema(MART_SCHEMAS[mart]).parquet(self.gold_root(mart))
 
