@@ -15,6 +15,7 @@ CASES = [
     (K.catalog_unregistered, K.CATALOG_UNREGISTERED_SQL),
     (K.catalog_merge_columns, K.CATALOG_MERGE_COLUMNS_SQL),
     (K.schema_drift_report, K.SCHEMA_DRIFT_REPORT_SQL),
+    (K.silver_compaction_plan, K.SILVER_COMPACTION_PLAN_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ CASES = [
     (P.payment_mix, P.PAYMENT_MIX_SQL),
     (P.congestion_fee_totals, P.CONGESTION_FEE_TOTALS_SQL),
     (P.store_and_forward_share, P.STORE_AND_FORWARD_SHARE_SQL),
+    (P.delivery_volume_change, P.DELIVERY_VOLUME_CHANGE_SQL),
 ]
 
 

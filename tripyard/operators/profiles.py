@@ -222,3 +222,27 @@ def store_and_forward_share(raw: DataFrame) -> DataFrame:
         F.count_if(flag.isNull()).alias("missing"),
         count_where(~flag.isin("Y", "N")).alias("other"),
     )
+
+
+def delivery_volume_change(raw: DataFrame, clean: DataFrame, threshold: float = 0.25) -> DataFrame:
+    """Per delivery: raw, clean and in-period rows, and the raw volume against the previous month.
+
+    ``clean`` holds the cleaned rows of ``raw`` with their delivery period.
+    The previous delivery is the previous calendar month (found by a join on
+    the month index); without one, the change is NULL. A delivery is flagged
+    when its raw rows move by more than ``threshold`` of the previous month's.
+    """
+    raw_n = raw.groupBy(*DELIVERY_KEYS).agg(F.count(F.lit(1)).alias("raw_rows"))
+    clean_n = clean.groupBy(*DELIVERY_KEYS).agg(
+        F.count(F.lit(1)).alias("clean_rows"), F.count_if(in_period()).alias("in_period_rows")
+    )
+    m = raw_n.join(clean_n, DELIVERY_KEYS, "left").fillna({"clean_rows": 0, "in_period_rows": 0})
+    m = m.withColumn("idx", month_index(F.col("src_year"), F.col("src_month")))
+    prev = m.select((F.col("idx") + 1).alias("idx"), F.col("raw_rows").alias("prev_raw_rows"))
+    out = m.join(prev, "idx", "left")
+    change = (F.col("raw_rows") - F.col("prev_raw_rows")) / F.col("prev_raw_rows")
+    return out.select(
+        *DELIVERY_KEYS, "raw_rows", "clean_rows", "in_period_rows", "prev_raw_rows",
+        change.alias("raw_change"),
+        F.coalesce(F.abs(change) > threshold, F.lit(False)).alias("flagged"),
+    )

@@ -139,3 +139,25 @@ def bronze_landing_state(objects: DataFrame, periods: DataFrame) -> DataFrame:
         F.coalesce("data_objects", F.lit(0)).cast("bigint").alias("data_objects"),
         F.coalesce("data_bytes", F.lit(0)).cast("bigint").alias("data_bytes"),
     )
+
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def compaction_plan(objects: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Per Silver partition: files needed at ``target_bytes`` per file, and whether to compact.
+
+    A partition is worth compacting when it holds more data files than its
+    bytes need at the target size; compacting rewrites all its bytes.
+    """
+    parts = _partitions_of(objects, L.SILVER_ROOT).groupBy(
+        L.int_value(F.col("year_text")).alias("pickup_year"),
+        L.int_value(F.col("month_text")).alias("pickup_month"),
+    ).agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("total_bytes"))
+    target = F.greatest(F.lit(1), F.ceil(F.col("total_bytes") / F.lit(float(target_bytes)))).cast("bigint")
+    compact = F.col("files") > F.col("target_files")
+    return parts.withColumn("target_files", target).select(
+        "pickup_year", "pickup_month", "files", "total_bytes", "target_files",
+        compact.alias("compact"),
+        F.when(compact, F.col("total_bytes")).otherwise(F.lit(0)).cast("bigint").alias("rewrite_bytes"),
+    )

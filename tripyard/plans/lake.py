@@ -251,3 +251,22 @@ SELECT DISTINCT * FROM (
   SELECT y, m, k, 'type', physical_type FROM j WHERE physical_type <> base_type
 )
 """
+
+
+def silver_compaction_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Per Silver partition: files a 128 MiB target size needs, and whether compacting pays."""
+    return S.compaction_plan(lake_objects(spark, root))
+
+
+SILVER_COMPACTION_PLAN_SQL = DATA_OBJECTS_CTE + f""",
+p AS (
+  SELECT TRY_CAST(regexp_extract(object_key, {_SILVER_PART}, 1) AS INTEGER) AS pickup_year,
+         TRY_CAST(regexp_extract(object_key, {_SILVER_PART}, 2) AS INTEGER) AS pickup_month,
+         count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS total_bytes
+  FROM data_objects WHERE regexp_matches(object_key, {_SILVER_PART}) GROUP BY ALL
+),
+t AS (SELECT *, CAST(greatest(1, ceil(total_bytes / 134217728.0)) AS BIGINT) AS target_files FROM p)
+SELECT pickup_year, pickup_month, files, total_bytes, target_files, files > target_files AS compact,
+       CAST(CASE WHEN files > target_files THEN total_bytes ELSE 0 END AS BIGINT) AS rewrite_bytes
+FROM t
+"""

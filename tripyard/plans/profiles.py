@@ -371,3 +371,25 @@ SELECT VendorID,
        count(*) FILTER (WHERE flag NOT IN ('Y', 'N')) AS other
 FROM f GROUP BY VendorID
 """
+
+
+def delivery_volume_change(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery: raw, clean and in-period rows, and raw volume change against the previous month."""
+    use_utc(spark)
+    raw = trip_records(spark, root)
+    return profiles.delivery_volume_change(raw, clean_rows(raw, carry=DELIVERY_KEYS))
+
+
+DELIVERY_VOLUME_CHANGE_SQL = CLEAN_TRIPS_CTE + """,
+r AS (SELECT src_year, src_month, count(*) AS raw_rows FROM trip_records GROUP BY ALL),
+c AS (SELECT src_year, src_month, count(*) AS clean_rows,
+             count(*) FILTER (WHERE pickup_year = src_year AND pickup_month = src_month) AS in_period_rows
+      FROM clean GROUP BY ALL),
+m AS (SELECT r.src_year, r.src_month, r.raw_rows, coalesce(c.clean_rows, 0) AS clean_rows,
+             coalesce(c.in_period_rows, 0) AS in_period_rows, r.src_year * 12 + r.src_month - 1 AS idx
+      FROM r LEFT JOIN c USING (src_year, src_month))
+SELECT a.src_year, a.src_month, a.raw_rows, a.clean_rows, a.in_period_rows, p.raw_rows AS prev_raw_rows,
+       CAST(a.raw_rows - p.raw_rows AS DOUBLE) / p.raw_rows AS raw_change,
+       coalesce(abs(CAST(a.raw_rows - p.raw_rows AS DOUBLE) / p.raw_rows) > 0.25, false) AS flagged
+FROM m a LEFT JOIN m p ON p.idx = a.idx - 1
+"""
