@@ -90,18 +90,20 @@ def run_gold_stage(spark: SparkSession, lake: Lake, period: Period) -> GoldResul
     """Build and store both marts of one month from its stored Silver partition.
 
     The month is scanned once into hourly partials, which are checkpointed
-    (they hold at most 168 rows) and feed both marts. Other months of the
-    marts are left as they are; an empty month clears both marts' month.
+    (they hold at most 168 rows) and feed both marts; each mart's row count
+    is observed on its write, so the stage is three Spark actions. Other
+    months of the marts are left as they are; an empty month clears both
+    marts' month.
     """
     work_dir(spark)
     partials = hourly_partials(lake.read_silver_month(period)).checkpoint(eager=True)
-    daily = daily_from_partials(partials)
-    hourly = hourly_from_partials(partials)
-    counts = {"daily_summary": daily.count(), "hourly_demand": hourly.count()}
-    for mart, rows in (("daily_summary", daily), ("hourly_demand", hourly)):
-        if counts[mart]:
-            lake.write_gold(mart, rows)
-        else:
+    marts = {"daily_summary": daily_from_partials(partials), "hourly_demand": hourly_from_partials(partials)}
+    counts = {}
+    for mart, rows in marts.items():
+        obs = Observation(f"{mart}_rows")
+        lake.write_gold(mart, rows.observe(obs, F.count(F.lit(1)).alias("n")))
+        counts[mart] = int(obs.get.get("n", 0) or 0)
+        if counts[mart] == 0:
             lake.clear_gold_month(mart, period)
     return GoldResult(period, counts)
 
