@@ -243,3 +243,67 @@ def test_type_drift_gives_same_silver_schema(spark):
     stages.run_silver_stage(spark, edge, FEB, a)
     stages.run_silver_stage(spark, as_bigint, FEB, b)
     assert a.read_silver_month(FEB).schema == b.read_silver_month(FEB).schema == SILVER_SCHEMA
+
+
+def test_layout_report_matches_stored_rows(spark, sf001):
+    from tripyard.operators.warehouse import layout_report
+    from tripyard.sources.tables import dw_daily_summary, dw_hourly_demand
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), f"wh_{uuid.uuid4().hex[:8]}")
+    wh.import_rows("daily_summary", dw_daily_summary(spark, sf001))
+    wh.import_rows("hourly_demand", dw_hourly_demand(spark, sf001))
+    rep = layout_report(spark, wh).collect()
+    assert all(r.sorted and r.files == 1 for r in rep)
+    for mart, src in (("daily_summary", dw_daily_summary), ("hourly_demand", dw_hourly_demand)):
+        want = {(r[0], r[1]): r[2] for r in src(spark, sf001).groupBy("pickup_year", "pickup_month").count().collect()}
+        got = {(r.pickup_year, r.pickup_month): r.rows for r in rep if r.mart == mart}
+        assert got == want
+
+
+def test_emptied_month_is_empty_in_every_layer(spark):
+    lake = new_lake(spark)
+    wh = _warehouse(spark, lake)
+    edge = edge_frame(spark)
+    jan_rows = edge.where(F.col("tpep_pickup_datetime") < F.lit("2024-02-01").cast("timestamp_ntz")).withColumn("src_month", F.lit(1))
+    deliveries = edge.unionByName(jan_rows)
+    stages.run_one_month(spark, deliveries, Period(2024, 1), lake, wh)
+    stages.run_one_month(spark, deliveries, FEB, lake, wh)
+    assert lake.read_silver_month(FEB).count() == 7
+    # February is delivered again with only invalid rows.
+    invalid = deliveries.where((F.col("src_month") == 1) | F.col("passenger_count").isNull())
+    lake2 = Lake(spark, lake.root)
+    land_root = os.path.join(lake.root, "bronze", "trips", "year=2024", "month=02", "_SUCCESS")
+    os.remove(land_root)  # the test withdraws February's landing so that the new delivery lands
+    stages.run_one_month(spark, invalid, FEB, lake2, wh)
+    assert lake.read_silver_month(FEB).count() == 0
+    assert lake.read_gold_month("daily_summary", FEB).count() == 0
+    assert lake.read_gold_month("hourly_demand", FEB).count() == 0
+    assert wh.read("daily_summary").where("pickup_month = 2").count() == 0
+    assert lake.read_silver_month(Period(2024, 1)).count() == 1
+    assert wh.read("daily_summary").where("pickup_month = 1").count() == 1
+
+
+def test_failed_warehouse_load_keeps_old_month(spark):
+    lake = new_lake(spark)
+    stages.run_silver_stage(spark, edge_frame(spark), FEB, lake)
+    stages.run_gold_stage(spark, lake, FEB)
+    wh = _warehouse(spark, lake)
+    wh.replace_month("daily_summary", FEB, lake)
+    before = sorted(rows_of_spark(wh.read("daily_summary")))
+    # Made-up corrupt file in the Gold month: the load fails while its job runs.
+    with open(os.path.join(lake.gold_dir("daily_summary", FEB), "part-99999-corrupt.parquet"), "wb") as fh:
+        fh.write(b"not a parquet file")
+    with pytest.raises(Exception):
+        wh.replace_month("daily_summary", FEB, lake)
+    assert sorted(rows_of_spark(wh.read("daily_summary"))) == before
+
+
+def test_empty_delivery_gives_zero_reports_and_clears_the_month(spark):
+    lake = new_lake(spark)
+    stages.run_silver_stage(spark, edge_frame(spark), FEB, lake)
+    empty = spark.createDataFrame([], RAW_WITH_PERIOD)
+    r = stages.run_silver_stage(spark, empty, FEB, lake)
+    assert r.bronze_report["total_rows"] == 0 and r.bronze_report["status"] == "PASSED"
+    assert r.in_period_rows == 0 and lake.read_silver_month(FEB).count() == 0
+    g = stages.run_gold_stage(spark, lake, FEB)
+    assert g.rows == {"daily_summary": 0, "hourly_demand": 0}

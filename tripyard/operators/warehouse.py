@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.schema import DAILY_KEYS, DAILY_SCHEMA, HOURLY_KEYS, HOURLY_SCHEMA, Period
-from tripyard.session import work_dir
+from tripyard.session import observed, work_dir
 from tripyard.sources import fs
 from tripyard.sources.lake import Lake, clear_partition, replace_partitions, without
 
@@ -138,14 +138,16 @@ class Warehouse:
         stamped = current.where(no_period).withColumns(
             {"pickup_year": F.lit(period.year), "pickup_month": F.lit(period.month)}
         )
-        # The NULL-period rows are read before the write and kept in the checkpoint,
-        # so clearing their partition afterwards cannot lose them.
-        loaded = new_rows.checkpoint(eager=True)
-        rows_loaded = loaded.count()
-        month_rows = loaded
+        obs = Observation(f"{mart}_loaded")
+        month_rows = new_rows.observe(obs, F.count(F.lit(1)).alias("n"))
         if stats["rows_stamped"]:
-            month_rows = loaded.unionByName(stamped.checkpoint(eager=True))
-        replace_partitions(laid_out(month_rows, keys), self.path(mart), PARTITIONS)
+            # The NULL-period rows are read from this table's own storage; the
+            # checkpoint keeps them, so the write does not read what it replaces
+            # and clearing their partition afterwards cannot lose them.
+            month_rows = month_rows.unionByName(stamped.checkpoint(eager=True))
+        # A month of a mart holds at most a few hundred rows, so one task writes it, sorted.
+        replace_partitions(month_rows.coalesce(1).sortWithinPartitions(*keys), self.path(mart), PARTITIONS)
+        rows_loaded = int(observed(obs).get("n", 0) or 0)
         if stats["rows_stamped"]:
             null_dir = f"{self.path(mart)}/pickup_year={DEFAULT_PARTITION}/pickup_month={DEFAULT_PARTITION}"
             clear_partition(self.spark, null_dir, values)

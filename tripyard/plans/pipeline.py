@@ -21,7 +21,7 @@ from tripyard.operators.warehouse import Warehouse, layout_report
 from tripyard.plans import stages
 from tripyard.plans.lake import BRONZE_LANDING_STATE_SQL, SYNC_PARTITIONS_CTE
 from tripyard.plans.sql import CLEAN_TRIPS_CTE, DAILY_SQL_BODY, HOURLY_SQL_BODY, SILVER_SELECT, nan_sql
-from tripyard.schema import DAILY_KEYS, DELIVERY_KEYS, Period
+from tripyard.schema import DAILY_KEYS, Period
 from tripyard.session import new_run_dir, use_utc
 from tripyard.sources.lake import Lake
 from tripyard.sources.tables import dw_daily_summary, dw_hourly_demand, lake_objects, trip_records

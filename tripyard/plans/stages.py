@@ -23,7 +23,7 @@ from tripyard.operators.landing import land_deliveries, period_filter, periods_o
 from tripyard.operators.marts import daily_from_partials, hourly_from_partials, hourly_partials
 from tripyard.operators.quality import QualityReport, quality_report, report_from_metrics
 from tripyard.schema import DELIVERY_KEYS, Period
-from tripyard.session import work_dir
+from tripyard.session import observed, work_dir
 from tripyard.operators.warehouse import Warehouse
 from tripyard.sources import fs
 from tripyard.sources.lake import Lake
@@ -72,8 +72,8 @@ def run_silver_stage(spark: SparkSession, delivery: DataFrame, period: Period, l
     )
     lake.write_silver(observed_clean.where(in_month))
 
-    b = report_from_metrics(bronze, bronze_obs.get)
-    s_metrics = silver_obs.get
+    b = report_from_metrics(bronze, observed(bronze_obs))
+    s_metrics = observed(silver_obs)
     s = report_from_metrics(silver, s_metrics)
     kept = int(s_metrics.get("in_period_rows", 0) or 0)
     if kept == 0:
@@ -102,7 +102,7 @@ def run_gold_stage(spark: SparkSession, lake: Lake, period: Period) -> GoldResul
     for mart, rows in marts.items():
         obs = Observation(f"{mart}_rows")
         lake.write_gold(mart, rows.observe(obs, F.count(F.lit(1)).alias("n")))
-        counts[mart] = int(obs.get.get("n", 0) or 0)
+        counts[mart] = int(observed(obs).get("n", 0) or 0)
         if counts[mart] == 0:
             lake.clear_gold_month(mart, period)
     return GoldResult(period, counts)

@@ -78,3 +78,21 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared work folder for one job run."""
     return f"{work_dir(spark)}/tripyard/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def observed(obs) -> dict:
+    """The metrics of a ``pyspark.sql.Observation`` once its action has run.
+
+    When the observed plan ran no task at all (adaptive execution can
+    coalesce an empty shuffle to zero partitions) Spark returns an empty row,
+    which PySpark cannot convert; that case means nothing was observed and
+    gives an empty dict. Any other failure is raised.
+    """
+    from py4j.protocol import Py4JJavaError
+
+    try:
+        return dict(obs.get)
+    except Py4JJavaError as exc:
+        if "toPyRow" in str(exc):
+            return {}
+        raise

@@ -68,11 +68,6 @@ def is_data_object(k: Column | None = None, skip_temporary: bool = True) -> Colu
     return out
 
 
-def partition_value(folder: Column, name: str) -> Column:
-    """The text value of ``name=...`` in a folder path ('' when absent)."""
-    return F.regexp_extract(folder, rf"(?:^|/){name}=([^/]*)", 1)
-
-
 def int_value(text: Column) -> Column:
     """A partition value as int; the default partition and non-numbers give NULL."""
     return text.try_cast("int")
