@@ -85,3 +85,17 @@ def test_zone_lookup_is_broadcast(spark, sf001):
 def test_rolling_window_has_no_global_window(spark, sf001):
     p = plan(M.rolling_7day_trips(spark, sf001))
     assert "Window" not in p and "SinglePartition" not in p
+
+
+@pytest.mark.parametrize(
+    "job,n",
+    [(M.mart_reconcile, 1), (K.gold_history_gaps, 1), (P.delivery_volume_change, 1), (P.vendor_quality, 1),
+     (P.null_or_nan_counts, 1), (M.monthly_kpis, 1)],
+    ids=lambda v: getattr(v, "__name__", str(v)),
+)
+def test_single_scan_jobs(spark, sf001, job, n):
+    assert scans(job(spark, sf001)) == n
+
+
+def test_top_zones_limit_runs_before_the_window_shuffle(spark, sf001):
+    assert "WindowGroupLimit" in plan(Z.top_pickup_zones(spark, sf001))

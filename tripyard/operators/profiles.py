@@ -18,6 +18,7 @@ from tripyard.functions.casts import cast_column
 from tripyard.functions.predicates import count_where, is_nan, null_or_nan, valid_trip
 from tripyard.functions.text import strip_space
 from tripyard.operators.clean import PICKUP, DROPOFF, in_period
+from tripyard.operators.trends import attach_previous
 from tripyard.schema import DELIVERY_KEYS, MONEY_COMPONENTS
 
 
@@ -224,22 +225,27 @@ def store_and_forward_share(raw: DataFrame) -> DataFrame:
     )
 
 
-def delivery_volume_change(raw: DataFrame, clean: DataFrame, threshold: float = 0.25) -> DataFrame:
+def delivery_volume_change(raw: DataFrame, threshold: float = 0.25) -> DataFrame:
     """Per delivery: raw, clean and in-period rows, and the raw volume against the previous month.
 
-    ``clean`` holds the cleaned rows of ``raw`` with their delivery period.
-    The previous delivery is the previous calendar month (found by a join on
-    the month index); without one, the change is NULL. A delivery is flagged
-    when its raw rows move by more than ``threshold`` of the previous month's.
+    One scan: the cleaning rule and the in-period test are evaluated as
+    flags on every raw row and counted per delivery. The previous delivery
+    is the previous calendar month (a join on the month index); without
+    one, the change is NULL. A delivery is flagged when its raw rows move
+    by more than ``threshold`` of the previous month's.
     """
-    raw_n = raw.groupBy(*DELIVERY_KEYS).agg(F.count(F.lit(1)).alias("raw_rows"))
-    clean_n = clean.groupBy(*DELIVERY_KEYS).agg(
-        F.count(F.lit(1)).alias("clean_rows"), F.count_if(in_period()).alias("in_period_rows")
+    p = cast_column(F.col("passenger_count"), "int")
+    valid = F.coalesce(valid_trip(p, F.col("trip_distance"), F.col("total_amount")), F.lit(False))
+    pickup = cast_column(F.col(PICKUP), "timestamp")
+    same_month = F.coalesce(
+        (F.year(pickup) == F.col("src_year")) & (F.month(pickup) == F.col("src_month")), F.lit(False)
     )
-    m = raw_n.join(clean_n, DELIVERY_KEYS, "left").fillna({"clean_rows": 0, "in_period_rows": 0})
-    m = m.withColumn("idx", month_index(F.col("src_year"), F.col("src_month")))
-    prev = m.select((F.col("idx") + 1).alias("idx"), F.col("raw_rows").alias("prev_raw_rows"))
-    out = m.join(prev, "idx", "left")
+    m = raw.groupBy(*DELIVERY_KEYS).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(valid).alias("clean_rows"),
+        F.count_if(valid & same_month).alias("in_period_rows"),
+    ).withColumn("idx", month_index(F.col("src_year"), F.col("src_month")))
+    out = attach_previous(m, "idx", ["raw_rows"])
     change = (F.col("raw_rows") - F.col("prev_raw_rows")) / F.col("prev_raw_rows")
     return out.select(
         *DELIVERY_KEYS, "raw_rows", "clean_rows", "in_period_rows", "prev_raw_rows",

@@ -63,22 +63,36 @@ def lake_layer_sizes(objects: DataFrame) -> DataFrame:
     )
 
 
-def _months_with_data(objects: DataFrame, root: str) -> DataFrame:
-    parts = _partitions_of(objects, root)
-    return parts.select(
-        L.int_value(F.col("year_text")).alias("pickup_year"),
-        L.int_value(F.col("month_text")).alias("pickup_month"),
-    ).where(F.col("pickup_year").isNotNull() & F.col("pickup_month").isNotNull()).distinct()
-
-
 def gold_history_gaps(objects: DataFrame) -> DataFrame:
-    """Per month with Silver data: whether each Gold mart still holds it."""
-    silver = _months_with_data(objects, L.SILVER_ROOT)
-    daily = _months_with_data(objects, L.GOLD_DAILY_ROOT).withColumn("in_daily", F.lit(True))
-    hourly = _months_with_data(objects, L.GOLD_HOURLY_ROOT).withColumn("in_hourly", F.lit(True))
-    keys = ["pickup_year", "pickup_month"]
-    out = silver.join(daily, keys, "left").join(hourly, keys, "left")
-    return out.fillna({"in_daily": False, "in_hourly": False})
+    """Per month with Silver data: whether each Gold mart still holds it.
+
+    One pass over the listing: every data object is tagged with the table
+    whose month folder holds it, then flags are aggregated per month.
+    """
+    tables = {"silver": L.SILVER_ROOT, "daily": L.GOLD_DAILY_ROOT, "hourly": L.GOLD_HOURLY_ROOT}
+    k = L.key()
+    tagged = None
+    for name, root in tables.items():
+        pattern = "^" + re.escape(root) + r"pickup_year=([^/]*)/pickup_month=([^/]*)/"
+        hit = k.rlike(pattern)
+        y = F.regexp_extract(k, pattern, 1)
+        m = F.regexp_extract(k, pattern, 2)
+        tagged = (
+            (F.when(hit, F.struct(F.lit(name).alias("t"), y.alias("y"), m.alias("m"))))
+            if tagged is None
+            else tagged.when(hit, F.struct(F.lit(name).alias("t"), y.alias("y"), m.alias("m")))
+        )
+    rows = objects.where(L.is_data_object()).select(tagged.alias("p")).where(F.col("p").isNotNull())
+    months = rows.groupBy(
+        L.int_value(F.col("p.y")).alias("pickup_year"), L.int_value(F.col("p.m")).alias("pickup_month")
+    ).agg(
+        F.max(F.col("p.t") == "silver").alias("in_silver"),
+        F.max(F.col("p.t") == "daily").alias("in_daily"),
+        F.max(F.col("p.t") == "hourly").alias("in_hourly"),
+    )
+    return months.where(
+        F.col("in_silver") & F.col("pickup_year").isNotNull() & F.col("pickup_month").isNotNull()
+    ).select("pickup_year", "pickup_month", "in_daily", "in_hourly")
 
 
 def stray_partition_report(objects: DataFrame, periods: DataFrame) -> DataFrame:

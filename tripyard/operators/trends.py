@@ -2,32 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripyard.functions.calendar import month_index
 from tripyard.functions.predicates import count_where, is_nan
-from tripyard.schema import DAILY_KEYS
+from tripyard.schema import DAILY_KEYS, HOURLY_KEYS
 
 MONTH = ["pickup_year", "pickup_month"]
 
 
+def attach_previous(df: DataFrame, index: str, columns, prefix: str = "prev_") -> DataFrame:
+    """Add the ``columns`` of the row whose ``index`` is one less (NULL when there is none).
+
+    Each row is sent to its own index and, as the "previous" values, to the
+    next index; one aggregation then puts them side by side. Unlike a
+    self-join this reads ``df`` once, and unlike an ordered window it needs
+    no single partition.
+    """
+    row_t = T.StructType(df.schema.fields)
+    prev_t = T.StructType([T.StructField(prefix + c, df.schema[c].dataType) for c in columns])
+    own = F.struct(
+        F.col(index).alias("_k"), F.struct(*df.columns).alias("row"), F.lit(None).cast(prev_t).alias("prev")
+    )
+    nxt = F.struct(
+        (F.col(index) + 1).alias("_k"),
+        F.lit(None).cast(row_t).alias("row"),
+        F.struct(*[F.col(c).alias(prefix + c) for c in columns]).alias("prev"),
+    )
+    spread = df.select(F.explode(F.array(own, nxt)).alias("e")).select("e.*")
+    paired = spread.groupBy("_k").agg(
+        F.any_value("row", True).alias("row"), F.any_value("prev", True).alias("prev")
+    )
+    return paired.where(F.col("row").isNotNull()).select("row.*", *[F.col(f"prev.{prefix}{c}") for c in columns])
+
+
 def rolling_trips(trips: DataFrame, days: int = 7) -> DataFrame:
     """Per pickup date: trips that day and over the ``days`` calendar days ending that day.
 
     Instead of one window over all dates (which Spark would run in a single
     task), each date's count is sent to the ``days`` dates whose span it
-    falls in and summed there; dates without trips count 0.
+    falls in and summed there; dates without trips count 0. The date's own
+    count travels along, so the daily counts are read once.
     """
     per_day = trips.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips"))
+    offsets = F.sequence(F.lit(0), F.lit(days - 1))
     spread = per_day.select(
-        "pickup_date", "trips", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset")
-    ).select(
-        F.date_add("pickup_date", F.col("offset")).alias("pickup_date"),
-        F.col("trips").alias("contrib"),
+        F.explode(
+            F.transform(
+                offsets,
+                lambda k: F.struct(
+                    F.date_add(F.col("pickup_date"), k).alias("pickup_date"),
+                    F.col("trips").alias("contrib"),
+                    F.when(k == 0, F.col("trips")).alias("own"),
+                ),
+            )
+        ).alias("e")
+    ).select("e.*")
+    sums = spread.groupBy("pickup_date").agg(
+        F.max("own").alias("trips"), F.sum("contrib").alias(f"trips_{days}d")
     )
-    window_sums = spread.groupBy("pickup_date").agg(F.sum("contrib").alias(f"trips_{days}d"))
-    return per_day.join(window_sums, "pickup_date", "inner")
+    return sums.where(F.col("trips").isNotNull())
 
 
 def monthly_kpis(trips: DataFrame) -> DataFrame:
@@ -46,8 +82,7 @@ def monthly_kpis(trips: DataFrame) -> DataFrame:
         count_where(card & (F.col("tip_amount") > 0)).alias("card_tipped"),
         count_where(card).alias("card_rows"),
     ).withColumn("idx", month_index(F.col("pickup_year"), F.col("pickup_month")))
-    prev = m.select((F.col("idx") + 1).alias("idx"), F.col("trips").alias("prev_trips"))
-    out = m.join(prev, "idx", "left")
+    out = attach_previous(m, "idx", ["trips"])
     return out.select(
         *MONTH,
         "trips",
@@ -116,17 +151,29 @@ def busiest_hour(hourly: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_marts(daily: DataFrame, hourly: DataFrame, rel_tol: float = 1e-6) -> DataFrame:
-    """Compare a daily mart with the roll-up of an hourly mart, per month and weekday."""
-    rolled = hourly.groupBy(*DAILY_KEYS).agg(
-        F.sum("total_trips").alias("hourly_trips"), F.sum("total_revenue").alias("hourly_revenue")
-    )
-    d = daily.select(
-        *DAILY_KEYS, F.col("total_trips").alias("daily_trips"), F.col("total_revenue").alias("daily_revenue")
+def reconcile_trips(trips: DataFrame, rel_tol: float = 1e-6) -> DataFrame:
+    """Daily and hourly marts of ``trips`` computed independently in one scan, then compared.
+
+    The two marts are grouping sets of one aggregation (each set aggregates
+    the trips themselves); a second aggregation per month and weekday puts
+    the daily values next to the sum of the hourly ones.
+    """
+    sets = trips.groupingSets([HOURLY_KEYS, DAILY_KEYS], *HOURLY_KEYS).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum("total_amount").alias("total_revenue"),
+        F.grouping_id().alias("gid"),
     )
-    both = d.join(rolled, DAILY_KEYS, "full_outer").fillna(
-        {"daily_trips": 0, "hourly_trips": 0, "daily_revenue": 0.0, "hourly_revenue": 0.0}
+    daily, hourly = F.col("gid") == 1, F.col("gid") == 0
+    both = sets.groupBy(*DAILY_KEYS).agg(
+        F.coalesce(F.sum(F.when(daily, F.col("total_trips"))), F.lit(0)).alias("daily_trips"),
+        F.coalesce(F.sum(F.when(hourly, F.col("total_trips"))), F.lit(0)).alias("hourly_trips"),
+        F.coalesce(F.sum(F.when(daily, F.col("total_revenue"))), F.lit(0.0)).alias("daily_revenue"),
+        F.coalesce(F.sum(F.when(hourly, F.col("total_revenue"))), F.lit(0.0)).alias("hourly_revenue"),
     )
+    return _with_match(both, rel_tol)
+
+
+def _with_match(both: DataFrame, rel_tol: float) -> DataFrame:
     a, b = F.col("daily_revenue"), F.col("hourly_revenue")
     close = (a == b) | (F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b)))
     return both.select(
@@ -135,25 +182,58 @@ def reconcile_marts(daily: DataFrame, hourly: DataFrame, rel_tol: float = 1e-6)
     )
 
 
+def reconcile_marts(daily: DataFrame, hourly: DataFrame, rel_tol: float = 1e-6) -> DataFrame:
+    """Compare a stored daily mart with the roll-up of a stored hourly mart, per month and weekday.
+
+    The two marts are tagged, unioned and aggregated once, which is a full
+    outer join without the join.
+    """
+    d = daily.select(
+        *DAILY_KEYS, F.col("total_trips").alias("d_trips"), F.lit(None).cast("bigint").alias("h_trips"),
+        F.col("total_revenue").alias("d_rev"), F.lit(None).cast("double").alias("h_rev"),
+    )
+    h = hourly.select(
+        *DAILY_KEYS, F.lit(None).cast("bigint").alias("d_trips"), F.col("total_trips").alias("h_trips"),
+        F.lit(None).cast("double").alias("d_rev"), F.col("total_revenue").alias("h_rev"),
+    )
+    both = d.unionByName(h).groupBy(*DAILY_KEYS).agg(
+        F.coalesce(F.sum("d_trips"), F.lit(0)).alias("daily_trips"),
+        F.coalesce(F.sum("h_trips"), F.lit(0)).alias("hourly_trips"),
+        F.coalesce(F.sum("d_rev"), F.lit(0.0)).alias("daily_revenue"),
+        F.coalesce(F.sum("h_rev"), F.lit(0.0)).alias("hourly_revenue"),
+    )
+    return _with_match(both, rel_tol)
+
+
 def warehouse_drift(warehouse_daily: DataFrame, lake_daily: DataFrame) -> DataFrame:
     """Warehouse daily rows against the daily mart rebuilt from the lake.
 
     Warehouse rows without a year or month are ignored and repeated rows are
     summed. Only months present on both sides are compared; a weekday absent
-    on one side counts 0 there.
+    on one side counts 0 there. Both sides are tagged and aggregated in one
+    union, and the both-sides test is a window per month over at most seven
+    rows.
     """
-    wh = (
-        warehouse_daily.where(F.col("pickup_year").isNotNull() & F.col("pickup_month").isNotNull())
-        .groupBy(*DAILY_KEYS)
-        .agg(F.sum("total_trips").alias("warehouse_trips"), F.sum("total_revenue").alias("warehouse_revenue"))
+    wh = warehouse_daily.where(F.col("pickup_year").isNotNull() & F.col("pickup_month").isNotNull()).select(
+        *DAILY_KEYS, F.col("total_trips").alias("w_trips"), F.col("total_revenue").alias("w_rev"),
+        F.lit(None).cast("bigint").alias("l_trips"), F.lit(None).cast("double").alias("l_rev"),
+        F.lit(True).alias("w"), F.lit(False).alias("l"),
     )
     lake = lake_daily.select(
-        *DAILY_KEYS, F.col("total_trips").alias("lake_trips"), F.col("total_revenue").alias("lake_revenue")
+        *DAILY_KEYS, F.lit(None).cast("bigint").alias("w_trips"), F.lit(None).cast("double").alias("w_rev"),
+        F.col("total_trips").alias("l_trips"), F.col("total_revenue").alias("l_rev"),
+        F.lit(False).alias("w"), F.lit(True).alias("l"),
     )
-    common = wh.select(*MONTH).distinct().join(lake.select(*MONTH).distinct(), MONTH, "inner")
-    both = wh.join(lake, DAILY_KEYS, "full_outer").join(common, MONTH, "left_semi")
-    both = both.fillna({"warehouse_trips": 0, "lake_trips": 0, "warehouse_revenue": 0.0, "lake_revenue": 0.0})
-    return both.select(
+    both = wh.unionByName(lake).groupBy(*DAILY_KEYS).agg(
+        F.coalesce(F.sum("w_trips"), F.lit(0)).alias("warehouse_trips"),
+        F.coalesce(F.sum("l_trips"), F.lit(0)).alias("lake_trips"),
+        F.coalesce(F.sum("w_rev"), F.lit(0.0)).alias("warehouse_revenue"),
+        F.coalesce(F.sum("l_rev"), F.lit(0.0)).alias("lake_revenue"),
+        F.max("w").alias("w"), F.max("l").alias("l"),
+    )
+    month = Window.partitionBy(*MONTH)
+    shared = both.withColumn("shared", F.max("w").over(month) & F.max("l").over(month)).where("shared")
+    return shared.select(
         *DAILY_KEYS, "warehouse_trips", "lake_trips",
         (F.col("warehouse_trips") - F.col("lake_trips")).alias("trip_diff"),
         "warehouse_revenue", "lake_revenue",

@@ -55,8 +55,7 @@ def _in_period(spark: SparkSession, root: str, carry=()) -> DataFrame:
 
 def mart_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Check that the hourly mart adds up to the daily mart for each month and weekday."""
-    trips = _in_period(spark, root)
-    return trends.reconcile_marts(marts.daily_summary(trips), marts.hourly_demand(trips))
+    return trends.reconcile_trips(_in_period(spark, root))
 
 
 def warehouse_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -376,8 +376,7 @@ FROM f GROUP BY VendorID
 def delivery_volume_change(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery: raw, clean and in-period rows, and raw volume change against the previous month."""
     use_utc(spark)
-    raw = trip_records(spark, root)
-    return profiles.delivery_volume_change(raw, clean_rows(raw, carry=DELIVERY_KEYS))
+    return profiles.delivery_volume_change(trip_records(spark, root))
 
 
 DELIVERY_VOLUME_CHANGE_SQL = CLEAN_TRIPS_CTE + """,
