@@ -8,7 +8,7 @@ Applying them to a live Spark catalog is done by ``tripyard.operators.catalog``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.sources import listing as L
@@ -120,14 +120,15 @@ def schema_drift(file_cols: DataFrame) -> DataFrame:
     """
     fc = _with_period(file_cols).select("src_year", "src_month", "name_key", "column_name", "physical_type").distinct()
     period = F.struct("src_year", "src_month")
-    base = fc.groupBy("name_key").agg(
-        F.min(F.struct(period.alias("p"), F.col("column_name"), F.col("physical_type"))).alias("b")
-    ).select(
-        "name_key",
+    # The baseline of each column: its first row by period, then spelling and type.
+    per_name = Window.partitionBy("name_key")
+    b = F.min(F.struct(period.alias("p"), F.col("column_name"), F.col("physical_type"))).over(per_name)
+    fc = fc.withColumn("b", b).select(
+        "*",
         F.col("b.p").alias("base_period"),
         F.col("b.column_name").alias("base_name"),
         F.col("b.physical_type").alias("base_type"),
-    )
+    ).drop("b")
     # The earliest period overall is one scalar; fetch it and use it as a literal.
     first_row = fc.agg(F.min(period).alias("earliest")).first()
     earliest = first_row["earliest"] if first_row else None
@@ -136,7 +137,7 @@ def schema_drift(file_cols: DataFrame) -> DataFrame:
         if earliest is not None
         else F.lit(None)
     )
-    j = fc.join(base, "name_key").withColumn("earliest", earliest_lit)
+    j = fc.withColumn("earliest", earliest_lit)
     cur = F.struct("src_year", "src_month")
     added = (F.col("base_period") != F.col("earliest")) & (cur == F.col("base_period"))
     spelling = F.col("column_name") != F.col("base_name")
