@@ -307,3 +307,27 @@ def test_empty_delivery_gives_zero_reports_and_clears_the_month(spark):
     assert r.in_period_rows == 0 and lake.read_silver_month(FEB).count() == 0
     g = stages.run_gold_stage(spark, lake, FEB)
     assert g.rows == {"daily_summary": 0, "hourly_demand": 0}
+
+
+def test_backfill_reads_drifted_deliveries(spark):
+    """One month delivers passenger_count as bigint and spells a fee column differently."""
+    lake = new_lake(spark)
+    edge = edge_frame(spark)
+    jan = (
+        edge.withColumn("src_month", F.lit(1))
+        .withColumn("tpep_pickup_datetime", F.col("tpep_pickup_datetime") - F.expr("INTERVAL 31 DAYS"))
+        .withColumn("tpep_dropoff_datetime", F.col("tpep_dropoff_datetime") - F.expr("INTERVAL 31 DAYS"))
+    )
+    land_deliveries(spark, edge, lake)
+    drifted = (
+        jan.withColumn("passenger_count", F.col("passenger_count").cast("bigint"))
+        .withColumnRenamed("Airport_fee", "airport_fee")
+        .drop("cbd_congestion_fee")
+    )
+    land_deliveries(spark, drifted, lake)
+    assert dict(lake.read_delivery(Period(2024, 1)).dtypes)["passenger_count"] == "bigint"
+    done = stages.backfill(spark, edge.unionByName(jan), lake)
+    assert sorted(done) == [Period(2024, 1), FEB]
+    assert lake.read_silver_month(FEB).count() == 7
+    # 1.9 passengers became bigint 1 in the drifted month, 0.9 became 0 and is dropped.
+    assert lake.read_silver_month(Period(2024, 1)).count() > 0

@@ -188,12 +188,7 @@ def backfill(
     if not pending:
         return []
     land_deliveries(spark, deliveries, lake, pending)
-    bronze = (
-        spark.read.option("basePath", lake.bronze_root)
-        .parquet(*[lake.bronze_dir(p) for p in pending if fs.exists(spark, lake.bronze_dir(p))])
-        .withColumnsRenamed({"year": "src_year", "month": "src_month"})
-        .withColumns({"src_year": F.col("src_year").cast("int"), "src_month": F.col("src_month").cast("int")})
-    )
+    bronze = lake.read_deliveries(pending)
     cleaned = clean_trips(bronze, carry=DELIVERY_KEYS).where(in_period()).drop(*DELIVERY_KEYS)
     lake.write_silver(cleaned)
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.schema import (
@@ -25,6 +26,7 @@ from tripyard.schema import (
     DAILY_SCHEMA,
     HOURLY_KEYS,
     HOURLY_SCHEMA,
+    RAW_SCHEMA,
     SILVER_PARTITIONS,
     SILVER_SCHEMA,
     Period,
@@ -54,6 +56,17 @@ def without(schema: T.StructType, names: Iterable[str]) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name not in drop])
 
 
+def conform_raw(df: DataFrame) -> DataFrame:
+    """A delivery in the raw schema: columns matched by name ignoring case and cast to
+    the raw types (NULL when not representable); columns it lacks are NULL."""
+    by_lower = {c.lower(): c for c in df.columns}
+    cols = []
+    for f in RAW_SCHEMA.fields:
+        src = by_lower.get(f.name.lower())
+        cols.append((F.col(f"`{src}`").try_cast(f.dataType) if src else F.lit(None).cast(f.dataType)).alias(f.name))
+    return df.select(*cols)
+
+
 class Lake:
     """Paths and readers of one lake root."""
 
@@ -88,6 +101,31 @@ class Lake:
         """One landed delivery by path: its own columns, no period columns."""
         return self.spark.read.parquet(self.bronze_dir(p))
 
+    def read_deliveries(self, periods) -> DataFrame:
+        """Several landed deliveries with their period, in the raw schema.
+
+        Deliveries drift: a column's physical type or spelling changes and
+        new columns appear. Each month is therefore read with its own file
+        schema and conformed to the raw schema before the months are
+        unioned (one scan per month, in one job).
+        """
+        frames = [
+            conform_raw(self.read_delivery(p)).select(
+                F.lit(p.year).alias("src_year"), F.lit(p.month).alias("src_month"), *RAW_SCHEMA.fieldNames()
+            )
+            for p in periods
+            if fs.exists(self.spark, self.bronze_dir(p))
+        ]
+        if not frames:
+            return self.spark.createDataFrame([], T.StructType(
+                [T.StructField("src_year", T.IntegerType()), T.StructField("src_month", T.IntegerType())]
+                + RAW_SCHEMA.fields
+            ))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def read_silver(self) -> DataFrame:
         """All of Silver; filters on the partition columns prune folders."""
         return self.spark.read.schema(SILVER_SCHEMA).parquet(self.silver_root)
