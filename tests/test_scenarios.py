@@ -331,3 +331,18 @@ def test_backfill_reads_drifted_deliveries(spark):
     assert lake.read_silver_month(FEB).count() == 7
     # 1.9 passengers became bigint 1 in the drifted month, 0.9 became 0 and is dropped.
     assert lake.read_silver_month(Period(2024, 1)).count() > 0
+
+
+def test_backfill_rerun_clears_emptied_month(spark):
+    lake = new_lake(spark)
+    edge = edge_frame(spark)
+    stages.backfill(spark, edge, lake)
+    assert lake.read_silver_month(FEB).count() == 7
+    # February is delivered again with only invalid rows; the test withdraws the
+    # landing and run markers it created so that the month is processed again.
+    os.remove(os.path.join(lake.bronze_dir(FEB), "_SUCCESS"))
+    os.remove(os.path.join(lake.root, "_runs", "backfill", str(FEB), "_SUCCESS"))
+    stages.backfill(spark, edge.where(F.col("passenger_count").isNull()), lake)
+    assert lake.read_silver_month(FEB).count() == 0
+    assert lake.read_gold_month("daily_summary", FEB).count() == 0
+    assert lake.read_gold_month("hourly_demand", FEB).count() == 0

@@ -22,9 +22,9 @@ from tripyard.operators.clean import clean_trips, in_period
 from tripyard.operators.landing import land_deliveries, period_filter, periods_of
 from tripyard.operators.marts import daily_from_partials, hourly_from_partials, hourly_partials
 from tripyard.operators.quality import QualityReport, quality_report, report_from_metrics
+from tripyard.operators.warehouse import Warehouse
 from tripyard.schema import DELIVERY_KEYS, Period
 from tripyard.session import observed, work_dir
-from tripyard.operators.warehouse import Warehouse
 from tripyard.sources import fs
 from tripyard.sources.lake import Lake
 
@@ -190,18 +190,23 @@ def backfill(
     land_deliveries(spark, deliveries, lake, pending)
     bronze = lake.read_deliveries(pending)
     cleaned = clean_trips(bronze, carry=DELIVERY_KEYS).where(in_period()).drop(*DELIVERY_KEYS)
-    lake.write_silver(cleaned)
+    # The months the write produces (at most one per delivery) are observed on it,
+    # so months left without rows can be cleared instead of keeping old data.
+    written_obs = Observation("silver_months")
+    month = F.struct("pickup_year", "pickup_month")
+    lake.write_silver(cleaned.observe(written_obs, F.collect_set(month).alias("months")))
+    written = {Period(m["pickup_year"], m["pickup_month"]) for m in observed(written_obs).get("months") or []}
 
-    silver = lake.read_silver_months(pending)
-    partials = hourly_partials(silver).checkpoint(eager=True)
-    present = {Period(r.pickup_year, r.pickup_month) for r in partials.select("pickup_year", "pickup_month").distinct().collect()}
-    lake.write_gold("daily_summary", daily_from_partials(partials))
-    lake.write_gold("hourly_demand", hourly_from_partials(partials))
     for p in pending:
-        if p not in present:
+        if p not in written:
             lake.clear_silver_month(p)
             lake.clear_gold_month("daily_summary", p)
             lake.clear_gold_month("hourly_demand", p)
+    if written:
+        partials = hourly_partials(lake.read_silver_months(sorted(written))).checkpoint(eager=True)
+        lake.write_gold("daily_summary", daily_from_partials(partials))
+        lake.write_gold("hourly_demand", hourly_from_partials(partials))
+    for p in pending:
         fs.write_marker(spark, f"{done_dir}/{p}")
     if catalog_database:
         register_layers(spark, catalog_database, lake.root)
