@@ -90,20 +90,25 @@ def run_gold_stage(spark: SparkSession, lake: Lake, period: Period) -> GoldResul
     """Build and store both marts of one month from its stored Silver partition.
 
     The month is scanned once into hourly partials, which are checkpointed
-    (they hold at most 168 rows) and feed both marts; each mart's row count
-    is observed on its write, so the stage is three Spark actions. Other
-    months of the marts are left as they are; an empty month clears both
-    marts' month.
+    (they hold at most 168 rows) and feed both marts; the stage is a scan,
+    a count over the partials and two small writes. Other months of the
+    marts are left as they are; an empty month clears both marts' month.
     """
     work_dir(spark)
     partials = hourly_partials(lake.read_silver_month(period)).checkpoint(eager=True)
+    # Row counts come from the checkpointed partials (at most 168 rows): an
+    # observation placed before the marts' repartition would run in a shuffle
+    # stage, whose re-execution after a lost executor can count twice.
+    n = partials.agg(
+        F.count(F.lit(1)).alias("hourly_demand"),
+        F.count_distinct(*[F.col(k) for k in ("pickup_year", "pickup_month", "pickup_dayofweek")]).alias("daily_summary"),
+    ).first()
+    counts = {"daily_summary": int(n["daily_summary"]), "hourly_demand": int(n["hourly_demand"])}
     marts = {"daily_summary": daily_from_partials(partials), "hourly_demand": hourly_from_partials(partials)}
-    counts = {}
     for mart, rows in marts.items():
-        obs = Observation(f"{mart}_rows")
-        lake.write_gold(mart, rows.observe(obs, F.count(F.lit(1)).alias("n")))
-        counts[mart] = int(observed(obs).get("n", 0) or 0)
-        if counts[mart] == 0:
+        if counts[mart]:
+            lake.write_gold(mart, rows)
+        else:
             lake.clear_gold_month(mart, period)
     return GoldResult(period, counts)
 
