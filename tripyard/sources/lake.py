@@ -16,6 +16,7 @@ One writer per month at a time is assumed.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +57,12 @@ def without(schema: T.StructType, names: Iterable[str]) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name not in drop])
 
 
-def conform_raw(df: DataFrame) -> DataFrame:
+def conform_raw(df: DataFrame, keep=()) -> DataFrame:
     """A delivery in the raw schema: columns matched by name ignoring case and cast to
-    the raw types (NULL when not representable); columns it lacks are NULL."""
-    by_lower = {c.lower(): c for c in df.columns}
-    cols = []
+    the raw types (NULL when not representable); columns it lacks are NULL.
+    ``keep`` columns are passed through first."""
+    by_lower = {c.lower(): c for c in df.columns if c not in keep}
+    cols = [F.col(c) for c in keep]
     for f in RAW_SCHEMA.fields:
         src = by_lower.get(f.name.lower())
         cols.append((F.col(f"`{src}`").try_cast(f.dataType) if src else F.lit(None).cast(f.dataType)).alias(f.name))
@@ -105,22 +107,37 @@ class Lake:
         """Several landed deliveries with their period, in the raw schema.
 
         Deliveries drift: a column's physical type or spelling changes and
-        new columns appear. Each month is therefore read with its own file
-        schema and conformed to the raw schema before the months are
-        unioned (one scan per month, in one job).
+        new columns appear. The file schema of each month is read (in
+        parallel threads, it is driver-side footer work), months with equal
+        schemas are read together, and each group is conformed to the raw
+        schema before the groups are unioned.
         """
-        frames = [
-            conform_raw(self.read_delivery(p)).select(
-                F.lit(p.year).alias("src_year"), F.lit(p.month).alias("src_month"), *RAW_SCHEMA.fieldNames()
-            )
-            for p in periods
-            if fs.exists(self.spark, self.bronze_dir(p))
-        ]
-        if not frames:
+        present = [p for p in periods if fs.exists(self.spark, self.bronze_dir(p))]
+        if not present:
             return self.spark.createDataFrame([], T.StructType(
                 [T.StructField("src_year", T.IntegerType()), T.StructField("src_month", T.IntegerType())]
                 + RAW_SCHEMA.fields
             ))
+        with ThreadPoolExecutor(max_workers=min(16, len(present))) as pool:
+            schemas = list(pool.map(lambda p: self.read_delivery(p).schema, present))
+        groups: dict[str, tuple[T.StructType, list]] = {}
+        for p, schema in zip(present, schemas):
+            groups.setdefault(schema.json(), (schema, []))[1].append(p)
+        frames = []
+        for schema, months in groups.values():
+            with_period = T.StructType(
+                schema.fields + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
+            )
+            df = (
+                self.spark.read.schema(with_period)
+                .option("basePath", self.bronze_root)
+                .parquet(*[self.bronze_dir(p) for p in months])
+            )
+            frames.append(
+                conform_raw(df, keep=["year", "month"]).select(
+                    F.col("year").alias("src_year"), F.col("month").alias("src_month"), *RAW_SCHEMA.fieldNames()
+                )
+            )
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
