@@ -128,7 +128,10 @@ def voided_trip_pairs(raw: DataFrame) -> DataFrame:
     keys = DELIVERY_KEYS + TRIP_IDENTITY
     total = F.col("total_amount")
     voids = raw.where(total < 0).select(*keys, (-total).alias("matched_total"))
-    originals = raw.where(total > 0).select(*keys, total.alias("matched_total"))
+    # Copies of one trip collapse map-side here, so a large group of copies
+    # cannot pile up in one join task; the result is already partitioned by
+    # the join keys, so the join adds no shuffle of its own.
+    originals = raw.where(total > 0).select(*keys, total.alias("matched_total")).distinct()
     matched = (
         voids.join(originals, keys + ["matched_total"], "left_semi")
         .groupBy(*DELIVERY_KEYS)
