@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import edge_frame
 from tripyard.operators.clean import cast_project, clean_trips, in_period_trips
-from tripyard.operators.marts import (
-    daily_from_partials,
-    daily_summary,
-    hourly_demand,
-    hourly_from_partials,
-    hourly_partials,
-)
+from tripyard.operators.marts import both_marts, daily_of, daily_summary, hourly_demand, hourly_of
 from tripyard.operators.quality import quality_report
 
 
@@ -102,15 +96,11 @@ def test_hourly_mart(edge):
     ]
 
 
-def test_marts_from_partials_agree_with_direct(edge):
+def test_one_pass_marts_equal_direct_marts(edge):
     trips = in_period_trips(edge)
-    partials = hourly_partials(trips)
-    _check_daily(daily_from_partials(partials).collect())
-    direct = {tuple(r[:4]): r for r in hourly_demand(trips).collect()}
-    for r in hourly_from_partials(partials).collect():
-        d = direct[tuple(r[:4])]
-        assert r.total_trips == d.total_trips
-        assert math.isclose(r.total_revenue, d.total_revenue, rel_tol=1e-12)
+    sets = both_marts(trips)
+    _check_daily(daily_of(sets).collect())
+    assert sorted(map(tuple, hourly_of(sets).collect())) == sorted(map(tuple, hourly_demand(trips).collect()))
 
 
 def test_nan_total_makes_group_revenue_nan(spark):

@@ -18,9 +18,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``dim`` is small enough to ship whole to every task (one count)."""
+    return dim.count() <= max_rows
+
+
 def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``dim`` with a broadcast hint if it has at most ``max_rows`` rows, else as is."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
 def attach(
@@ -31,13 +36,19 @@ def attach(
     columns: Sequence[tuple[str, str]],
     how: str = "left",
     max_rows: int = MAX_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Left-join dimension ``columns`` ((source, alias) pairs) onto ``fact`` by key.
 
-    NULL fact keys match nothing and keep NULL attributes.
+    NULL fact keys match nothing and keep NULL attributes. ``broadcast``
+    forces the decision when the caller already checked the size; by
+    default the dimension's rows are counted against ``max_rows``.
     """
     key = f"__{fact_key}_key"
     side = dim.select(F.col(dim_key).alias(key), *[F.col(s).alias(a) for s, a in columns])
-    side = checked_broadcast(side, max_rows)
+    if broadcast is None:
+        side = checked_broadcast(side, max_rows)
+    elif broadcast:
+        side = F.broadcast(side)
     joined = fact.join(side, fact[fact_key] == side[key], how)
     return joined.drop(key)

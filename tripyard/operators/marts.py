@@ -45,50 +45,27 @@ def date_summary(trips: DataFrame) -> DataFrame:
     return trips.groupBy("pickup_date", "pickup_dayofweek").agg(*_base_measures())
 
 
-def hourly_partials(trips: DataFrame) -> DataFrame:
-    """Sums and counts per hourly group, from which both marts follow.
+def both_marts(trips: DataFrame) -> DataFrame:
+    """Both marts from one scan, as two grouping sets of one aggregation.
 
-    One scan of the trips feeds both marts: the hourly mart is read off the
-    partials directly and the daily mart is their roll-up (sums of sums,
-    divided by sums of counts, which is how ``avg`` is defined).
+    Each set aggregates the trips themselves (so the daily sums are sums of
+    trips, not of hourly sums); ``gid`` is 0 for hourly rows and 1 for daily
+    rows. The result holds at most 175 rows per month.
     """
-    return trips.groupBy(*HOURLY_KEYS).agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        F.sum("total_amount").alias("revenue_sum"),
-        F.sum("trip_duration_minutes").alias("duration_sum"),
-        F.count("trip_duration_minutes").alias("duration_n"),
-        F.sum("tip_amount").alias("tip_sum"),
-        F.count("tip_amount").alias("tip_n"),
-        F.sum("passenger_count").alias("passenger_sum"),
-        F.count("passenger_count").alias("passenger_n"),
+    return trips.groupingSets([HOURLY_KEYS, DAILY_KEYS], *HOURLY_KEYS).agg(
+        *_base_measures(),
+        F.avg("tip_amount").alias("avg_tip_amount"),
+        F.avg("passenger_count").alias("avg_passengers"),
+        F.grouping_id().alias("gid"),
     )
 
 
-def _ratio(num: str, den: str) -> Column:
-    return F.when(F.col(den) > 0, F.col(num) / F.col(den))
-
-
-def hourly_from_partials(partials: DataFrame) -> DataFrame:
-    return partials.select(
-        *HOURLY_KEYS,
-        "total_trips",
-        F.col("revenue_sum").alias("total_revenue"),
-        _ratio("duration_sum", "duration_n").alias("avg_trip_duration_min"),
-    )
+def daily_of(marts: DataFrame) -> DataFrame:
+    return marts.where(F.col("gid") == 1).select(*DAILY_COLUMNS)
 
 
-def daily_from_partials(partials: DataFrame) -> DataFrame:
-    rolled = partials.groupBy(*DAILY_KEYS).agg(
-        *[F.sum(c).alias(c) for c in partials.columns if c not in HOURLY_KEYS]
-    )
-    return rolled.select(
-        *DAILY_KEYS,
-        "total_trips",
-        F.col("revenue_sum").alias("total_revenue"),
-        _ratio("duration_sum", "duration_n").alias("avg_trip_duration_min"),
-        _ratio("tip_sum", "tip_n").alias("avg_tip_amount"),
-        _ratio("passenger_sum", "passenger_n").alias("avg_passengers"),
-    )
+def hourly_of(marts: DataFrame) -> DataFrame:
+    return marts.where(F.col("gid") == 0).select(*HOURLY_COLUMNS)
 
 
 MARTS = {

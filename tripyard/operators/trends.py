@@ -164,11 +164,16 @@ def reconcile_trips(trips: DataFrame, rel_tol: float = 1e-6) -> DataFrame:
         F.grouping_id().alias("gid"),
     )
     daily, hourly = F.col("gid") == 1, F.col("gid") == 0
+    # The day's (at most 24) hourly revenues are added in hour order, so the
+    # roll-up does not depend on how Spark partitioned the hours.
+    by_hour = F.array_sort(F.collect_list(F.when(hourly, F.struct("pickup_hour", "total_revenue"))))
     both = sets.groupBy(*DAILY_KEYS).agg(
         F.coalesce(F.sum(F.when(daily, F.col("total_trips"))), F.lit(0)).alias("daily_trips"),
         F.coalesce(F.sum(F.when(hourly, F.col("total_trips"))), F.lit(0)).alias("hourly_trips"),
         F.coalesce(F.sum(F.when(daily, F.col("total_revenue"))), F.lit(0.0)).alias("daily_revenue"),
-        F.coalesce(F.sum(F.when(hourly, F.col("total_revenue"))), F.lit(0.0)).alias("hourly_revenue"),
+        F.aggregate(by_hour, F.lit(0.0), lambda acc, x: acc + F.coalesce(x["total_revenue"], F.lit(0.0))).alias(
+            "hourly_revenue"
+        ),
     )
     return _with_match(both, rel_tol)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.predicates import is_nan
 from tripyard.functions.text import tidy_name
-from tripyard.operators.lookup import attach, checked_broadcast
+from tripyard.operators.lookup import attach, checked_broadcast, fits_broadcast
 
 UNMATCHED = "Unmatched"
 MONTH = ["pickup_year", "pickup_month"]
@@ -31,27 +31,60 @@ def _borough(col: str) -> F.Column:
     return F.coalesce(F.col(col), F.lit(UNMATCHED))
 
 
+def _lookup(rows: DataFrame, zones: DataFrame, key: str, columns: list[tuple[str, str]], broadcast: bool) -> DataFrame:
+    return attach(rows, zones, key, "LocationID", columns, broadcast=broadcast)
+
+
 def borough_hourly_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips and revenue per month, pickup borough and hour; unknown zones are 'Unmatched'."""
-    per_zone = trips.groupBy(*MONTH, "PULocationID", "pickup_hour").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
-    )
-    named = attach(per_zone, zones, "PULocationID", "LocationID", [("Borough", "pu_borough")])
-    return named.groupBy(*MONTH, _borough("pu_borough").alias("borough"), "pickup_hour").agg(
-        F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue")
-    )
+    """Trips and revenue per month, pickup borough and hour; unknown zones are 'Unmatched'.
+
+    With a zone table small enough to broadcast (checked), each trip looks up
+    its borough in a map-side hash join and one aggregation follows. A
+    larger table is joined after pre-aggregating trips per zone, so the
+    shuffle join sees one row per zone and group and a hot zone cannot skew it.
+    """
+    keys = [*MONTH, "pickup_hour"]
+    if fits_broadcast(zones):
+        named = _lookup(trips, zones, "PULocationID", [("Borough", "pu_borough")], True)
+        measures = [F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")]
+    else:
+        named = _lookup(
+            trips.groupBy(*keys, "PULocationID").agg(
+                F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("rev")
+            ),
+            zones, "PULocationID", [("Borough", "pu_borough")], False,
+        )
+        measures = [F.sum("n").alias("trips"), F.sum("rev").alias("revenue")]
+    out = named.groupBy(*MONTH, _borough("pu_borough").alias("borough"), "pickup_hour").agg(*measures)
+    return out.select(*MONTH, "borough", "pickup_hour", "trips", "revenue")
 
 
 def od_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips, revenue and average duration between pickup and dropoff boroughs per month."""
+    """Trips, revenue and average duration between pickup and dropoff boroughs per month.
+
+    Broadcastable zone table: two map-side lookups per trip, one aggregation.
+    Otherwise trips are pre-aggregated per zone pair before the two joins.
+    """
+    if fits_broadcast(zones):
+        named = _lookup(trips, zones, "PULocationID", [("Borough", "pu_borough")], True)
+        named = _lookup(named, zones, "DOLocationID", [("Borough", "do_borough")], True)
+        measures = [
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("total_amount").alias("revenue"),
+            F.avg("trip_duration_minutes").alias("avg_duration"),
+        ]
+        flows = named.groupBy(
+            *MONTH, _borough("pu_borough").alias("from_borough"), _borough("do_borough").alias("to_borough")
+        ).agg(*measures)
+        return flows.select(*MONTH, "from_borough", "to_borough", "trips", "revenue", "avg_duration")
     pairs = trips.groupBy(*MONTH, "PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("revenue"),
         F.sum("trip_duration_minutes").alias("duration_sum"),
         F.count("trip_duration_minutes").alias("duration_n"),
     )
-    named = attach(pairs, zones, "PULocationID", "LocationID", [("Borough", "pu_borough")])
-    named = attach(named, zones, "DOLocationID", "LocationID", [("Borough", "do_borough")])
+    named = _lookup(pairs, zones, "PULocationID", [("Borough", "pu_borough")], False)
+    named = _lookup(named, zones, "DOLocationID", [("Borough", "do_borough")], False)
     flows = named.groupBy(
         *MONTH, _borough("pu_borough").alias("from_borough"), _borough("do_borough").alias("to_borough")
     ).agg(
@@ -67,8 +100,25 @@ def od_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def airport_pickups(trips: DataFrame, zones: DataFrame, service_zone: str = "Airports") -> DataFrame:
-    """Per month: trips picked up in airport zones, their share, average total and distance."""
+    """Per month: trips picked up in airport zones, their share, average total and distance.
+
+    Broadcastable zone table: a map-side lookup per trip and one
+    aggregation; otherwise trips are pre-aggregated per pickup zone first.
+    """
     d = F.col("trip_distance")
+    if fits_broadcast(zones):
+        named = _lookup(trips, zones, "PULocationID", [("service_zone", "service_zone")], True)
+        air = F.coalesce(F.col("service_zone") == service_zone, F.lit(False))
+        m = named.groupBy(*MONTH).agg(
+            F.count_if(air).alias("airport_trips"),
+            F.count(F.lit(1)).alias("all_trips"),
+            F.avg(F.when(air, F.col("total_amount"))).alias("avg_total"),
+            F.avg(F.when(air & ~is_nan(d), d)).alias("avg_distance"),
+        )
+        return m.select(
+            *MONTH, "airport_trips", "all_trips",
+            (F.col("airport_trips") / F.col("all_trips")).alias("share"), "avg_total", "avg_distance",
+        )
     per_zone = trips.groupBy(*MONTH, "PULocationID").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").alias("total_sum"),
@@ -76,7 +126,7 @@ def airport_pickups(trips: DataFrame, zones: DataFrame, service_zone: str = "Air
         F.sum(F.when(~is_nan(d), d)).alias("dist_sum"),
         F.count(F.when(~is_nan(d), d)).alias("dist_n"),
     )
-    named = attach(per_zone, zones, "PULocationID", "LocationID", [("service_zone", "service_zone")])
+    named = _lookup(per_zone, zones, "PULocationID", [("service_zone", "service_zone")], False)
     air = F.coalesce(F.col("service_zone") == service_zone, F.lit(False))
     m = named.groupBy(*MONTH).agg(
         F.sum(F.when(air, F.col("trips")).otherwise(0)).alias("airport_trips"),

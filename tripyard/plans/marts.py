@@ -103,7 +103,7 @@ _DAILY_CTE = CLEAN_TRIPS_CTE + ", daily AS (" + DAILY_SQL_BODY + "), hourly AS (
 
 MART_RECONCILE_SQL = _DAILY_CTE + """,
 h AS (SELECT pickup_year, pickup_month, pickup_dayofweek, sum(total_trips) AS hourly_trips,
-             sum(total_revenue) AS hourly_revenue FROM hourly GROUP BY ALL),
+             sum(coalesce(total_revenue, 0.0) ORDER BY pickup_hour) AS hourly_revenue FROM hourly GROUP BY ALL),
 b AS (SELECT coalesce(d.pickup_year, h.pickup_year) AS pickup_year,
              coalesce(d.pickup_month, h.pickup_month) AS pickup_month,
              coalesce(d.pickup_dayofweek, h.pickup_dayofweek) AS pickup_dayofweek,

@@ -7,7 +7,7 @@ stages are re-runnable: each replaces exactly the months it produces.
 Action budget of one month: the Silver stage is one write that also
 collects both quality reports (``DataFrame.observe``); the stored-month
 check is one aggregation; the Gold stage scans the stored month once into
-hourly partials and writes both marts from them.
+both marts (grouping sets) and writes them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tripyard.operators.catalog import register_layers
 from tripyard.operators.clean import clean_trips, in_period
 from tripyard.operators.landing import land_deliveries, period_filter, periods_of
-from tripyard.operators.marts import daily_from_partials, hourly_from_partials, hourly_partials
+from tripyard.operators.marts import both_marts, daily_of, hourly_of
 from tripyard.operators.quality import QualityReport, quality_report, report_from_metrics
 from tripyard.operators.warehouse import Warehouse
 from tripyard.schema import DELIVERY_KEYS, Period
@@ -89,23 +89,18 @@ def check_stored(lake: Lake, period: Period) -> DataFrame:
 def run_gold_stage(spark: SparkSession, lake: Lake, period: Period) -> GoldResult:
     """Build and store both marts of one month from its stored Silver partition.
 
-    The month is scanned once into hourly partials, which are checkpointed
-    (they hold at most 168 rows) and feed both marts; the stage is a scan,
-    a count over the partials and two small writes. Other months of the
+    The month is scanned once: both marts are grouping sets of one
+    aggregation, checkpointed (at most 175 rows); the stage is that scan, a
+    count over the checkpoint and two small writes. Other months of the
     marts are left as they are; an empty month clears both marts' month.
     """
     work_dir(spark)
-    partials = hourly_partials(lake.read_silver_month(period)).checkpoint(eager=True)
-    # Row counts come from the checkpointed partials (at most 168 rows): an
-    # observation placed before the marts' repartition would run in a shuffle
-    # stage, whose re-execution after a lost executor can count twice.
-    n = partials.agg(
-        F.count(F.lit(1)).alias("hourly_demand"),
-        F.count_distinct(*[F.col(k) for k in ("pickup_year", "pickup_month", "pickup_dayofweek")]).alias("daily_summary"),
+    sets = both_marts(lake.read_silver_month(period)).checkpoint(eager=True)
+    n = sets.agg(
+        F.count_if(F.col("gid") == 1).alias("daily_summary"), F.count_if(F.col("gid") == 0).alias("hourly_demand")
     ).first()
     counts = {"daily_summary": int(n["daily_summary"]), "hourly_demand": int(n["hourly_demand"])}
-    marts = {"daily_summary": daily_from_partials(partials), "hourly_demand": hourly_from_partials(partials)}
-    for mart, rows in marts.items():
+    for mart, rows in (("daily_summary", daily_of(sets)), ("hourly_demand", hourly_of(sets))):
         if counts[mart]:
             lake.write_gold(mart, rows)
         else:
@@ -208,9 +203,9 @@ def backfill(
             lake.clear_gold_month("daily_summary", p)
             lake.clear_gold_month("hourly_demand", p)
     if written:
-        partials = hourly_partials(lake.read_silver_months(sorted(written))).checkpoint(eager=True)
-        lake.write_gold("daily_summary", daily_from_partials(partials))
-        lake.write_gold("hourly_demand", hourly_from_partials(partials))
+        sets = both_marts(lake.read_silver_months(sorted(written))).checkpoint(eager=True)
+        lake.write_gold("daily_summary", daily_of(sets))
+        lake.write_gold("hourly_demand", hourly_of(sets))
     for p in pending:
         fs.write_marker(spark, f"{done_dir}/{p}")
     if catalog_database:
