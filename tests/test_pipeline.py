@@ -14,6 +14,7 @@ CASES = [
     (PL.warehouse_replace_daily, PL.WAREHOUSE_REPLACE_DAILY_SQL),
     (PL.warehouse_replace_hourly, PL.WAREHOUSE_REPLACE_HOURLY_SQL),
     (PL.warehouse_load_all, PL.WAREHOUSE_LOAD_ALL_SQL),
+    (PL.warehouse_layout, PL.WAREHOUSE_LAYOUT_SQL),
     (PL.run_month, PL.RUN_MONTH_SQL),
     (PL.backfill_months, PL.BACKFILL_MONTHS_SQL),
     (PL.catalog_register_layers, PL.CATALOG_REGISTER_LAYERS_SQL),

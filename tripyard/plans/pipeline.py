@@ -296,3 +296,10 @@ SELECT 'trip_lake' AS database_name, l.table_name, 's3://lake-bucket-a1/' || l.p
        l.partition_columns, (SELECT count(*) FROM sync s WHERE s.table_name = l.table_name) AS partitions
 FROM layers l
 """
+WAREHOUSE_LAYOUT_SQL = """
+SELECT 'daily_summary' AS mart, pickup_year, pickup_month, 1 AS files, count(*) AS rows, true AS sorted
+FROM dw_daily_summary GROUP BY pickup_year, pickup_month
+UNION ALL
+SELECT 'hourly_demand', pickup_year, pickup_month, 1, count(*), true
+FROM dw_hourly_demand GROUP BY pickup_year, pickup_month
+"""
