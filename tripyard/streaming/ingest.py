@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,12 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.operators.clean import clean_trips, in_period
 from tripyard.schema import DELIVERY_KEYS, RAW_SCHEMA, SILVER_PARTITIONS
+from tripyard.sources import fs
 
 # The Bronze folders year=YYYY/month=MM carry the delivery period.
 BRONZE_STREAM_SCHEMA = T.StructType(
     RAW_SCHEMA.fields + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
 )
 
+SNAPSHOT_PREFIX = "batch="
+
 HOURLY_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("pickup_date", T.DateType()),
@@ -71,8 +76,10 @@ def start_hourly_counts(
 
     No watermark is set, so late trips (even months late) still update their
     date; the state holds one row per date and hour. After each micro-batch
-    the whole table is rewritten at ``output``; the rewrite is idempotent,
-    so replaying a batch after a restart cannot double count.
+    the whole table is written as a new snapshot folder below ``output``,
+    named by the batch id; a batch replayed after a restart writes another
+    snapshot with the same content, so nothing is counted twice and nothing
+    is deleted. :func:`read_hourly_counts` reads the newest complete snapshot.
     """
     rows = clean_trips(bronze_stream(spark, bronze_root, max_files_per_trigger))
     counts = (
@@ -82,7 +89,7 @@ def start_hourly_counts(
     )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.parquet(f"{output.rstrip('/')}/{SNAPSHOT_PREFIX}{epoch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -90,4 +97,8 @@ def start_hourly_counts(
 
 
 def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(HOURLY_COUNTS_SCHEMA).parquet(output)
+    """The newest complete snapshot of the live hourly counts (empty before the first batch)."""
+    snapshots = fs.complete_subfolders(spark, output, SNAPSHOT_PREFIX)
+    if not snapshots:
+        return spark.createDataFrame([], HOURLY_COUNTS_SCHEMA)
+    return spark.read.schema(HOURLY_COUNTS_SCHEMA).parquet(f"{output.rstrip('/')}/{snapshots[-1]}")
