@@ -51,6 +51,8 @@ def start_silver_ingest(
     The file sink commits each micro-batch's files in its metadata log
     together with the checkpointed source offsets, so every source row is
     written exactly once across stops and restarts. Strays are not written.
+    The folder belongs to the sink: Spark readers see only the files its
+    ``_spark_metadata`` log lists, so batch jobs must not write into it.
     """
     rows = clean_trips(bronze_stream(spark, bronze_root, max_files_per_trigger), carry=DELIVERY_KEYS)
     out = rows.where(in_period()).drop(*DELIVERY_KEYS)
