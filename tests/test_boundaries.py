@@ -43,3 +43,39 @@ def test_duplicate_equality_rules(spark):
     assert (feb.rows, feb.distinct_rows, feb.repeated_groups, feb.extra_rows) == (4, 3, 1, 1)
     assert (rep[(2024, 3)].rows, rep[(2024, 3)].distinct_rows) == (1, 1)
     assert dedup(df).count() == 4
+
+
+def test_stale_entries_match_whole_folders(spark):
+    from datetime import datetime
+
+    from tripyard.operators.catalog_views import stale_entries, sync_partitions
+
+    t = datetime(2025, 1, 1)
+    # A made-up listing: one data file in month 10, a placeholder and a marker in month 1.
+    objects = spark.createDataFrame(
+        [
+            ("silver/trips/pickup_year=2024/pickup_month=10/part-0.parquet", 10, t, "e" * 32, "STANDARD"),
+            ("silver/trips/pickup_year=2024/pickup_month=1/", 0, t, "f" * 32, "STANDARD"),
+            ("silver/trips/pickup_year=2024/pickup_month=1/_SUCCESS", 0, t, "a" * 32, "STANDARD"),
+            ("silver/trips/_temporary/0/pickup_year=2024/pickup_month=2/part-1.parquet", 5, t, "b" * 32, "STANDARD"),
+        ],
+        "object_key string, size_bytes bigint, last_modified timestamp_ntz, etag string, storage_class string",
+    )
+    b = "s3://lake-bucket-a1/"
+    entries = spark.createDataFrame(
+        [
+            ("silver_trips", "2024", "10", b + "silver/trips/pickup_year=2024/pickup_month=10/", t),
+            ("silver_trips", "2024", "1", b + "silver/trips/pickup_year=2024/pickup_month=1/", t),
+            ("silver_trips", "2024", "2", b + "silver/trips/pickup_year=2024/pickup_month=2/", t),
+            ("silver_trips", "2024", "10", "s3://other-bucket/silver/trips/pickup_year=2024/pickup_month=10/", t),
+        ],
+        "table_name string, partition_year string, partition_month string, location string, registered_at timestamp_ntz",
+    )
+    stale = sorted(r.location for r in stale_entries(entries, objects).collect())
+    assert stale == sorted([
+        b + "silver/trips/pickup_year=2024/pickup_month=1/",
+        b + "silver/trips/pickup_year=2024/pickup_month=2/",
+        "s3://other-bucket/silver/trips/pickup_year=2024/pickup_month=10/",
+    ])
+    found = [(r.table_name, r.partition_year, r.partition_month, r.data_objects) for r in sync_partitions(objects).collect()]
+    assert found == [("silver_trips", "2024", "10", 1)]
