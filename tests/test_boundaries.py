@@ -79,3 +79,34 @@ def test_stale_entries_match_whole_folders(spark):
     ])
     found = [(r.table_name, r.partition_year, r.partition_month, r.data_objects) for r in sync_partitions(objects).collect()]
     assert found == [("silver_trips", "2024", "10", 1)]
+
+
+def test_landing_state_rules(spark):
+    from datetime import datetime
+
+    from tripyard.operators.storage import bronze_landing_state
+
+    t = datetime(2025, 1, 1)
+    keys = [
+        ("bronze/trips/year=2025/month=01/trips_2025-01.parquet", 100),  # single delivered file
+        ("bronze/trips/year=2025/month=02/_SUCCESS", 0),  # marker
+        ("bronze/trips/year=2025/month=02/part-0.parquet", 50),
+        ("bronze/trips/year=2025/month=03/part-0.parquet", 30),  # data without marker
+        ("bronze/trips/year=2025/month=03/part-1.parquet", 20),
+        ("bronze/trips/year=2025/month=4/part-0.parquet", 10),  # unpadded: no period
+        ("bronze/trips/year=2025/month=05/", 0),  # empty folder object
+    ]
+    # A made-up listing for the test.
+    objects = spark.createDataFrame(
+        [(k, n, t, "c" * 32, "STANDARD") for k, n in keys],
+        "object_key string, size_bytes bigint, last_modified timestamp_ntz, etag string, storage_class string",
+    )
+    periods = spark.createDataFrame([(2025, m) for m in range(1, 6)], "src_year int, src_month int")
+    got = {r.src_month: (r.state, r.data_objects, r.data_bytes) for r in bronze_landing_state(objects, periods).collect()}
+    assert got == {
+        1: ("complete", 1, 100),
+        2: ("complete", 1, 50),
+        3: ("half_landed", 2, 50),
+        4: ("absent", 0, 0),
+        5: ("absent", 0, 0),
+    }
