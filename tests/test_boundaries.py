@@ -110,3 +110,35 @@ def test_landing_state_rules(spark):
         4: ("absent", 0, 0),
         5: ("absent", 0, 0),
     }
+
+
+def test_schema_drift_and_merge_rules(spark):
+    from tripyard.operators.catalog_views import merge_columns, schema_drift
+
+    f = "bronze/trips/year={y}/month={m:02d}/trips.parquet"
+    # Made-up file schemas of three deliveries.
+    rows = [
+        (f.format(y=2024, m=7), 0, "VendorID", "int32"),
+        (f.format(y=2024, m=7), 1, "Airport_fee", "double"),
+        (f.format(y=2024, m=8), 0, "VendorID", "int64"),
+        (f.format(y=2024, m=8), 1, "airport_fee", "double"),
+        (f.format(y=2025, m=1), 0, "vendorid", "int64"),
+        (f.format(y=2025, m=1), 1, "airport_fee", "double"),
+        (f.format(y=2025, m=1), 2, "cbd_congestion_fee", "double"),
+    ]
+    fc = spark.createDataFrame(rows, "object_key string, column_index int, column_name string, physical_type string")
+    drift = sorted(tuple(r) for r in schema_drift(fc).collect())
+    assert drift == [
+        (2024, 8, "airport_fee", "spelling", "double"),
+        (2024, 8, "vendorid", "type", "int64"),
+        (2025, 1, "airport_fee", "spelling", "double"),
+        (2025, 1, "cbd_congestion_fee", "added", "double"),
+        (2025, 1, "vendorid", "spelling", "int64"),
+        (2025, 1, "vendorid", "type", "int64"),
+    ]
+    merged = {r.column_name: r for r in merge_columns(fc).collect()}
+    v = merged["vendorid"]
+    assert v.spellings == ["VendorID", "vendorid"] and v.physical_types == ["int32", "int64"] and v.type_conflict
+    assert (v.first_year, v.first_month, v.n_files) == (2024, 7, 3)
+    c = merged["cbd_congestion_fee"]
+    assert (c.first_year, c.first_month, c.n_files, c.type_conflict) == (2025, 1, 1, False)
