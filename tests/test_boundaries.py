@@ -142,3 +142,41 @@ def test_schema_drift_and_merge_rules(spark):
     assert (v.first_year, v.first_month, v.n_files) == (2024, 7, 3)
     c = merged["cbd_congestion_fee"]
     assert (c.first_year, c.first_month, c.n_files, c.type_conflict) == (2025, 1, 1, False)
+
+
+def test_storage_reports_on_a_small_listing(spark):
+    from datetime import datetime
+
+    from tripyard.operators.storage import compaction_plan, lake_layer_sizes, orphan_temporary_objects, small_files_report
+
+    t1, t2 = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    mb = 1024 * 1024
+    keys = [
+        ("silver/trips/pickup_year=2024/pickup_month=7/part-0.parquet", 200 * mb, t1),
+        ("silver/trips/pickup_year=2024/pickup_month=7/part-1.parquet", 10, t2),
+        ("silver/trips/pickup_year=2024/pickup_month=7/part-2.parquet", 20, t1),
+        ("silver/trips/pickup_year=__HIVE_DEFAULT_PARTITION__/pickup_month=__HIVE_DEFAULT_PARTITION__/p.parquet", 5, t1),
+        ("silver/trips/_temporary/0/pickup_year=2024/pickup_month=7/part-9.parquet", 7, t1),
+        ("silver/trips/_SUCCESS", 0, t1),
+        ("gold/trips/daily_summary/pickup_year=2024/pickup_month=7/part-0.parquet", 3, t1),
+        ("bronze/trips/year=2024/month=06_$folder$", 0, t1),
+    ]
+    # A made-up listing for the test.
+    objects = spark.createDataFrame(
+        [(k, n, t, "d" * 32, "STANDARD") for k, n, t in keys],
+        "object_key string, size_bytes bigint, last_modified timestamp_ntz, etag string, storage_class string",
+    )
+    small = {(r.pickup_year, r.pickup_month): r for r in small_files_report(objects).collect()}
+    july = small[(2024, 7)]
+    assert (july.files, july.total_bytes, july.small_files, july.last_write) == (3, 200 * mb + 30, 2, t2)
+    assert small[(None, None)].files == 1
+    plan = {(r.pickup_year, r.pickup_month): r for r in compaction_plan(objects).collect()}
+    assert (plan[(2024, 7)].target_files, plan[(2024, 7)].compact, plan[(2024, 7)].rewrite_bytes) == (2, True, 200 * mb + 30)
+    assert plan[(None, None)].compact is False
+    orphans = sorted((r.object_key, r.layer) for r in orphan_temporary_objects(objects).collect())
+    assert orphans == [
+        ("bronze/trips/year=2024/month=06_$folder$", "bronze"),
+        ("silver/trips/_temporary/0/pickup_year=2024/pickup_month=7/part-9.parquet", "silver"),
+    ]
+    sizes = {(r.layer, r.table_name): (r.objects, r.data_objects) for r in lake_layer_sizes(objects).collect()}
+    assert sizes == {("silver", "trips"): (6, 4), ("gold", "daily_summary"): (1, 1), ("bronze", "trips"): (1, 0)}
