@@ -180,3 +180,30 @@ def test_storage_reports_on_a_small_listing(spark):
     ]
     sizes = {(r.layer, r.table_name): (r.objects, r.data_objects) for r in lake_layer_sizes(objects).collect()}
     assert sizes == {("silver", "trips"): (6, 4), ("gold", "daily_summary"): (1, 1), ("bronze", "trips"): (1, 0)}
+
+
+def test_gold_gaps_and_stray_partitions(spark):
+    from datetime import datetime
+
+    from tripyard.operators.storage import gold_history_gaps, stray_partition_report
+
+    t = datetime(2025, 1, 1)
+    keys = [
+        "silver/trips/pickup_year=2024/pickup_month=7/a.parquet",
+        "silver/trips/pickup_year=2024/pickup_month=8/a.parquet",
+        "silver/trips/pickup_year=2002/pickup_month=12/a.parquet",
+        "silver/trips/pickup_year=__HIVE_DEFAULT_PARTITION__/pickup_month=__HIVE_DEFAULT_PARTITION__/a.parquet",
+        "gold/trips/daily_summary/pickup_year=2024/pickup_month=7/a.parquet",
+        "gold/trips/hourly_demand/pickup_year=2024/pickup_month=7/_SUCCESS",
+        "gold/trips/hourly_demand/pickup_year=2024/pickup_month=8/a.parquet",
+    ]
+    # A made-up listing for the test.
+    objects = spark.createDataFrame(
+        [(k, 1, t, "d" * 32, "STANDARD") for k in keys],
+        "object_key string, size_bytes bigint, last_modified timestamp_ntz, etag string, storage_class string",
+    )
+    gaps = {(r.pickup_year, r.pickup_month): (r.in_daily, r.in_hourly) for r in gold_history_gaps(objects).collect()}
+    assert gaps == {(2024, 7): (True, False), (2024, 8): (False, True), (2002, 12): (False, False)}
+    periods = spark.createDataFrame([(2024, 7), (2024, 8)], "src_year int, src_month int")
+    strays = sorted(((r.pickup_year or 0), (r.pickup_month or 0), r.files) for r in stray_partition_report(objects, periods).collect())
+    assert strays == [(0, 0, 1), (2002, 12, 1)]
