@@ -21,3 +21,17 @@ def test_unknown_report_and_bad_period():
         find_report("no_such_report")
     with pytest.raises(SystemExit):
         main(["run-month", "--deliveries", "x", "--lake", "y", "--period", "2025-13"])
+
+
+def test_run_month_and_backfill_commands(spark, sf0001, capsys):
+    import json
+
+    work = tempfile.mkdtemp(prefix="cli-")
+    trips = os.path.join(sf0001, "trip_records.parquet")
+    main(["run-month", "--deliveries", trips, "--lake", os.path.join(work, "lake"), "--period", "2025-01",
+          "--warehouse", os.path.join(work, "wh"), "--warehouse-db", "cli_wh", "--catalog-db", "cli_lake"])
+    summary = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert summary["landing"] == "landed" and summary["silver_rows"] == summary["clean_rows"] - summary["stray_rows"]
+    main(["backfill", "--deliveries", trips, "--lake", os.path.join(work, "lake2")])
+    months = json.loads(capsys.readouterr().out.strip().splitlines()[-1])["months"]
+    assert len(months) == 12 and months[0] == "2024-07"
