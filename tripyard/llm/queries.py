@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import exact_dedup, near_dedup
+from tripyard.llm import decontamination, exact_dedup, near_dedup
 from tripyard.sources.tables import read_table
 
 
@@ -20,3 +20,22 @@ def near_dedup_report(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     docs = read_table(spark, root, "documents")
     return near_dedup.near_duplicates(docs, shingle=4, threshold=0.8).drop("text_key")
+
+
+def decontamination_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of benchmark items, and of which items."""
+    docs, benchmark = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    hit_words = F.expr("array_distinct(flatten(transform(matches, m -> sequence(m.first_word, m.last_word))))")
+    items = F.expr("array_sort(array_distinct(transform(matches, m -> m.item_id)))")
+    return (
+        decontamination.benchmark_matches(docs, benchmark, window=10)
+        .withColumns({"n_hit": F.size(hit_words).cast("long"), "items": items})
+        .select(
+            "doc_id",
+            "n_words",
+            "n_hit",
+            F.size("items").cast("long").alias("n_items"),
+            F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+            (F.col("n_hit") > 0).alias("contaminated"),
+        )
+    )
