@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import decontamination, exact_dedup, near_dedup
+from tripyard.llm import decontamination, exact_dedup, near_dedup, pieces, toxicity
 from tripyard.sources.tables import read_table
 
 
@@ -39,3 +41,32 @@ def decontamination_report(spark: SparkSession, root: str) -> DataFrame:
             (F.col("n_hit") > 0).alias("contaminated"),
         )
     )
+
+
+def tokenizer_file(name: str) -> str:
+    """A public tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_tokens_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as SentencePiece ids and back as text: token counts and digests of both."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = pieces.decode(pieces.encode(docs, model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of them, chosen by id, never serve as training examples."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit(docs, labels)
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

@@ -3,6 +3,7 @@ vectorised word hashing over Arrow text columns."""
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ from tripyard.session import new_run_dir
 #: Bytes of text that the vectorised code handles at once; one longer text is handled alone.
 CHUNK_BYTES = 1 << 20
 
+codecs.register_error("replace-each-byte", lambda e: ("�" * (e.end - e.start), e.end))
+
 
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a table in the shared work folder and read it back.
@@ -45,6 +48,17 @@ def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return keyed.join(c, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
 
 
+def readable(column: pa.Array) -> pa.Array:
+    """The column as large strings, null as empty, with U+FFFD for bytes that are not UTF-8."""
+    column = column.fill_null("").cast(pa.large_string())
+    try:
+        column.validate(full=True)
+        return column
+    except pa.ArrowInvalid:
+        raw = column.cast(pa.large_binary()).to_pylist()
+        return pa.array([b.decode("utf-8", "replace-each-byte") for b in raw], pa.large_string())
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the ``n + 1`` offsets of its rows; null counts as empty."""
     if column.null_count:
@@ -80,9 +94,10 @@ ALPHANUMERIC = word_bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B,
 ALPHANUMERIC[ord("A") : ord("Z") + 1] = True
 
 _rng = np.random.Generator(np.random.PCG64(20240601))
-#: A random 64-bit value for each byte; capitals A to Z share those of small letters.
-_BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
+#: A random 64-bit value for each byte; in the second table capitals A to Z share those of small letters.
+BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+CASELESS_VALUES = BYTE_VALUES.copy()
+CASELESS_VALUES[ord("A") : ord("Z") + 1] = CASELESS_VALUES[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -123,10 +138,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> t
     starts[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     first, last = np.flatnonzero(starts), np.flatnonzero(ends)
-    power, inverse = _base_powers(n)
-    sums = np.cumsum(_BYTE_VALUES[data] * power[:n], dtype=np.uint64)
+    return span_hashes(data, first, last, CASELESS_VALUES), np.searchsorted(first, offsets)
+
+
+def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte spans ``first`` to ``last`` (inclusive); ``values`` gives each byte its weight."""
+    power, inverse = _base_powers(len(data))
+    sums = np.cumsum(values[data] * power[: len(data)], dtype=np.uint64)
     before = np.where(first > 0, sums[first - 1], np.uint64(0))
-    return mixed((sums[last] - before) * inverse[first]), np.searchsorted(first, offsets)
+    return mixed((sums[last] - before) * inverse[first])
 
 
 def hash_words(texts: list[str], is_word: np.ndarray) -> list[np.ndarray]:
