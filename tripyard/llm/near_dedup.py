@@ -6,11 +6,12 @@ distributed hash values, kept only as its place on an exponential scale.
 Sketches merge by the larger register, and similar sets agree in many
 registers, so bands of registers serve as bucket keys.
 
-Within a bucket every class is compared with one pivot, never with all others.
-Sketch pairs are judged first by the maximum-likelihood estimate of their
-Jaccard similarity, and what passes is verified on the full sets. Buckets that
-still hold several components after that are compared across components in
-blocks, so links that no pivot shows are found as well.
+Within a bucket every class is compared with one pivot, the class that meets
+most others in all its buckets. Sketch pairs are judged first by the
+maximum-likelihood estimate of their Jaccard similarity, and what passes is
+verified on the full sets. Buckets that still hold several components after
+that are compared across components, set by set and in blocks, so links that no
+pivot shows are found as well; each set reports one link to a component.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
-from tripyard.llm.texts import BLANK_SEPARATED, hash_words, keep_rows, mixed, slices, staged, text_buffers, text_key, word_hashes
+from tripyard.llm.texts import BLANK_SEPARATED, gathered, hash_words, keep_rows, mixed, slices, staged, text_buffers, text_key, word_hashes
 
 #: Bands of registers; two sets of similarity 0.8 share no band with a probability of about one in a million.
 BANDS = 32
@@ -35,8 +36,8 @@ SCALE = 1.1
 STEPS = 254
 #: An estimate may be this many standard errors under the threshold before the pair is dropped unverified.
 ERROR_MARGIN = 6
-#: Members of one bucket that one task compares with each other at a time.
-BLOCK = 2000
+#: Members of one bucket that one group of a task holds, besides those outside the bucket's main component.
+BLOCK = 500
 
 _seeds = np.random.Generator(np.random.PCG64(77)).integers(1, 2**32, (2, REGISTERS), dtype=np.uint64).astype(np.uint32)
 _seeds[0] |= np.uint32(1)
@@ -162,12 +163,22 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint8).reshape(len(column), REGISTERS)
 
 
-def _bucket_rows(classes: DataFrame) -> DataFrame:
-    """A row for each class and band: the bucket's key and the class."""
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """A row for each class and band whose bucket holds other classes too: ``bucket``, ``set_id``, ``members``."""
     band = F.expr(
         f"transform(sequence(0, {BANDS - 1}), b -> xxhash64(b, substring(sketch, b * {BAND_REGISTERS} + 1, {BAND_REGISTERS})))"
     )
-    return classes.select("set_id", F.explode(band).alias("bucket"))
+    rows = classes.select("set_id", F.explode(band).alias("bucket"))
+    counts = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    return staged(rows.join(counts, "bucket").select("bucket", "set_id", "members"), "shared-buckets")
+
+
+def _texts(classes: DataFrame, wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(set_id, text)`` of the classes in ``wanted``, from one document of each."""
+    chosen = staged(classes.join(wanted, "set_id", "left_semi").select("set_id", "doc_id", "text_key"), "wanted-texts")
+    keyed = docs.select(F.col("doc_id").alias("_id"), text_key(F.col("text")).alias("_key"), "text")
+    same = keyed["_id"].eqNullSafe(chosen["doc_id"]) & (keyed["_key"] == chosen["text_key"])
+    return keyed.join(chosen, same).select("set_id", "text").dropDuplicates(["set_id"])
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle: int, threshold: float) -> DataFrame:
@@ -192,13 +203,10 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle: in
         return pd.Series(out)
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = classes.join(wanted, "set_id", "left_semi").select("set_id", "doc_id", "text_key")
-    keyed = docs.select(F.col("doc_id").alias("_id"), text_key(F.col("text")).alias("_key"), "text")
-    same = keyed["_id"].eqNullSafe(chosen["doc_id"]) & (keyed["_key"] == chosen["text_key"])
-    texts = staged(keyed.join(chosen, same).select("set_id", "text"), "compared-texts")
+    texts = staged(_texts(classes, wanted, docs), "compared-texts")
     a = texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").where(similar("text_a", "text_b")).select("a", "b").distinct()
+    return pairs.join(a, "a").join(b, "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
 def _pivot_pairs(buckets: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
@@ -210,62 +218,70 @@ def _pivot_pairs(buckets: DataFrame, classes: DataFrame, threshold: float) -> Da
             return pd.Series([], dtype=bool)
         return pd.Series(_promising(_matrix(a), _matrix(b), size_a.to_numpy(float), size_b.to_numpy(float), threshold))
 
-    pivots = buckets.groupBy("bucket").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).where("b < last")
-    pairs = buckets.join(pivots.select("bucket", "b"), "bucket").where("set_id > b")
-    pairs = pairs.select(F.col("set_id").alias("a"), "b").distinct()
+    meetings = buckets.groupBy("set_id").agg(F.sum("members").alias("meetings"))
+    central = F.max_by("set_id", F.struct("meetings", "set_id")).alias("b")
+    pivots = buckets.join(meetings, "set_id").groupBy("bucket").agg(central)
+    pairs = buckets.join(pivots, "bucket").where("set_id != b").select(F.col("set_id").alias("a"), "b").distinct()
     a = classes.select(F.col("set_id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("n_shingles").alias("size_a"))
     b = classes.select(F.col("set_id").alias("b"), F.col("sketch").alias("sketch_b"), F.col("n_shingles").alias("size_b"))
     return pairs.join(a, "a").join(b, "b").where(promising("sketch_a", "sketch_b", "size_a", "size_b")).select("a", "b")
 
 
-def _pairs_across(buckets: DataFrame, classes: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
-    """Similar pairs of different components that share a bucket but not its pivot.
+def _links_across(
+    buckets: DataFrame, classes: DataFrame, labels: DataFrame, docs: DataFrame, shingle: int, threshold: float
+) -> DataFrame:
+    """Links between different components that share a bucket.
 
-    In each bucket the members outside the pivot's component meet all members;
-    those of the pivot's component are dealt out in blocks, so that no task
-    holds more than a block of them.
+    In each bucket the sets outside its largest component meet all others;
+    those of the largest component are dealt out in blocks. The sets are
+    compared in full. One link from a set to a component is enough.
     """
+    percent = round(threshold * 100)
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("set_id", ignore_index=True)
-        sketch, size = _matrix(group["sketch"]), group["n_shingles"].to_numpy(float)
-        part = pd.factorize(group["component"])[0]
-        found = []
-        for k in np.flatnonzero(group["outside"].to_numpy()):
-            others = np.flatnonzero((part != part[k]) & (~group["outside"].to_numpy() | (np.arange(len(part)) > k)))
-            if len(others):
-                equal = (sketch[others] == sketch[k]).mean(1)
-                others = others[equal >= threshold - ERROR_MARGIN * np.sqrt(threshold * (1 - threshold) / REGISTERS)]
-            if len(others):
-                mine = np.full(len(others), k)
-                ok = _promising(sketch[mine], sketch[others], size[mine], size[others], threshold)
-                found += [(group["set_id"][k], group["set_id"][o]) for o in others[ok]]
-        pairs = pd.DataFrame(found, columns=["x", "y"], dtype=object)
-        return pd.DataFrame({"a": pairs.max(axis=1), "b": pairs.min(axis=1)}, dtype=object)
-
-    component = F.coalesce("component", "set_id").alias("component")
-    rows = buckets.join(labels, "set_id", "left").select("bucket", "set_id", component)
-    mixed_buckets = (
-        rows.groupBy("bucket")
-        .agg(
-            F.min_by("component", "set_id").alias("main"),
-            F.min("component").alias("least"),
-            F.max("component").alias("most"),
-            F.count("*").alias("members"),
-        )
-        .where("least < most AND members > 2")
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffers(batch.column("text"))
+            for i, j in slices(offsets):
+                words = word_hashes(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], BLANK_SEPARATED)
+                h, rows = distinct_shingles(*words, shingle)
+                sets = pa.array([h[a:b].tobytes() for a, b in zip(rows[:-1], rows[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("set_id").slice(i, j - i), sets], ["set_id", "shingles"])
+
+    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
+        size, part, outside = np.array([len(x) for x in sets]), pd.factorize(group["component"])[0], group["outside"].to_numpy()
+        every = np.concatenate(sets)
+        order = np.argsort(every, kind="stable")
+        every, owner = every[order], np.repeat(np.arange(len(sets)), size)[order]
+        names, found = group["set_id"].to_numpy(), []
+        for k in np.flatnonzero(outside):
+            low, high = np.searchsorted(every, sets[k]), np.searchsorted(every, sets[k], "right")
+            both = np.bincount(owner[gathered(low, high - low)], minlength=len(sets))
+            # Sets outside the largest component are in all blocks and meet each other in the first.
+            near = (100 * both >= percent * (size[k] + size - both)) & (part != part[k]) & (~outside | (key[1] == 0))
+            at = np.flatnonzero(near)
+            found += [(names[k], names[o]) for o in at[np.unique(part[at], return_index=True)[1]]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=object)
+
+    rows = buckets.join(labels, "set_id", "left").select("bucket", "set_id", F.coalesce("component", "set_id").alias("component"))
+    several = (
+        rows.groupBy("bucket", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("members"))
+        .where("parts > 1 AND members > 2")
         .select("bucket", "main", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
     )
     own_block = F.array(F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-    every_block = F.expr("sequence(0, blocks - 1)")
-    dealt = (
-        rows.join(mixed_buckets, "bucket")
+    dealt = staged(
+        rows.join(several, "bucket")
         .withColumn("outside", F.col("component") != F.col("main"))
-        .withColumn("block", F.explode(F.when(F.col("outside"), every_block).otherwise(own_block)))
-        .select("bucket", "block", "set_id", "component", "outside")
-        .join(classes.select("set_id", "sketch", "n_shingles"), "set_id")
+        .withColumn("block", F.explode(F.when(F.col("outside"), F.expr("sequence(0, blocks - 1)")).otherwise(own_block)))
+        .select("bucket", "block", "set_id", "component", "outside"),
+        "mixed-buckets",
     )
-    return dealt.groupBy("bucket", "block").applyInPandas(compare, "a string, b string").distinct()
+    sets = _texts(classes, dealt.select("set_id").distinct(), docs).mapInArrow(shingles, "set_id string, shingles binary")
+    return dealt.join(sets, "set_id").groupBy("bucket", "block").applyInPandas(compare, "a string, b string").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -296,12 +312,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     classes = staged(
         classes.select("set_id", F.col("one.doc_id"), F.col("one.text_key"), "sketch", "n_shingles"), "set-classes"
     )
-    buckets = _bucket_rows(classes)
+    buckets = _shared_buckets(classes)
     candidates = staged(_pivot_pairs(buckets, classes, threshold), "pivot-pairs")
     links = staged(_verified(candidates, classes, docs, shingle, threshold), "pivot-links")
-    labels = connected_components(links)
-    more = staged(_pairs_across(buckets, classes, labels, threshold).join(candidates, ["a", "b"], "left_anti"), "cross-pairs")
-    links = links.unionByName(_verified(more, classes, docs, shingle, threshold))
+    across = _links_across(buckets, classes, connected_components(links), docs, shingle, threshold)
+    links = links.unionByName(across)
     labels = connected_components(staged(links, "links"))
 
     classes = classes.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

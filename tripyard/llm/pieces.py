@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 
-from tripyard.llm.texts import BYTE_VALUES, readable, slices, span_hashes, text_buffers
+from tripyard.llm.texts import BYTE_VALUES, gathered, readable, slices, span_hashes, text_buffers
 
 SPACE = "▁"
 #: Encoded words that a task remembers before it starts afresh.
@@ -101,12 +101,6 @@ class Pieces:
         return np.where(self.pair_keys[at] == keys, at, -1)
 
 
-def gathered(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Indices of the spans ``starts, sizes`` one after the other."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
-
-
 def _split_long(pieces: Pieces, codes: np.ndarray, word: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Word numbers with long words cut where their parts cannot influence each other."""
     long = np.repeat(sizes > LONG_WORD, sizes)
