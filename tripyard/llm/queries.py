@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import decontamination, exact_dedup, near_dedup, pieces, toxicity
+from tripyard.llm import decontamination, exact_dedup, near_dedup, pieces, secret_scan, toxicity
 from tripyard.sources.tables import read_table
 
 
@@ -70,3 +70,13 @@ def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def secrets_report(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, access keys and long hexadecimal strings in every document."""
+    found = secret_scan.secret_spans(read_table(spark, root, "documents"))
+    written = F.transform("spans", lambda m: F.concat_ws(":", m["kind"], m["start"].cast("string"), m["stop"].cast("string")))
+    count = lambda kind: F.size(F.filter("spans", lambda m: m["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", "spans", F.array_join(written, ",").alias("listed")).select(
+        "doc_id", *map(count, ("assign", "access", "hex")), F.sha2("listed", 256).alias("base_sha256"), F.col("listed").alias("spans")
+    )
