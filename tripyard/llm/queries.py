@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import decontamination, exact_dedup, near_dedup, pieces, secret_scan, toxicity
+from tripyard.llm import decontamination, exact_dedup, near_dedup, pieces, secret_scan, toxicity, warc
+from tripyard.session import new_run_dir
 from tripyard.sources.tables import read_table
 
 
@@ -80,3 +81,12 @@ def secrets_report(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "spans", F.array_join(written, ",").alias("listed")).select(
         "doc_id", *map(count, ("assign", "access", "hex")), F.sha2("listed", 256).alias("base_sha256"), F.col("listed").alias("spans")
     )
+
+
+def archive_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as WARC archives into the work folder and report the records read back."""
+    folder = new_run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, root, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
