@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import decontamination, exact_dedup, near_dedup, pieces, secret_scan, toxicity, warc
+from tripyard.llm import decontamination, exact_dedup, line_dedup, near_dedup, pieces, secret_scan, token_counts, toxicity, warc
 from tripyard.session import new_run_dir
 from tripyard.sources.tables import read_table
 
@@ -90,3 +90,15 @@ def archive_report(spark: SparkSession, root: str) -> DataFrame:
     return warc.read_archives(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def token_counts_report(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts of all documents, read off flat token files written into the work folder."""
+    docs = read_table(spark, root, "documents")
+    return token_counts.token_counts(docs, new_run_dir(spark, "tokens"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def line_dedup_report(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without later copies of line runs of fifty words or more."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_deleted", "text")
