@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import decontamination, exact_dedup, line_dedup, near_dedup, pieces, secret_scan, token_counts, toxicity, warc
+from tripyard.llm import decontamination, exact_dedup, line_dedup, near_dedup, pieces, secret_scan, surrogates, token_counts, toxicity, warc
 from tripyard.session import new_run_dir
 from tripyard.sources.tables import read_table
 
@@ -102,3 +102,8 @@ def line_dedup_report(spark: SparkSession, root: str) -> DataFrame:
     """All documents without later copies of line runs of fifty words or more."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_deleted", "text")
+
+
+def surrogates_report(spark: SparkSession, root: str, key: bytes = b"replace this key in production") -> DataFrame:
+    """All documents with personal data replaced by surrogates; the same ``key`` gives the same surrogates."""
+    return surrogates.pseudonymised(read_table(spark, root, "documents").select("doc_id", "text"), key)
