@@ -174,11 +174,14 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
 
 
 def _texts(classes: DataFrame, wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(set_id, text)`` of the classes in ``wanted``, from one document of each."""
+    """``(set_id, text)`` of the classes in ``wanted``, from one document of each.
+
+    Sorted by key on both sides at every size, so that costs grow evenly.
+    """
     chosen = staged(classes.join(wanted, "set_id", "left_semi").select("set_id", "doc_id", "text_key"), "wanted-texts")
     keyed = docs.select(F.col("doc_id").alias("_id"), text_key(F.col("text")).alias("_key"), "text")
     same = keyed["_id"].eqNullSafe(chosen["doc_id"]) & (keyed["_key"] == chosen["text_key"])
-    return keyed.join(chosen, same).select("set_id", "text").dropDuplicates(["set_id"])
+    return keyed.join(chosen.hint("merge"), same).select("set_id", "text").dropDuplicates(["set_id"])
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle: int, threshold: float) -> DataFrame:
