@@ -346,3 +346,49 @@ def test_backfill_rerun_clears_emptied_month(spark):
     assert lake.read_silver_month(FEB).count() == 0
     assert lake.read_gold_month("daily_summary", FEB).count() == 0
     assert lake.read_gold_month("hourly_demand", FEB).count() == 0
+
+
+def test_undelivered_month_changes_nothing(spark):
+    lake = new_lake(spark)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), f"wh_{uuid.uuid4().hex[:8]}")
+    edge = edge_frame(spark)
+    stages.run_one_month(spark, edge, FEB, lake, wh)
+    before = files_of(lake.root) | files_of(wh.root)
+    with pytest.raises(FileNotFoundError):
+        stages.run_one_month(spark, edge, Period(2023, 5), lake, wh)
+    with pytest.raises(FileNotFoundError):
+        stages.backfill(spark, edge, lake, [Period(2023, 5)])
+    assert files_of(lake.root) | files_of(wh.root) == before
+
+
+def test_delivered_file_without_marker_is_left_alone(spark):
+    lake = new_lake(spark)
+    edge = edge_frame(spark)
+    folder = lake.bronze_dir(FEB)
+    parts = tempfile.mkdtemp(prefix="delivery-")
+    edge.limit(3).drop("src_year", "src_month").coalesce(1).write.mode("overwrite").parquet(parts)
+    os.makedirs(folder)
+    name = next(n for n in os.listdir(parts) if n.startswith("part-"))
+    with open(f"{parts}/{name}", "rb") as src, open(f"{folder}/trips_2024-02.parquet", "wb") as dst:
+        dst.write(src.read())
+    before = files_of(folder)
+    assert land_deliveries(spark, edge, lake).first().action == "skipped"
+    stages.backfill(spark, edge, lake)
+    assert files_of(folder) == before
+
+
+def test_failing_daily_load_still_loads_hourly(spark, monkeypatch):
+    lake = new_lake(spark)
+    stages.run_one_month(spark, edge_frame(spark), FEB, lake)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), f"wh_{uuid.uuid4().hex[:8]}")
+    plain = wh.replace_month
+
+    def failing(mart, *rest):
+        if mart == "daily_summary":
+            raise RuntimeError("daily fails")
+        return plain(mart, *rest)
+
+    monkeypatch.setattr(wh, "replace_month", failing)
+    with pytest.raises(RuntimeError, match="daily fails"):
+        wh.load_all(FEB, lake)
+    assert wh.read("hourly_demand").count() > 0

@@ -98,15 +98,45 @@ def test_zone_dimension_rows(spark, sf001, duck001):
             assert r.name_clash == (names.count(r.zone_name.lower()) > 1)
 
 
-def test_checked_broadcast_falls_back_beyond_limit(spark):
-    from tripyard.operators.lookup import attach
-
-    fact = spark.range(10).withColumn("k", F.col("id") % 3)
-    dim = spark.range(3).select(F.col("id").alias("k2"), (F.col("id") * 10).alias("v"))
-    big = attach(fact, dim, "k", "k2", [("v", "v")], max_rows=1)
-    small = attach(fact, dim, "k", "k2", [("v", "v")])
-    assert sorted(r.v for r in big.collect()) == sorted(r.v for r in small.collect())
-    hinted = attach(fact, dim, "k", "k2", [("v", "v")])
-    fallback = attach(fact, dim, "k", "k2", [("v", "v")], max_rows=1)
-    assert "broadcast" in hinted._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert "broadcast" not in fallback._jdf.queryExecution().optimizedPlan().toString().lower()
+ZONES = [(1, "East", "Port", "Airports"), (2, "West", "Park", None)]
+TRIPS = "pickup_year int, pickup_month int, pickup_hour int, PULocationID long, DOLocationID long, total_amount double, trip_distance double, trip_duration_minutes double"
+
+
+def small_trips(spark):
+    nan = float("nan")
+    rows = [
+        (2025, 1, 8, 1, 2, 10.0, 2.0, 4.0),
+        (2025, 1, 8, 1, 2, 30.0, nan, 8.0),
+        (2025, 1, 9, 2, 1, 5.0, 1.0, None),
+        (2025, 1, 9, None, 99, 7.0, 1.0, 6.0),
+    ]
+    zones = spark.createDataFrame(ZONES, "LocationID long, Borough string, Zone string, service_zone string")
+    return spark.createDataFrame(rows, TRIPS), zones
+
+
+def test_zone_reports_on_known_rows(spark):
+    from tripyard.operators import zones as z
+
+    trips, zones = small_trips(spark)
+    assert {tuple(r)[2:] for r in z.borough_hourly_demand(trips, zones).collect()} == {
+        ("East", 8, 2, 40.0), ("West", 9, 1, 5.0), ("Unmatched", 9, 1, 7.0)
+    }
+    assert {tuple(r)[2:] for r in z.od_flows(trips, zones).collect()} == {
+        ("East", "West", 2, 40.0, 6.0), ("West", "East", 1, 5.0, None), ("Unmatched", "Unmatched", 1, 7.0, 6.0)
+    }
+    assert [tuple(r)[2:] for r in z.airport_pickups(trips, zones).collect()] == [(2, 4, 0.5, 20.0, 2.0)]
+    assert {tuple(r)[2:] for r in z.top_pickup_zones(trips, zones, 2).collect()} == {
+        (1, 1, "East", "Port", 2), (2, 2, "West", "Park", 1)
+    }
+    assert {tuple(r) for r in z.unknown_zone_trips(trips, zones).collect()} == {(None, 1, 0), (99, 0, 1)}
+    assert {(r.location_id, r.is_listed, r.name_clash) for r in z.zone_dimension(zones, trips).collect()} == {
+        (1, True, False), (2, True, False), (99, False, False)
+    }
+
+
+def test_distinct_pairs_tell_nulls_apart(spark):
+    from tripyard.operators.trends import distinct_od_pairs
+
+    rows = [(2025, 1, k, None) for k in range(199)] + [(2025, 1, None, k) for k in range(199)]
+    trips = spark.createDataFrame(rows, "pickup_year int, pickup_month int, PULocationID long, DOLocationID long")
+    assert abs(distinct_od_pairs(trips).first().od_pairs - 398) <= 20

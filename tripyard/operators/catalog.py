@@ -88,8 +88,9 @@ def registration_report(
 def register_layers(spark: SparkSession, database: str, lake_root: str) -> DataFrame:
     """Register the four layers of a lake on reachable storage, with their partitions.
 
-    Partitions are recovered from the folders in storage; tables stay
-    readable with every partition that holds data.
+    Partitions are recovered from the folders in storage, columns that are new
+    in the data are added, and partitions without data are marked on the table
+    but stay; the mark goes once data returns.
     """
     tables = create_layer_tables(spark, database, lake_root)
     counts = {}
@@ -100,16 +101,17 @@ def register_layers(spark: SparkSession, database: str, lake_root: str) -> DataF
             continue
         spark.catalog.recoverPartitions(name)
         spark.catalog.refreshTable(name)
+        held = {c.lower() for c in spark.table(name).columns}
+        new = [f for f in spark.read.parquet(location).schema if f.name.lower() not in held]
+        add_new_columns(spark, name, T.StructType(new))
+        deprecate_partitions(spark, name, stale_partition_specs(spark, name))
         counts[t.name] = spark.sql(f"SHOW PARTITIONS {name}").count()
     return registration_report(spark, database, tables, counts)
 
 
 def deprecate_partitions(spark: SparkSession, table: str, stale_specs: list[str]) -> None:
-    """Record stale partition specs (``a=1/b=2``) on the table instead of dropping them."""
-    current = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    known = set(filter(None, current.get(DEPRECATED_PROPERTY, "").split(",")))
-    merged = ",".join(sorted(known | set(stale_specs)))
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{DEPRECATED_PROPERTY}' = '{merged}')")
+    """Record exactly these partition specs (``a=1/b=2``) as stale on the table instead of dropping them."""
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{DEPRECATED_PROPERTY}' = '{','.join(sorted(stale_specs))}')")
 
 
 def stale_partition_specs(spark: SparkSession, table: str) -> list[str]:

@@ -1,7 +1,7 @@
 """Landing monthly deliveries into Bronze, idempotently.
 
-A Bronze month is complete when its folder holds a ``_SUCCESS`` marker (or,
-in an existing listing, its single delivered file). Complete months are
+A Bronze month is complete when its folder, or an existing listing, holds a
+``_SUCCESS`` marker or its single delivered file. Complete months are
 left untouched; every other month is written again, which also replaces
 the partial content of a half-landed folder. All months to land go out in
 one partitioned write, and each month's marker is written after the
@@ -55,6 +55,13 @@ def complete_in_listing(listing: DataFrame, periods: Sequence[Period]) -> set[Pe
     return {Period(r.src_year, r.src_month) for r in state}
 
 
+def is_landed(spark: SparkSession, lake: Lake, period: Period) -> bool:
+    """Whether the month's folder holds a marker or the month's single delivered file."""
+    folder = lake.bronze_dir(period)
+    delivered = f"{folder}/trips_{period.year:04d}-{period.month:02d}.parquet"
+    return fs.has_marker(spark, folder) or fs.exists(spark, delivered)
+
+
 def land_deliveries(
     spark: SparkSession,
     deliveries: DataFrame,
@@ -71,7 +78,7 @@ def land_deliveries(
     """
     periods = sorted(periods) if periods is not None else periods_of(deliveries)
     done = complete_in_listing(listing, periods) if listing is not None and periods else set()
-    done |= {p for p in periods if fs.has_marker(spark, lake.bronze_dir(p))}
+    done |= {p for p in periods if is_landed(spark, lake, p)}
     to_land = [p for p in periods if p not in done]
     counts: dict[Period, int] = {}
     if to_land:

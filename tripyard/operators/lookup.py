@@ -1,11 +1,4 @@
-"""Joining trips to a dimension table with a checked broadcast.
-
-A dimension (such as the zone lookup) is broadcast only after its row
-count has been checked against a limit; beyond it the join falls back to
-a shuffle join, where adaptive execution splits skewed key partitions
-(a hot pickup zone). Fact rows are usually pre-aggregated per key before
-the join, so the join sees one row per key and group, not one per trip.
-"""
+"""Joining aggregated trips to a dimension table such as the zone lookup."""
 
 from __future__ import annotations
 
@@ -14,41 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a dimension is shipped whole to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``dim`` is small enough to ship whole to every task (one count)."""
-    return dim.count() <= max_rows
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint if it has at most ``max_rows`` rows, else as is."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-
 
 def attach(
-    fact: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    columns: Sequence[tuple[str, str]],
-    how: str = "left",
-    max_rows: int = MAX_BROADCAST_ROWS,
-    broadcast: bool | None = None,
+    fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, columns: Sequence[tuple[str, str]], how: str = "left"
 ) -> DataFrame:
     """Left-join dimension ``columns`` ((source, alias) pairs) onto ``fact`` by key.
 
-    NULL fact keys match nothing and keep NULL attributes. ``broadcast``
-    forces the decision when the caller already checked the size; by
-    default the dimension's rows are counted against ``max_rows``.
+    NULL fact keys match nothing and keep NULL attributes. Spark chooses the
+    join from the measured sizes of both sides.
     """
     key = f"__{fact_key}_key"
     side = dim.select(F.col(dim_key).alias(key), *[F.col(s).alias(a) for s, a in columns])
-    if broadcast is None:
-        side = checked_broadcast(side, max_rows)
-    elif broadcast:
-        side = F.broadcast(side)
-    joined = fact.join(side, fact[fact_key] == side[key], how)
-    return joined.drop(key)
+    return fact.join(side, fact[fact_key] == side[key], how).drop(key)

@@ -120,28 +120,23 @@ def voided_trip_pairs(raw: DataFrame) -> DataFrame:
 
     A void is matched when its delivery holds a row with the same vendor,
     times and zones and the opposite total; NULL in any of those matches
-    nothing. Voids are a small share of rows, so they are matched with a
-    left-semi join: Spark injects a runtime bloom filter of the void keys
-    into the scan of the originals, which shrinks the originals' shuffle to
-    the candidates. Each void counts once however many originals it has.
+    nothing. One scan groups voids with their originals, copies of a trip
+    collapse before the shuffle, and a second aggregation adds up deliveries.
     """
-    keys = DELIVERY_KEYS + TRIP_IDENTITY
     total = F.col("total_amount")
-    voids = raw.where(total < 0).select(*keys, (-total).alias("matched_total"))
-    # Copies of one trip collapse map-side here, so a large group of copies
-    # cannot pile up in one join task; the result is already partitioned by
-    # the join keys, so the join adds no shuffle of its own.
-    originals = raw.where(total > 0).select(*keys, total.alias("matched_total")).distinct()
-    matched = (
-        voids.join(originals, keys + ["matched_total"], "left_semi")
-        .groupBy(*DELIVERY_KEYS)
-        .agg(F.count(F.lit(1)).alias("matched_voids"))
+    trips = raw.groupBy(*DELIVERY_KEYS, *TRIP_IDENTITY, F.abs(total).alias("size")).agg(
+        F.count_if(total < 0).alias("voids"),
+        F.count_if(total > 0).alias("originals"),
+        F.sum(F.when(total < 0, total)).alias("amount"),
     )
-    stats = raw.groupBy(*DELIVERY_KEYS).agg(
-        F.count_if(total < 0).alias("void_rows"),
-        F.coalesce(F.sum(F.when(total < 0, total)), F.lit(0.0)).alias("voided_amount"),
+    known = F.lit(True)
+    for c in TRIP_IDENTITY:
+        known = known & F.col(c).isNotNull()
+    out = trips.groupBy(*DELIVERY_KEYS).agg(
+        F.sum("voids").alias("void_rows"),
+        F.sum(F.when(known & (F.col("originals") > 0), F.col("voids")).otherwise(0)).alias("matched_voids"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("voided_amount"),
     )
-    out = stats.join(matched, DELIVERY_KEYS, "left").fillna({"matched_voids": 0})
     return out.select(
         *DELIVERY_KEYS,
         "void_rows",

@@ -128,9 +128,10 @@ def distinct_od_pairs(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct (pickup, dropoff) zone pairs per month, with exact trip counts.
 
     A HyperLogLog++ sketch per task and month (relative standard deviation
-    ``rsd``); NULL ids take part because the pair itself is never NULL.
+    ``rsd``). Spark's hash passes over NULLs, so flags tell (5, NULL) from (NULL, 5).
     """
-    pair = F.struct("PULocationID", "DOLocationID")
+    ids = [F.col("PULocationID"), F.col("DOLocationID")]
+    pair = F.struct(*ids, *[c.isNull() for c in ids])
     return trips.groupBy(*MONTH).agg(
         F.count(F.lit(1)).alias("trips"), F.approx_count_distinct(pair, rsd).alias("od_pairs")
     )
@@ -187,29 +188,6 @@ def _with_match(both: DataFrame, rel_tol: float) -> DataFrame:
     )
 
 
-def reconcile_marts(daily: DataFrame, hourly: DataFrame, rel_tol: float = 1e-6) -> DataFrame:
-    """Compare a stored daily mart with the roll-up of a stored hourly mart, per month and weekday.
-
-    The two marts are tagged, unioned and aggregated once, which is a full
-    outer join without the join.
-    """
-    d = daily.select(
-        *DAILY_KEYS, F.col("total_trips").alias("d_trips"), F.lit(None).cast("bigint").alias("h_trips"),
-        F.col("total_revenue").alias("d_rev"), F.lit(None).cast("double").alias("h_rev"),
-    )
-    h = hourly.select(
-        *DAILY_KEYS, F.lit(None).cast("bigint").alias("d_trips"), F.col("total_trips").alias("h_trips"),
-        F.lit(None).cast("double").alias("d_rev"), F.col("total_revenue").alias("h_rev"),
-    )
-    both = d.unionByName(h).groupBy(*DAILY_KEYS).agg(
-        F.coalesce(F.sum("d_trips"), F.lit(0)).alias("daily_trips"),
-        F.coalesce(F.sum("h_trips"), F.lit(0)).alias("hourly_trips"),
-        F.coalesce(F.sum("d_rev"), F.lit(0.0)).alias("daily_revenue"),
-        F.coalesce(F.sum("h_rev"), F.lit(0.0)).alias("hourly_revenue"),
-    )
-    return _with_match(both, rel_tol)
-
-
 def warehouse_drift(warehouse_daily: DataFrame, lake_daily: DataFrame) -> DataFrame:
     """Warehouse daily rows against the daily mart rebuilt from the lake.
 

@@ -164,10 +164,21 @@ class Warehouse:
         }
 
     def load_all(self, period: Period, lake: Lake, marts=("daily_summary", "hourly_demand")) -> DataFrame:
-        """Replace ``period`` in each mart table, daily first; unknown names fail before any write."""
+        """Replace ``period`` in each mart table, daily first; unknown names fail before any write.
+
+        A mart that fails does not keep the next one from loading; the first
+        error is raised once all were tried.
+        """
         for m in marts:
             self._check(m)
-        stats = [self.replace_month(m, period, lake) for m in marts]
+        stats, errors = [], []
+        for m in marts:
+            try:
+                stats.append(self.replace_month(m, period, lake))
+            except Exception as error:
+                errors.append(error)
+        if errors:
+            raise errors[0]
         return self.spark.createDataFrame([tuple(s[f.name] for f in LOAD_SCHEMA.fields) for s in stats], LOAD_SCHEMA)
 
 

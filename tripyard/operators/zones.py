@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.predicates import is_nan
 from tripyard.functions.text import tidy_name
-from tripyard.operators.lookup import attach, checked_broadcast, fits_broadcast
+from tripyard.operators.lookup import attach
 
 UNMATCHED = "Unmatched"
 MONTH = ["pickup_year", "pickup_month"]
@@ -31,119 +31,67 @@ def _borough(col: str) -> F.Column:
     return F.coalesce(F.col(col), F.lit(UNMATCHED))
 
 
-def _lookup(rows: DataFrame, zones: DataFrame, key: str, columns: list[tuple[str, str]], broadcast: bool) -> DataFrame:
-    return attach(rows, zones, key, "LocationID", columns, broadcast=broadcast)
-
-
 def borough_hourly_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue per month, pickup borough and hour; unknown zones are 'Unmatched'.
 
-    With a zone table small enough to broadcast (checked), each trip looks up
-    its borough in a map-side hash join and one aggregation follows. A
-    larger table is joined after pre-aggregating trips per zone, so the
-    shuffle join sees one row per zone and group and a hot zone cannot skew it.
+    Trips are counted per zone first, so the join with the lookup sees one
+    row per zone and hour and a hot zone cannot skew it.
     """
-    keys = [*MONTH, "pickup_hour"]
-    if fits_broadcast(zones):
-        named = _lookup(trips, zones, "PULocationID", [("Borough", "pu_borough")], True)
-        measures = [F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")]
-    else:
-        named = _lookup(
-            trips.groupBy(*keys, "PULocationID").agg(
-                F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("rev")
-            ),
-            zones, "PULocationID", [("Borough", "pu_borough")], False,
-        )
-        measures = [F.sum("n").alias("trips"), F.sum("rev").alias("revenue")]
-    out = named.groupBy(*MONTH, _borough("pu_borough").alias("borough"), "pickup_hour").agg(*measures)
-    return out.select(*MONTH, "borough", "pickup_hour", "trips", "revenue")
+    per_zone = trips.groupBy(*MONTH, "pickup_hour", "PULocationID").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("rev")
+    )
+    named = attach(per_zone, zones, "PULocationID", "LocationID", [("Borough", "pu_borough")])
+    return named.groupBy(*MONTH, _borough("pu_borough").alias("borough"), "pickup_hour").agg(
+        F.sum("n").alias("trips"), F.sum("rev").alias("revenue")
+    )
 
 
 def od_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and average duration between pickup and dropoff boroughs per month.
 
-    Broadcastable zone table: two map-side lookups per trip, one aggregation.
-    Otherwise trips are pre-aggregated per zone pair before the two joins.
+    Trips are added up per zone pair before both lookups.
     """
-    if fits_broadcast(zones):
-        named = _lookup(trips, zones, "PULocationID", [("Borough", "pu_borough")], True)
-        named = _lookup(named, zones, "DOLocationID", [("Borough", "do_borough")], True)
-        measures = [
-            F.count(F.lit(1)).alias("trips"),
-            F.sum("total_amount").alias("revenue"),
-            F.avg("trip_duration_minutes").alias("avg_duration"),
-        ]
-        flows = named.groupBy(
-            *MONTH, _borough("pu_borough").alias("from_borough"), _borough("do_borough").alias("to_borough")
-        ).agg(*measures)
-        return flows.select(*MONTH, "from_borough", "to_borough", "trips", "revenue", "avg_duration")
     pairs = trips.groupBy(*MONTH, "PULocationID", "DOLocationID").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("total_amount").alias("revenue"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_amount").alias("rev"),
         F.sum("trip_duration_minutes").alias("duration_sum"),
         F.count("trip_duration_minutes").alias("duration_n"),
     )
-    named = _lookup(pairs, zones, "PULocationID", [("Borough", "pu_borough")], False)
-    named = _lookup(named, zones, "DOLocationID", [("Borough", "do_borough")], False)
-    flows = named.groupBy(
+    named = attach(pairs, zones, "PULocationID", "LocationID", [("Borough", "pu_borough")])
+    named = attach(named, zones, "DOLocationID", "LocationID", [("Borough", "do_borough")])
+    return named.groupBy(
         *MONTH, _borough("pu_borough").alias("from_borough"), _borough("do_borough").alias("to_borough")
     ).agg(
-        F.sum("trips").alias("trips"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("duration_sum").alias("duration_sum"),
-        F.sum("duration_n").alias("duration_n"),
-    )
-    return flows.select(
-        *MONTH, "from_borough", "to_borough", "trips", "revenue",
-        F.when(F.col("duration_n") > 0, F.col("duration_sum") / F.col("duration_n")).alias("avg_duration"),
+        F.sum("n").alias("trips"),
+        F.sum("rev").alias("revenue"),
+        F.try_divide(F.sum("duration_sum"), F.sum("duration_n")).alias("avg_duration"),
     )
 
 
 def airport_pickups(trips: DataFrame, zones: DataFrame, service_zone: str = "Airports") -> DataFrame:
     """Per month: trips picked up in airport zones, their share, average total and distance.
 
-    Broadcastable zone table: a map-side lookup per trip and one
-    aggregation; otherwise trips are pre-aggregated per pickup zone first.
+    Trips are added up per pickup zone before the lookup; NaN distances are left out.
     """
-    d = F.col("trip_distance")
-    if fits_broadcast(zones):
-        named = _lookup(trips, zones, "PULocationID", [("service_zone", "service_zone")], True)
-        air = F.coalesce(F.col("service_zone") == service_zone, F.lit(False))
-        m = named.groupBy(*MONTH).agg(
-            F.count_if(air).alias("airport_trips"),
-            F.count(F.lit(1)).alias("all_trips"),
-            F.avg(F.when(air, F.col("total_amount"))).alias("avg_total"),
-            F.avg(F.when(air & ~is_nan(d), d)).alias("avg_distance"),
-        )
-        return m.select(
-            *MONTH, "airport_trips", "all_trips",
-            (F.col("airport_trips") / F.col("all_trips")).alias("share"), "avg_total", "avg_distance",
-        )
+    distance = F.when(~is_nan(F.col("trip_distance")), F.col("trip_distance"))
     per_zone = trips.groupBy(*MONTH, "PULocationID").agg(
-        F.count(F.lit(1)).alias("trips"),
+        F.count(F.lit(1)).alias("n"),
         F.sum("total_amount").alias("total_sum"),
         F.count("total_amount").alias("total_n"),
-        F.sum(F.when(~is_nan(d), d)).alias("dist_sum"),
-        F.count(F.when(~is_nan(d), d)).alias("dist_n"),
+        F.sum(distance).alias("dist_sum"),
+        F.count(distance).alias("dist_n"),
     )
-    named = _lookup(per_zone, zones, "PULocationID", [("service_zone", "service_zone")], False)
+    named = attach(per_zone, zones, "PULocationID", "LocationID", [("service_zone", "service_zone")])
     air = F.coalesce(F.col("service_zone") == service_zone, F.lit(False))
+    of_air = lambda column: F.sum(F.when(air, F.col(column)))
     m = named.groupBy(*MONTH).agg(
-        F.sum(F.when(air, F.col("trips")).otherwise(0)).alias("airport_trips"),
-        F.sum("trips").alias("all_trips"),
-        F.sum(F.when(air, F.col("total_sum"))).alias("total_sum"),
-        F.sum(F.when(air, F.col("total_n"))).alias("total_n"),
-        F.sum(F.when(air, F.col("dist_sum"))).alias("dist_sum"),
-        F.sum(F.when(air, F.col("dist_n"))).alias("dist_n"),
-    )
-    return m.select(
-        *MONTH,
-        "airport_trips",
-        "all_trips",
-        (F.col("airport_trips") / F.col("all_trips")).alias("share"),
-        F.when(F.col("total_n") > 0, F.col("total_sum") / F.col("total_n")).alias("avg_total"),
-        F.when(F.col("dist_n") > 0, F.col("dist_sum") / F.col("dist_n")).alias("avg_distance"),
+        F.coalesce(of_air("n"), F.lit(0)).alias("airport_trips"),
+        F.sum("n").alias("all_trips"),
+        F.try_divide(of_air("total_sum"), of_air("total_n")).alias("avg_total"),
+        F.try_divide(of_air("dist_sum"), of_air("dist_n")).alias("avg_distance"),
     )
+    share = (F.col("airport_trips") / F.col("all_trips")).alias("share")
+    return m.select(*MONTH, "airport_trips", "all_trips", share, "avg_total", "avg_distance")
 
 
 def _zone_uses(raw: DataFrame) -> DataFrame:
@@ -164,7 +112,7 @@ def unknown_zone_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
     counts = _zone_uses(raw).groupBy("location_id").agg(
         F.sum("p").cast("bigint").alias("as_pickup"), F.sum("d").cast("bigint").alias("as_dropoff")
     )
-    known = checked_broadcast(zones.select(F.col("LocationID").alias("location_id")))
+    known = zones.select(F.col("LocationID").alias("location_id"))
     return counts.join(known, "location_id", "left_anti")
 
 
@@ -182,7 +130,7 @@ def zone_dimension(zones: DataFrame, raw: DataFrame) -> DataFrame:
         F.lit(True).alias("is_listed"),
     )
     used = _zone_uses(raw).select("location_id").where(F.col("location_id").isNotNull()).distinct()
-    known = checked_broadcast(zones.select(F.col("LocationID").alias("location_id")))
+    known = zones.select(F.col("LocationID").alias("location_id"))
     unlisted = used.join(known, "location_id", "left_anti").select(
         "location_id",
         F.lit(UNMATCHED).alias("borough"),
@@ -190,10 +138,11 @@ def zone_dimension(zones: DataFrame, raw: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("service_zone"),
         F.lit(False).alias("is_listed"),
     )
-    dim = listed.unionByName(unlisted)
+    # Only named rows can clash; the others stay out of the window, where they would form one group.
     same_name = Window.partitionBy(F.lower("zone_name"))
-    clash = F.col("zone_name").isNotNull() & (F.count(F.lit(1)).over(same_name) > 1)
-    return dim.withColumn("name_clash", clash)
+    named = listed.where(F.col("zone_name").isNotNull()).withColumn("name_clash", F.count(F.lit(1)).over(same_name) > 1)
+    nameless = listed.where(F.col("zone_name").isNull()).unionByName(unlisted)
+    return named.unionByName(nameless.withColumn("name_clash", F.lit(False)))
 
 
 def hot_zone_daily_share(trips: DataFrame) -> DataFrame:

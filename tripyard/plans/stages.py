@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.catalog import register_layers
-from tripyard.operators.clean import clean_trips, in_period
-from tripyard.operators.landing import land_deliveries, period_filter, periods_of
+from tripyard.operators.clean import clean_trips
+from tripyard.operators.landing import is_landed, land_deliveries, period_filter, periods_of
 from tripyard.operators.marts import both_marts, daily_of, hourly_of
 from tripyard.operators.quality import QualityReport, quality_report, report_from_metrics
 from tripyard.operators.warehouse import Warehouse
@@ -75,7 +75,9 @@ def run_silver_stage(spark: SparkSession, delivery: DataFrame, period: Period, l
     b = report_from_metrics(bronze, observed(bronze_obs))
     s_metrics = observed(silver_obs)
     s = report_from_metrics(silver, s_metrics)
-    kept = int(s_metrics.get("in_period_rows", 0) or 0)
+    kept = s_metrics.get("in_period_rows")
+    if kept is None:  # nothing was observed; count before deciding that the month is empty
+        kept = clean_trips(raw).where(in_month).count()
     if kept == 0:
         lake.clear_silver_month(period)
     return SilverResult(period, b, s, kept, s["total_rows"] - kept)
@@ -121,11 +123,17 @@ def bronze_source(spark: SparkSession, deliveries: DataFrame, period: Period, la
     sit in storage this session does not read; its rows are then taken from
     the delivery itself, which Bronze holds unchanged.
     """
-    if fs.has_marker(spark, lake.bronze_dir(period)):
+    if is_landed(spark, lake, period):
         return lake.read_delivery(period)
     return deliveries.where(period_filter([period])).drop(*DELIVERY_KEYS)
 
 
+def require_delivery(spark: SparkSession, deliveries: DataFrame, period: Period, lake: Lake) -> None:
+    """Raise ``FileNotFoundError`` if neither Bronze nor the deliveries hold the month."""
+    if not is_landed(spark, lake, period) and deliveries.where(period_filter([period])).isEmpty():
+        raise FileNotFoundError(f"month {period} was not delivered")
+
+
 def run_one_month(
     spark: SparkSession,
     deliveries: DataFrame,
@@ -139,10 +147,12 @@ def run_one_month(
 
     Quality is advisory and never blocks. Each step replaces only this
     month, so a failure leaves earlier months intact and a re-run gives the
-    same result.
+    same result. A month that was never delivered raises
+    ``FileNotFoundError`` before anything is written.
     """
     if not isinstance(period, Period):
         raise TypeError("period must be a Period")
+    require_delivery(spark, deliveries, period, lake)
     landing = land_deliveries(spark, deliveries, lake, [period], listing).first()
     silver = run_silver_stage(spark, bronze_source(spark, deliveries, period, lake), period, lake)
     stored = check_stored(lake, period).first()
@@ -173,42 +183,26 @@ def backfill(
     lake: Lake,
     periods: list[Period] | None = None,
     catalog_database: str | None = None,
+    warehouse: Warehouse | None = None,
 ) -> list[Period]:
-    """Run every pending month in one set-based pass; returns the months processed.
+    """Run every pending month with all steps of ``run_one_month``; returns the months processed.
 
-    Months are marked done under ``<lake>/_runs/backfill/`` once their Silver
-    and Gold partitions are written, so a restart after a stop skips them
-    and resumes with the first unfinished month. Each delivery contributes
-    only its in-period rows, so the order of months never matters.
+    All pending months land in one write. Each month is then marked done under
+    ``<lake>/_runs/backfill/`` as soon as its own steps have finished, so a
+    restart after a stop resumes with the first unfinished month. Each delivery
+    contributes only its in-period rows, so the order of months never matters.
     """
-    work_dir(spark)
     periods = sorted(periods) if periods is not None else periods_of(deliveries)
     done_dir = f"{lake.root}/_runs/backfill"
     pending = [p for p in periods if not fs.has_marker(spark, f"{done_dir}/{p}")]
-    if not pending:
-        return []
-    land_deliveries(spark, deliveries, lake, pending)
-    bronze = lake.read_deliveries(pending)
-    cleaned = clean_trips(bronze, carry=DELIVERY_KEYS).where(in_period()).drop(*DELIVERY_KEYS)
-    # The months the write produces (at most one per delivery) are observed on it,
-    # so months left without rows can be cleared instead of keeping old data.
-    written_obs = Observation("silver_months")
-    month = F.struct("pickup_year", "pickup_month")
-    lake.write_silver(cleaned.observe(written_obs, F.collect_set(month).alias("months")))
-    written = {Period(m["pickup_year"], m["pickup_month"]) for m in observed(written_obs).get("months") or []}
-
     for p in pending:
-        if p not in written:
-            lake.clear_silver_month(p)
-            lake.clear_gold_month("daily_summary", p)
-            lake.clear_gold_month("hourly_demand", p)
-    if written:
-        sets = both_marts(lake.read_silver_months(sorted(written))).checkpoint(eager=True)
-        lake.write_gold("daily_summary", daily_of(sets))
-        lake.write_gold("hourly_demand", hourly_of(sets))
+        require_delivery(spark, deliveries, p, lake)
+    if pending:
+        land_deliveries(spark, deliveries, lake, pending)
     for p in pending:
+        run_one_month(spark, deliveries, p, lake, warehouse)
         fs.write_marker(spark, f"{done_dir}/{p}")
-    if catalog_database:
+    if pending and catalog_database:
         register_layers(spark, catalog_database, lake.root)
     return pending
 
