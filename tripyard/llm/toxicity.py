@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tripyard.llm.texts import readable, slices, text_buffers
 
 #: Toxic and clean labelled texts that training reads at most, chosen by a hash of the id.
-TOXIC_TEXTS = 1500
-CLEAN_TEXTS = 3000
+TOXIC_TEXTS = 1000
+CLEAN_TEXTS = 2000
 #: Landmark words, and words of clean texts used as negative examples.
 LANDMARKS = 400
 NEGATIVES = 6_000
@@ -182,10 +182,15 @@ def train(texts: list[str], toxic: list[bool]) -> WordModel:
         listed.append(sorted({flat[a:b] for a, b in zip(starts, [*starts[1:], len(flat)])}))
 
     # How much more often toxic texts hold a gram than clean ones; one more clean text guards against chance.
-    seen: dict[bool, Counter] = {True: Counter(), False: Counter()}
+    bad, good = Counter(), Counter()
     for words, t in zip(listed, toxic):
-        seen[bool(t)].update(set().union(*map(_grams, words)))
-    telling = {g: n / (seen[False][g] + 1) for g, n in seen[True].items()}
+        if t:
+            bad.update({g for w in words for g in _grams(w)})
+    for words, t in zip(listed, toxic):
+        if not t:
+            good.update({g for w in words for g in _grams(w) if g in bad})
+    telling = {g: n / (good[g] + 1) for g, n in bad.items()}
+    del bad, good
     vocabulary = sorted(set().union(*listed))
     number = {w: k for k, w in enumerate(vocabulary)}
     texts_words = [np.array([number[w] for w in words], np.int64) for words in listed]
@@ -197,6 +202,7 @@ def train(texts: list[str], toxic: list[bool]) -> WordModel:
         return {vocabulary[k] for o in own for k in o[scores[o] >= least(scores[o].max())]}
 
     worst = leading(suspicion, lambda top: max(top / 2, min(top, 1.5)))
+    del telling
 
     clean = sorted({w for words, t in zip(listed, toxic) if not t for w in words})
     clean = [clean[k] for k in rng.permutation(len(clean))[:NEGATIVES]]
@@ -214,7 +220,7 @@ def train(texts: list[str], toxic: list[bool]) -> WordModel:
         words = [w for g in groups for w in g]
         shares = [0.4, 0.1, 0.25, 0.25]  # of all examples' weight
         weight = np.concatenate([np.full(len(g), share / max(1, len(g))) for g, share in zip(groups, shares)])
-        x = np.vstack([_features(words[k : k + 2000], known)[0] @ to_machine for k in range(0, len(words), 2000)])
+        x = np.vstack([_features(words[k : k + 400], known)[0] @ to_machine for k in range(0, len(words), 400)])
         w, bias = _fit_machine(x, np.arange(len(words)) < len(suspects) + len(altered), weight)
         weights = np.zeros(LETTERS**3, np.float32)
         weights[known] = to_machine @ w
