@@ -4,8 +4,8 @@ A Bronze month is complete when its folder, or an existing listing, holds a
 ``_SUCCESS`` marker or its single delivered file. Complete months are
 left untouched; every other month is written again, which also replaces
 the partial content of a half-landed folder. All months to land go out in
-one partitioned write, and each month's marker is written after the
-write has committed.
+one partitioned write; once it has committed, the months are logged for the
+streams that follow the lake and get their markers.
 """
 
 from __future__ import annotations
@@ -94,9 +94,12 @@ def land_deliveries(
             }
         ).drop(*DELIVERY_KEYS)
         replace_partitions(out, lake.bronze_root, ["year", "month"])
-        for p in to_land:
-            if counts.get(p, 0) > 0:
-                fs.write_marker(spark, lake.bronze_dir(p))
+        landed = [p for p in to_land if counts.get(p, 0) > 0]
+        if landed:
+            # Logged before the markers: a stop in between lands and logs the month again, which streams allow.
+            lake.log_landed(landed)
+        for p in landed:
+            fs.write_marker(spark, lake.bronze_dir(p))
     report = [
         (p.year, p.month, SKIPPED if p in done else LANDED, 0 if p in done else counts.get(p, 0))
         for p in periods

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.operators.landing import land_deliveries
 from tripyard.plans.sql import CLEAN_TRIPS_CTE, SILVER_SELECT
-from tripyard.schema import SILVER_COLUMNS, SILVER_SCHEMA
+from tripyard.schema import SILVER_COLUMNS
 from tripyard.session import new_run_dir, use_utc
 from tripyard.sources.lake import Lake
 from tripyard.sources.tables import trip_records
 from tripyard.streaming.ingest import read_hourly_counts, start_hourly_counts, start_silver_ingest
 
-# Files per micro-batch: bounds each batch (about 128 GB of 128 MB files) on a large backlog.
-FILES_PER_TRIGGER = 1000
+# Deliveries per micro-batch: bounds each batch on a large backlog.
+MONTHS_PER_TRIGGER = 12
 
 
 def _landed(spark: SparkSession, root: str, label: str) -> tuple[str, Lake]:
@@ -27,16 +27,16 @@ def _landed(spark: SparkSession, root: str, label: str) -> tuple[str, Lake]:
 def streaming_silver_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream every landed delivery into Silver; returns Silver once all has arrived."""
     run, lake = _landed(spark, root, "stream-silver")
-    q = start_silver_ingest(spark, lake.bronze_root, lake.silver_root, f"{run}/checkpoints/silver", FILES_PER_TRIGGER)
+    q = start_silver_ingest(lake, f"{run}/checkpoints/silver", MONTHS_PER_TRIGGER)
     q.awaitTermination()
-    return spark.read.schema(SILVER_SCHEMA).parquet(lake.silver_root).select(*SILVER_COLUMNS)
+    return lake.read_silver().select(*SILVER_COLUMNS)
 
 
 def streaming_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream every landed delivery into live hourly counts; returns them once all has arrived."""
     run, lake = _landed(spark, root, "stream-hourly")
     out = f"{run}/hourly_counts"
-    q = start_hourly_counts(spark, lake.bronze_root, out, f"{run}/checkpoints/hourly", FILES_PER_TRIGGER)
+    q = start_hourly_counts(lake, out, f"{run}/checkpoints/hourly", MONTHS_PER_TRIGGER)
     q.awaitTermination()
     return read_hourly_counts(spark, out)
 

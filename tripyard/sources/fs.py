@@ -44,12 +44,3 @@ def has_data_files(spark: SparkSession, folder: str) -> bool:
         if st.isFile() and not name.startswith(("_", ".")):
             return True
     return False
-
-
-def complete_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """Names of subfolders of ``folder`` starting with ``prefix`` that hold a ``_SUCCESS`` marker."""
-    p, fs_ = _path(spark, folder)
-    if not fs_.exists(p):
-        return []
-    names = [st.getPath().getName() for st in fs_.listStatus(p) if st.isDirectory()]
-    return sorted(n for n in names if n.startswith(prefix) and has_marker(spark, f"{folder.rstrip('/')}/{n}"))

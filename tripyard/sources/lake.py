@@ -3,6 +3,7 @@
 Layout below a lake root (any Hadoop file system URI)::
 
     bronze/trips/year=YYYY/month=MM/            raw deliveries, month padded
+    bronze/landed/                              log of landed months, one file each
     silver/trips/pickup_year=Y/pickup_month=M/  cleaned in-period trips
     gold/trips/<mart>/pickup_year=Y/pickup_month=M/
 
@@ -80,6 +81,10 @@ class Lake:
     def bronze_root(self) -> str:
         return f"{self.root}/bronze/trips"
 
+    @property
+    def landed_root(self) -> str:
+        return f"{self.root}/bronze/landed"
+
     @property
     def silver_root(self) -> str:
         return f"{self.root}/silver/trips"
@@ -185,6 +190,11 @@ class Lake:
         )
 
     # -- writers ---------------------------------------------------------
+    def log_landed(self, periods: Iterable[Period]) -> None:
+        """Tell the streams that follow this lake that the months' Bronze files are complete."""
+        months = self.spark.createDataFrame([(p.year, p.month) for p in periods], "year int, month int")
+        months.coalesce(1).write.mode("append").option("maxRecordsPerFile", 1).json(self.landed_root)
+
     def write_silver(self, in_period: DataFrame) -> None:
         replace_partitions(in_period, self.silver_root, SILVER_PARTITIONS)
 

@@ -1,8 +1,14 @@
-"""Streaming ingest of landed deliveries into Silver, and live hourly counts."""
+"""Streaming ingest of landed deliveries into Silver, and live hourly counts.
+
+Both streams follow the lake's log of landed months, so a delivery is read only
+once its files are complete. What a delivery yields replaces what it yielded
+before: a month that is landed again, or a micro-batch that is replayed after a
+restart, changes nothing and repeats nothing.
+"""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +16,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.operators.clean import clean_trips, in_period
-from tripyard.schema import DELIVERY_KEYS, RAW_SCHEMA, SILVER_PARTITIONS
+from tripyard.schema import DELIVERY_KEYS, Period
 from tripyard.sources import fs
-
-# The Bronze folders year=YYYY/month=MM carry the delivery period.
-BRONZE_STREAM_SCHEMA = T.StructType(
-    RAW_SCHEMA.fields + [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())]
-)
-
-SNAPSHOT_PREFIX = "batch="
+from tripyard.sources.lake import Lake, clear_partition, replace_partitions
 
 HOURLY_COUNTS_SCHEMA = T.StructType(
     [
@@ -30,77 +30,78 @@ HOURLY_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def bronze_stream(spark: SparkSession, bronze_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw rows of every delivery file landing below ``bronze_root``, with their period."""
-    reader = spark.readStream.schema(BRONZE_STREAM_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(bronze_root).withColumnsRenamed({"year": "src_year", "month": "src_month"})
+def follow_deliveries(
+    lake: Lake,
+    handle: Callable[[list[Period]], None],
+    checkpoint: str,
+    max_months_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Call ``handle`` with the months of each micro-batch as deliveries land; it must allow repeated calls."""
+    reader = lake.spark.readStream.schema("year int, month int")
+    if max_months_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_months_per_trigger)
+
+    def run(batch: DataFrame, _: int) -> None:
+        months = sorted(Period(r.year, r.month) for r in batch.distinct().collect())
+        if months:
+            handle(months)
+
+    writer = reader.json(lake.landed_root).writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_silver_ingest(
-    spark: SparkSession,
-    bronze_root: str,
-    silver_root: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    lake: Lake, checkpoint: str, max_months_per_trigger: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each delivery's in-period clean rows to Silver, partitioned by pickup month.
+    """Store each delivery's in-period clean rows in Silver as it lands.
 
-    The file sink commits each micro-batch's files in its metadata log
-    together with the checkpointed source offsets, so every source row is
-    written exactly once across stops and restarts. Strays are not written.
-    The folder belongs to the sink: Spark readers see only the files its
-    ``_spark_metadata`` log lists, so batch jobs must not write into it.
+    Months are written as the batch stages write them, so streams and batch
+    jobs can share one Silver folder. Strays are not written.
     """
-    rows = clean_trips(bronze_stream(spark, bronze_root, max_files_per_trigger), carry=DELIVERY_KEYS)
-    out = rows.where(in_period()).drop(*DELIVERY_KEYS)
-    writer = (
-        out.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(*SILVER_PARTITIONS)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(silver_root)
+
+    def store(months: list[Period]) -> None:
+        rows = clean_trips(lake.read_deliveries(months), carry=DELIVERY_KEYS).where(in_period()).drop(*DELIVERY_KEYS)
+        stored = [p for p in months if fs.exists(lake.spark, lake.silver_dir(p))]
+        lake.write_silver(rows)
+        for p in stored:
+            if rows.where((F.col("pickup_year") == p.year) & (F.col("pickup_month") == p.month)).isEmpty():
+                lake.clear_silver_month(p)
+
+    return follow_deliveries(lake, store, checkpoint, max_months_per_trigger, available_now)
 
 
 def start_hourly_counts(
-    spark: SparkSession,
-    bronze_root: str,
-    output: str,
-    checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    lake: Lake, output: str, checkpoint: str, max_months_per_trigger: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep trip counts and revenue per pickup date and hour as deliveries arrive.
-
-    No watermark is set, so late trips (even months late) still update their
-    date; the state holds one row per date and hour. After each micro-batch
-    the whole table is written as a new snapshot folder below ``output``,
-    named by the batch id; a batch replayed after a restart writes another
-    snapshot with the same content, so nothing is counted twice and nothing
-    is deleted. :func:`read_hourly_counts` reads the newest complete snapshot.
+    """Keep trip counts and revenue per pickup date and hour as deliveries land.
+
+    Each delivery's counts are stored below ``output`` in a partition of their
+    own, at most a row for each date and hour, and :func:`read_hourly_counts`
+    adds them up. So late trips, even months late, still count on their date.
     """
-    rows = clean_trips(bronze_stream(spark, bronze_root, max_files_per_trigger))
-    counts = (
-        rows.where(F.col("tpep_pickup_datetime").isNotNull())
-        .groupBy("pickup_date", "pickup_hour")
-        .agg(F.count(F.lit(1)).alias("total_trips"), F.sum("total_amount").alias("total_revenue"))
-    )
 
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.parquet(f"{output.rstrip('/')}/{SNAPSHOT_PREFIX}{epoch_id:012d}-{uuid.uuid4().hex[:8]}")
+    def store(months: list[Period]) -> None:
+        rows = clean_trips(lake.read_deliveries(months), carry=DELIVERY_KEYS).where("tpep_pickup_datetime IS NOT NULL")
+        counts = rows.groupBy(*DELIVERY_KEYS, "pickup_date", "pickup_hour").agg(
+            F.count(F.lit(1)).alias("total_trips"), F.sum("total_amount").alias("total_revenue")
+        )
+        folders = {p: f"{output.rstrip('/')}/src_year={p.year}/src_month={p.month}" for p in months}
+        stored = [p for p in months if fs.exists(lake.spark, folders[p])]
+        replace_partitions(counts, output, DELIVERY_KEYS)
+        for p in stored:
+            if rows.where((F.col("src_year") == p.year) & (F.col("src_month") == p.month)).isEmpty():
+                clear_partition(lake.spark, folders[p], HOURLY_COUNTS_SCHEMA)
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return follow_deliveries(lake, store, checkpoint, max_months_per_trigger, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The newest complete snapshot of the live hourly counts (empty before the first batch)."""
-    snapshots = fs.complete_subfolders(spark, output, SNAPSHOT_PREFIX)
-    if not snapshots:
+    """The live hourly counts over all deliveries so far (empty before the first)."""
+    if not fs.exists(spark, output):
         return spark.createDataFrame([], HOURLY_COUNTS_SCHEMA)
-    return spark.read.schema(HOURLY_COUNTS_SCHEMA).parquet(f"{output.rstrip('/')}/{snapshots[-1]}")
+    counts = spark.read.schema(HOURLY_COUNTS_SCHEMA).parquet(output)
+    return counts.groupBy("pickup_date", "pickup_hour").agg(
+        F.sum("total_trips").alias("total_trips"), F.sum("total_revenue").alias("total_revenue")
+    )
