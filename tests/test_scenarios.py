@@ -236,6 +236,29 @@ def test_catalog_registration_new_columns_and_vanished_data(spark, sf0001):
     assert spark.sql(f"SHOW PARTITIONS `{db}`.`silver_trips`").count() == 3
 
 
+def test_catalog_reads_months_of_other_types_and_gains_their_columns(spark):
+    lake = new_lake(spark)
+    edge = edge_frame(spark).drop("src_year", "src_month")
+    edge.write.parquet(lake.bronze_dir(Period(2023, 1)))
+    drifted = edge.withColumns({"passenger_count": F.lit(3).cast("bigint"), "trip_type": F.lit(7).cast("bigint")})
+    drifted.write.parquet(lake.bronze_dir(Period(2023, 2)))
+    db = f"lake_{uuid.uuid4().hex[:8]}"
+    for _ in range(2):
+        register_layers(spark, db, lake.root)
+        bronze = spark.table(f"`{db}`.`bronze_trips`")
+        assert bronze.count() == 2 * edge.count()
+        assert bronze.schema["passenger_count"].dataType == T.DoubleType()
+        found = bronze.where("month = '02'").select("passenger_count", "trip_type").distinct().collect()
+        assert [tuple(r) for r in found] == [(3.0, 7)]
+        assert bronze.where("month = '01' AND trip_type IS NOT NULL").isEmpty()
+    # The delivered month keeps its own types, and once it comes in the table's types it is read directly.
+    assert lake.read_delivery(Period(2023, 2)).schema["passenger_count"].dataType == T.LongType()
+    edge.write.mode("overwrite").parquet(lake.bronze_dir(Period(2023, 2)))
+    register_layers(spark, db, lake.root)
+    again = spark.table(f"`{db}`.`bronze_trips`").where("month = '02'")
+    assert again.where("trip_type IS NOT NULL").isEmpty() and again.count() == edge.count()
+
+
 def test_type_drift_gives_same_silver_schema(spark):
     edge = edge_frame(spark)
     as_bigint = edge.withColumn("passenger_count", F.col("passenger_count").cast("bigint"))

@@ -5,17 +5,22 @@ idempotent: tables are created if absent and their partitions recovered
 from storage, so a re-run updates rather than duplicates. Partitions whose
 data has vanished stay in the catalog and are recorded as deprecated in a
 table property, and columns that appear in later deliveries are added to
-the table schema.
+the table schema. Months delivered with other column types are served from
+a copy in the table's types.
 """
 
 from __future__ import annotations
 
+import zlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripyard.functions.casts import cast_column
 from tripyard.schema import DAILY_SCHEMA, HOURLY_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
 from tripyard.sources import fs
 from tripyard.sources.listing import TABLE_ROOTS
@@ -100,15 +105,54 @@ def register_layers(spark: SparkSession, database: str, lake_root: str) -> DataF
             counts[t.name] = 0
             continue
         spark.catalog.recoverPartitions(name)
+        specs = [r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+        stale = stale_partition_specs(spark, name)
+        folders = {s: f"{location.rstrip('/')}/{s}" for s in specs if s not in stale}
+        settle_types(spark, name, folders, f"{lake_root.rstrip('/')}/typed/{t.name}")
+        deprecate_partitions(spark, name, stale)
         spark.catalog.refreshTable(name)
-        held = {c.lower() for c in spark.table(name).columns}
-        new = [f for f in spark.read.parquet(location).schema if f.name.lower() not in held]
-        add_new_columns(spark, name, T.StructType(new))
-        deprecate_partitions(spark, name, stale_partition_specs(spark, name))
-        counts[t.name] = spark.sql(f"SHOW PARTITIONS {name}").count()
+        counts[t.name] = len(specs)
     return registration_report(spark, database, tables, counts)
 
 
+def settle_types(spark: SparkSession, table: str, folders: dict[str, str], copies: str) -> None:
+    """Make every partition of ``table`` readable, whatever types its files have.
+
+    ``folders`` gives the folder of each partition (``a=1/b=2``). Columns that
+    any of them has beyond the table's are added. Parquet files cannot be read
+    as just any other type, so a partition whose types differ from the table's
+    is cast into a folder below ``copies``, which then serves the table; values
+    that do not fit become NULL there. The delivered files stay as they are,
+    and a copy is written again only when they change.
+    """
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        schemas = dict(zip(folders, pool.map(lambda f: spark.read.parquet(f).schema, folders.values())))
+    types = {f.name.lower(): f.dataType for f in spark.table(table).schema}
+    new = {}
+    for field in (f for spec in sorted(schemas) for f in schemas[spec]):
+        if field.name.lower() not in types:
+            new[field.name.lower()] = field
+            types[field.name.lower()] = field.dataType
+    add_new_columns(spark, table, T.StructType(list(new.values())))
+
+    for spec, schema in schemas.items():
+        drifted = [f.name for f in schema if f.dataType != types[f.name.lower()]]
+        serving = folders[spec]
+        if drifted:
+            rows = spark.read.parquet(serving)
+            files = zlib.crc32(" ".join(sorted(rows.inputFiles())).encode())
+            tries = (f"{copies}/{spec}/{files:08x}-{k}" for k in count())
+            # A copy without a marker was broken off; the next one gets a folder of its own.
+            serving = next(c for c in tries if fs.has_marker(spark, c) or not fs.exists(spark, c))
+            if not fs.exists(spark, serving):
+                cast = {c: cast_column(F.col(f"`{c}`"), types[c.lower()]) for c in drifted}
+                rows.withColumns(cast).write.parquet(serving)
+        elif not fs.exists(spark, f"{copies}/{spec}"):
+            continue
+        values = ", ".join("`{}` = '{}'".format(*part.split("=", 1)) for part in spec.split("/"))
+        spark.sql(f"ALTER TABLE {table} PARTITION ({values}) SET LOCATION '{serving}'")
+
+
 def deprecate_partitions(spark: SparkSession, table: str, stale_specs: list[str]) -> None:
     """Record exactly these partition specs (``a=1/b=2``) as stale on the table instead of dropping them."""
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{DEPRECATED_PROPERTY}' = '{','.join(sorted(stale_specs))}')")
