@@ -4,6 +4,7 @@ import re
 import numpy as np
 
 from tests.llm.conftest import by_id
+from tripyard.llm import near_dedup
 from tripyard.llm.near_dedup import REGISTERS, drop_near_duplicates, likely_similarity, near_duplicates, sketches
 
 
@@ -50,6 +51,36 @@ def test_matches_all_pairs(make_docs):
     assert got == expected(rows, 4)
 
 
+def test_texts_of_one_form_stay_in_bounded_groups(make_docs, monkeypatch):
+    """Filled-in forms, made up, that share most shingles but rarely enough of them."""
+    rng = random.Random(8)
+    form = [f"f{k}" for k in range(110)]
+    rows = [(k, " ".join([*form, *(f"x{rng.random()}" for _ in range(36))])) for k in range(300)]
+    rows += [(300 + k, f"{rows[k][1]} copy {k}") for k in range(0, 300, 7)]
+    groups, staged = [], near_dedup.staged
+
+    def watched(df, label):
+        out = staged(df, label)
+        if label == "mixed-buckets":
+            groups.extend(r["count"] for r in out.groupBy("bucket", "block").count().collect())
+        return out
+
+    monkeypatch.setattr(near_dedup, "staged", watched)
+    monkeypatch.setattr(near_dedup, "BLOCK", 20)
+    got = by_id(near_duplicates(make_docs(rows), shingle=4), "n_shingles", "component_id", "kept")
+    assert got == expected(rows, 4)
+    assert max(groups, default=0) <= 80 and sum(groups) < 20 * len(rows)
+
+
+def test_blocks_of_crowded_buckets_find_all_links(make_docs, monkeypatch):
+    rng = random.Random(9)
+    base = [f"w{k}" for k in range(200)]
+    rows = [(k, " ".join(edited(base, rng.choice([0.01, 0.03, 0.04]), rng))) for k in range(150)]
+    monkeypatch.setattr(near_dedup, "BLOCK", 3)
+    got = by_id(near_duplicates(make_docs(rows), shingle=4), "n_shingles", "component_id", "kept")
+    assert got == expected(rows, 4)
+
+
 def test_stored_documents_match_all_pairs(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]

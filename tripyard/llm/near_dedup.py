@@ -12,6 +12,11 @@ maximum-likelihood estimate of their Jaccard similarity, and what passes is
 verified on the full sets. Buckets that still hold several components after
 that are compared across components, set by set and in blocks, so links that no
 pivot shows are found as well; each set reports one link to a component.
+
+Where many sets of a bucket stay apart, as with texts filled in from one form,
+they get finer buckets first: one for each of their rarest shingles. Similar
+sets always share one of these, and what the form gives to all counts for
+nothing. Pivots and blocks then serve in the finer buckets too.
 """
 
 from __future__ import annotations
@@ -36,8 +41,10 @@ SCALE = 1.1
 STEPS = 254
 #: An estimate may be this many standard errors under the threshold before the pair is dropped unverified.
 ERROR_MARGIN = 6
-#: Members of one bucket that one group of a task holds, besides those outside the bucket's main component.
+#: Sets in a block of a bucket; a group of a task holds two blocks.
 BLOCK = 500
+#: Counters that tell rare shingles from common ones; shingles share them by their highest bits.
+COUNTER_BITS = 20
 
 _seeds = np.random.Generator(np.random.PCG64(77)).integers(1, 2**32, (2, REGISTERS), dtype=np.uint64).astype(np.uint32)
 _seeds[0] |= np.uint32(1)
@@ -230,16 +237,8 @@ def _pivot_pairs(buckets: DataFrame, classes: DataFrame, threshold: float) -> Da
     return pairs.join(a, "a").join(b, "b").where(promising("sketch_a", "sketch_b", "size_a", "size_b")).select("a", "b")
 
 
-def _links_across(
-    buckets: DataFrame, classes: DataFrame, labels: DataFrame, docs: DataFrame, shingle: int, threshold: float
-) -> DataFrame:
-    """Links between different components that share a bucket.
-
-    In each bucket the sets outside its largest component meet all others;
-    those of the largest component are dealt out in blocks. The sets are
-    compared in full. One link from a set to a component is enough.
-    """
-    percent = round(threshold * 100)
+def _sets(classes: DataFrame, wanted: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+    """``(set_id, shingles)`` of the classes in ``wanted``, the ascending hashes as bytes."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,40 +249,134 @@ def _links_across(
                 sets = pa.array([h[a:b].tobytes() for a, b in zip(rows[:-1], rows[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("set_id").slice(i, j - i), sets], ["set_id", "shingles"])
 
+    return _texts(classes, wanted, docs).mapInArrow(shingles, "set_id string, shingles binary")
+
+
+def _mixed_buckets(rows: DataFrame) -> DataFrame:
+    """Buckets of several components, and which of their sets have to meet all others.
+
+    ``rows`` has ``bucket, set_id, component, leading``. Sets of the largest
+    component need not meet each other, nor do sets that do not lead. The more
+    numerous of the two stay apart; the others, ``n_meeting``, meet everyone.
+    """
+    return (
+        rows.groupBy("bucket", "component")
+        .agg(F.count("*").alias("n"), F.count_if("leading").alias("leaders"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("component", F.struct("n", "component")).alias("main"),
+            F.max("n").alias("largest"),
+            F.count("*").alias("parts"),
+            F.sum("n").alias("members"),
+            F.sum("leaders").alias("leaders"),
+        )
+        .where("parts > 1 AND members > 2 AND leaders > 0")
+        .withColumn("leaders_meet", F.expr("members - leaders > largest"))
+        .withColumn("n_meeting", F.expr("if(leaders_meet, leaders, members - largest)"))
+        .select("bucket", "main", "members", "leaders_meet", "n_meeting")
+    )
+
+
+def _labelled(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    component = F.coalesce("component", "set_id").alias("component")
+    return buckets.join(labels, "set_id", "left").select("bucket", "set_id", component, "leading")
+
+
+def _rare_shingle_buckets(sets: DataFrame, threshold: float) -> DataFrame:
+    """A bucket for each of the rarest shingles of ``sets``: ``bucket, set_id, members, leading``.
+
+    With all shingles in one order, two similar sets share one among the first
+    of both: a set with more than ``n - k`` of its ``n`` shingles in common has
+    a common one among its first ``k``. The smaller set of a pair has the larger
+    part in common, so fewer of its shingles do; in their buckets it leads.
+    Rare shingles come first in the order, which keeps the buckets small.
+    """
+    percent = round(threshold * 100)
+    shift = np.uint64(64 - COUNTER_BITS)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            every = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+            total += np.bincount((every >> shift).astype(np.int64), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    counted = sets.mapInArrow(tally, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(1 << COUNTER_BITS, np.int64)
+    frequency[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(frequency)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, leading = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+            for one in batch.column("shingles").to_pylist():
+                h = np.frombuffer(one, np.uint64)
+                n = len(h)
+                first = h[np.lexsort((h, shared.value[(h >> shift).astype(np.int64)]))][: n + 1 + -percent * n // 100]
+                firsts.append(first)
+                leading.append(np.arange(len(first)) < n + 1 + -2 * percent * n // (100 + percent))
+            owner = np.repeat(np.arange(batch.num_rows), [len(x) for x in firsts[1:]])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate(firsts).view(np.int64)),
+                    batch.column("set_id").take(pa.array(owner)),
+                    pa.array(np.concatenate(leading)),
+                ],
+                ["bucket", "set_id", "leading"],
+            )
+
+    rows = staged(sets.mapInArrow(rarest, "bucket long, set_id string, leading boolean"), "rare-shingles")
+    counts = rows.groupBy("bucket").agg(F.count("*").alias("members"), F.count_if("leading").alias("leaders"))
+    counts = counts.where("members > 1 AND leaders > 0").select("bucket", "members")
+    return staged(rows.join(counts, "bucket").select("bucket", "set_id", "members", "leading"), "finer-buckets")
+
+
+def _links_across(
+    buckets: DataFrame, classes: DataFrame, labels: DataFrame, docs: DataFrame, shingle: int, threshold: float
+) -> DataFrame:
+    """Links between different components that share a bucket.
+
+    Each bucket's sets are dealt out in blocks, those that have to meet all
+    others apart from the rest. Each of their blocks meets every other block.
+    The sets are compared in full. One link from a set to a component is enough.
+    """
+    percent = round(threshold * 100)
+
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
-        size, part, outside = np.array([len(x) for x in sets]), pd.factorize(group["component"])[0], group["outside"].to_numpy()
+        size, part = np.array([len(x) for x in sets]), pd.factorize(group["component"])[0]
         every = np.concatenate(sets)
         order = np.argsort(every, kind="stable")
         every, owner = every[order], np.repeat(np.arange(len(sets)), size)[order]
         names, found = group["set_id"].to_numpy(), []
-        for k in np.flatnonzero(outside):
+        for k in np.flatnonzero(group["meeting"]):
             low, high = np.searchsorted(every, sets[k]), np.searchsorted(every, sets[k], "right")
             both = np.bincount(owner[gathered(low, high - low)], minlength=len(sets))
-            # Sets outside the largest component are in all blocks and meet each other in the first.
-            near = (100 * both >= percent * (size[k] + size - both)) & (part != part[k]) & (~outside | (key[1] == 0))
-            at = np.flatnonzero(near)
+            at = np.flatnonzero((100 * both >= percent * (size[k] + size - both)) & (part != part[k]))
             found += [(names[k], names[o]) for o in at[np.unique(part[at], return_index=True)[1]]]
         return pd.DataFrame(found, columns=["a", "b"], dtype=object)
 
-    rows = buckets.join(labels, "set_id", "left").select("bucket", "set_id", F.coalesce("component", "set_id").alias("component"))
-    several = (
-        rows.groupBy("bucket", "component")
-        .agg(F.count("*").alias("n"))
-        .groupBy("bucket")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("members"))
-        .where("parts > 1 AND members > 2")
-        .select("bucket", "main", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
+    rows = _labelled(buckets, labels)
+    blocks = _mixed_buckets(rows).withColumns(
+        {
+            "first": F.ceil(F.col("n_meeting") / BLOCK).cast("int"),
+            "rest": F.ceil((F.col("members") - F.col("n_meeting")) / BLOCK).cast("int"),
+        }
     )
-    own_block = F.array(F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    # Blocks of sets that meet all others have the numbers below ``first``; those of the rest follow.
+    own = F.expr("if(meeting, pmod(xxhash64(set_id), first), first + pmod(xxhash64(set_id), rest))").cast("int")
+    others = F.expr("filter(sequence(0, if(meeting, first + rest, first) - 1), k -> k != own)")
     dealt = staged(
-        rows.join(several, "bucket")
-        .withColumn("outside", F.col("component") != F.col("main"))
-        .withColumn("block", F.explode(F.when(F.col("outside"), F.expr("sequence(0, blocks - 1)")).otherwise(own_block)))
-        .select("bucket", "block", "set_id", "component", "outside"),
+        rows.join(blocks, "bucket")
+        .withColumn("meeting", F.when(F.col("leaders_meet"), F.col("leading")).otherwise(F.col("component") != F.col("main")))
+        .withColumn("own", own)
+        .withColumn("other", F.explode(others))
+        .withColumn("block", F.struct(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+        .select("bucket", "block", "set_id", "component", "meeting"),
         "mixed-buckets",
     )
-    sets = _texts(classes, dealt.select("set_id").distinct(), docs).mapInArrow(shingles, "set_id string, shingles binary")
+    sets = _sets(classes, dealt.select("set_id").distinct(), docs, shingle)
     return dealt.join(sets, "set_id").groupBy("bucket", "block").applyInPandas(compare, "a string, b string").distinct()
 
 
@@ -315,10 +408,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8) -
     classes = staged(
         classes.select("set_id", F.col("one.doc_id"), F.col("one.text_key"), "sketch", "n_shingles"), "set-classes"
     )
-    buckets = _shared_buckets(classes)
-    candidates = staged(_pivot_pairs(buckets, classes, threshold), "pivot-pairs")
-    links = staged(_verified(candidates, classes, docs, shingle, threshold), "pivot-links")
-    across = _links_across(buckets, classes, connected_components(links), docs, shingle, threshold)
+
+    def pivot_links(buckets: DataFrame) -> DataFrame:
+        candidates = staged(_pivot_pairs(buckets, classes, threshold), "pivot-pairs")
+        return staged(_verified(candidates, classes, docs, shingle, threshold), "pivot-links")
+
+    buckets = _shared_buckets(classes).withColumn("leading", F.lit(True))
+    links = pivot_links(buckets)
+    labels = connected_components(links)
+    crowded = staged(_mixed_buckets(_labelled(buckets, labels)).where(F.col("n_meeting") > BLOCK).select("bucket"), "crowded-buckets")
+    if not crowded.isEmpty():
+        crowd = buckets.join(crowded, "bucket", "left_semi").select("set_id").distinct()
+        finer = _rare_shingle_buckets(staged(_sets(classes, crowd, docs, shingle), "crowded-sets"), threshold)
+        links = links.unionByName(pivot_links(finer))
+        labels = connected_components(links)
+        buckets = buckets.join(crowded, "bucket", "left_anti").unionByName(finer)
+    across = _links_across(buckets, classes, labels, docs, shingle, threshold)
     links = links.unionByName(across)
     labels = connected_components(staged(links, "links"))
 
