@@ -43,5 +43,18 @@ def test_collisions_are_resolved(make_docs, monkeypatch):
     assert len(set(new.values())) == len(new) == 11 and not set(new) & set(new.values())
 
 
+def test_short_addresses_never_run_out(make_docs):
+    old = [f"{c}@example.com" for c in "abcdefghijklmnopqrstuvwxyz"]
+    got = by_id(pseudonymised(make_docs(list(enumerate(old))), KEY), "text")
+    new = {text for text, in got.values()}
+    assert len(new) == 26 and not new & set(old)
+
+
+def test_later_attempts_give_longer_surrogates():
+    for kind, identity in (("email", "a@example.com"), ("email", "_@example.com"), ("name", "m:li")):
+        made = {surrogates.surrogate(KEY, kind, identity, n) for n in range(60)}
+        assert len(made) > 45 and max(map(len, made)) > len(identity) + 9
+
+
 def test_empty_table(make_docs):
     assert pseudonymised(make_docs([]), KEY).count() == 0

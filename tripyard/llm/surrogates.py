@@ -37,6 +37,8 @@ GIVEN_NAMES = {
 }
 #: Small letters that surrogates are made of, by script.
 SCRIPT_LETTERS = {"latin": "abcdefghijklmnoprstuvwz", "cyrillic": "абвгдежзиклмнопрстуф", "greek": "αβγδεζηθικλμνοπρστυφ"}
+#: Attempts at a surrogate of one length before it grows by a letter.
+ATTEMPTS_PER_LENGTH = 3
 
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 PATTERNS = {
@@ -99,12 +101,16 @@ def _reshaped(text: str, draw: Callable[[int], int]) -> str:
 
 
 def surrogate(key: bytes, kind: str, identity: str, attempt: int = 0) -> str:
-    """The identity that stands in for another one; every attempt gives a new one."""
+    """The identity that stands in for another one; every attempt gives a new one.
+
+    Mailboxes and surnames gain a letter every few attempts, so free ones never run out.
+    """
     draw = _draws(key, kind, identity, attempt)
+    more = "x" * (attempt // ATTEMPTS_PER_LENGTH)
     if kind == "email":
         local, _, domain = identity.partition("@")
         host, _, top = domain.rpartition(".")
-        return f"{_reshaped(local, draw)}@{_reshaped(host, _draws(key, 'host', domain))}.{top}"
+        return f"{_reshaped(local + more, draw)}@{_reshaped(host, _draws(key, 'host', domain))}.{top}"
     if kind == "phone":
         country = max(1, len(identity) - 10)
         return identity[:country] + str(2 + draw(8)) + "".join(str(draw(10)) for _ in identity[country + 1 :])
@@ -116,7 +122,7 @@ def surrogate(key: bytes, kind: str, identity: str, attempt: int = 0) -> str:
     gender, _, name = identity.partition(":")
     *given, last = name.split(" ")
     names = GIVEN_NAMES[gender, _script(name)]
-    return f"{gender}:{' '.join([*(names[draw(len(names))].casefold() for _ in given), _reshaped(last, draw)])}"
+    return f"{gender}:{' '.join([*(names[draw(len(names))].casefold() for _ in given), _reshaped(last + more, draw)])}"
 
 
 def _as_written(written: str, kind: str, made: str) -> str:
