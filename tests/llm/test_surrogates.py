@@ -56,5 +56,30 @@ def test_later_attempts_give_longer_surrogates():
         assert len(made) > 45 and max(map(len, made)) > len(identity) + 9
 
 
+def test_national_phones_short_cards_and_ipv6():
+    same = "12125550143"
+    for text, kind, identity in [
+        ("(212) 555-0143", "phone", same), ("212-555-0143", "phone", same), ("212.555.0143", "phone", same),
+        ("1-212-555-0143", "phone", same), ("+1 212 555 0143", "phone", same), ("020 7946 0958", "phone", "02079460958"),
+        ("01 23 45 67 89", "phone", "0123456789"), ("(030) 1234567", "phone", "0301234567"),
+        ("3782 822463 10005", "card", "378282246310005"), ("378282246310005", "card", "378282246310005"),
+        ("2001:DB8:0::1", "ip", "2001:db8::1"), ("fe80::1:2", "ip", "fe80::1:2"),
+        ("2001:db8:1:2:3:4:5:6", "ip", "2001:db8:1:2:3:4:5:6"),
+    ]:
+        assert entities(f"at {text}, now.") == [(3, 3 + len(text), kind, identity)], text
+        made = surrogates._as_written(text, kind, surrogates.surrogate(KEY, kind, identity))
+        assert made != text and [e[2] for e in entities(f"at {made}, now.")] == [kind], made
+        if kind != "ip":
+            assert re.sub(r"\d", "0", made) == re.sub(r"\d", "0", text)
+
+
+def test_similar_clean_numbers_stay():
+    for text in (
+        "2024-05-12", "01-02-2024", "12:30:45", "212-555-01", "1212-555-0143", "212-555-0143-7", "300 400 5000", "3.212.555.0143",
+        "378282246310006", "123456789012345", "std::vector", "Face::Bad", "a::b", "::", "::1", "2:1", "10:20:30:40", "0.123 4567",
+    ):
+        assert entities(f"at {text}, now.") == [], text
+
+
 def test_empty_table(make_docs):
     assert pseudonymised(make_docs([]), KEY).count() == 0

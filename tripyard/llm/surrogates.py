@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 import numpy as np
 import pandas as pd
@@ -44,12 +45,41 @@ _GENDER = {title: gender for gender, titles in TITLES.items() for title in title
 PATTERNS = {
     "email": re.compile(r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     "phone": re.compile(r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)"),
+    # North American numbers without a country code, and numbers that begin with a trunk 0.
+    "national": re.compile(
+        r"(?<![\w.+/-])(?:(?:1[ .-])?(?:\([2-9]\d\d\) ?\d{3}[ .-]|[2-9]\d\d([.-])\d{3}\1)\d{4}"
+        r"|0\d(?:([ .-])\d\d)(?:\2\d\d){3}|(?:\(0\d{2,4}\) ?|0\d{2,4}[ /-])\d{3,4}[ -]?\d{3,4})(?![\w/-]|\.\d)"
+    ),
     "card": re.compile(r"(?<![\d.+-])\d{4}(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})(?![\d-])"),
+    "card15": re.compile(r"3(?<![\d.+-]3)[47]\d\d(?:\d{11}|([ -])\d{6}\1\d{5})(?![\d-])"),
     "ip": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)"),
+    "ip6": re.compile(r"[23Ff](?<![\w:.].)[0-9A-Fa-f]{0,3}:(?:[0-9A-Fa-f]{0,4}:){1,6}[0-9A-Fa-f]{0,4}(?![\w:])"),
     "name": re.compile(rf"\b({'|'.join(_GENDER)})(\.? )([^\W\d_a-z]\w+(?: [^\W\d_a-z]\w+)?)"),
 }
 #: A character without which a text holds none of the kind.
-_NEEDED = {"email": "@", "phone": "+", "ip": "."}
+_NEEDED = {"email": "@", "phone": "+", "ip": ".", "ip6": ":"}
+#: Kinds of patterns that find another form of the same data.
+_SAME_KIND = {"national": "phone", "card15": "card", "ip6": "ip"}
+
+
+def _identity(pattern: str, written: str) -> str | None:
+    """What stays the same however the entity is written; none if it only looks like one."""
+    if pattern == "email":
+        return written.lower()
+    if pattern == "ip":
+        return written
+    if pattern == "ip6":
+        try:
+            address = IPv6Address(written)
+        except ValueError:
+            return None
+        # Addresses of hosts: global, of a private network or of one link.
+        known = address.packed[0] >> 5 == 1 or address.packed[0] >> 1 == 0x7E or address.is_link_local
+        return str(address) if known else None
+    digits = re.sub(r"\D", "", written)
+    if pattern == "card15" and _luhn(digits):
+        return None
+    return "1" + digits if pattern == "national" and len(digits) == 10 and digits[0] != "0" else digits
 
 
 def entities(text: str) -> list[tuple[int, int, str, str]]:
@@ -62,8 +92,9 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
             if kind == "name":
                 found.append((m.start(3), m.end(3), kind, f"{_GENDER[m[1]]}:{m[3].casefold()}"))
             else:
-                identity = m[0] if kind == "ip" else re.sub(r"\D", "", m[0]) if kind != "email" else m[0].lower()
-                found.append((m.start(), m.end(), kind, identity))
+                identity = _identity(kind, m[0])
+                if identity is not None:
+                    found.append((m.start(), m.end(), _SAME_KIND.get(kind, kind), identity))
     out: list[tuple[int, int, str, str]] = []
     for one in sorted(found, key=lambda e: (e[0], -e[1])):
         if not out or one[0] >= out[-1][1]:
@@ -115,8 +146,14 @@ def surrogate(key: bytes, kind: str, identity: str, attempt: int = 0) -> str:
         country = max(1, len(identity) - 10)
         return identity[:country] + str(2 + draw(8)) + "".join(str(draw(10)) for _ in identity[country + 1 :])
     if kind == "card":
-        made = identity[0] + "".join(str(draw(10)) for _ in identity[2:])
+        kept = 1 if len(identity) == 16 else 2
+        made = identity[:kept] + "".join(str(draw(10)) for _ in identity[kept + 1 :])
         return next(made + str(d) for d in range(10) if _luhn(made + str(d)) == _luhn(identity))
+    if kind == "ip" and ":" in identity:
+        groups = [int(g, 16) for g in IPv6Address(identity).exploded.split(":")]
+        first = 0x2000 + draw(0x2000) if groups[0] >> 13 == 1 else groups[0]
+        rest = [1 + draw(0xFFFF) if g or attempt >= ATTEMPTS_PER_LENGTH else 0 for g in groups[1:]]
+        return str(IPv6Address(":".join(f"{g:x}" for g in (first, *rest))))
     if kind == "ip":
         return ".".join(str(n) for n in (11 + draw(115), draw(256), draw(256), 1 + draw(254)))
     gender, _, name = identity.partition(":")
@@ -128,7 +165,7 @@ def surrogate(key: bytes, kind: str, identity: str, attempt: int = 0) -> str:
 def _as_written(written: str, kind: str, made: str) -> str:
     """The surrogate in the format of the text that it replaces."""
     if kind in ("phone", "card"):
-        digits = iter(made)
+        digits = iter(made[-sum(c.isdigit() for c in written) :])
         return re.sub(r"\d", lambda _: next(digits), written)
     if kind == "name":
         made = made.partition(":")[2].title()
