@@ -3,6 +3,7 @@ import re
 
 from tests.llm.conftest import by_id
 from tripyard.llm.decontamination import benchmark_matches
+from tripyard.llm.queries import decontamination_report
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -63,6 +64,15 @@ def test_proximity(spark, make_docs):
     assert [sorted({m.exact for m in got[k][0]}) for k in (1, 2, 3)] == [[False], [], [False, True]]
 
 
+def test_report_names_items_copied_with_a_word_put_in(spark, make_docs, tmp_path):
+    item = [f"w{k}" for k in range(15)]
+    docs = [(1, " ".join([*item[:7], "extra", *item[7:]])), (2, " ".join(item)), (3, " ".join(item[:7]))]
+    make_docs(docs).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(5, " ".join(item))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = by_id(decontamination_report(spark, str(tmp_path)), "n_hit", "n_items", "contaminated", "near_items")
+    assert got == {1: (0, 0, False, ["5"]), 2: (15, 1, True, []), 3: (0, 0, False, [])}
+
+
 def test_odd_tables(spark, make_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     some = spark.createDataFrame([(None, "a b"), (2, "a b"), (2, "a b")], "item_id long, text string")

@@ -26,12 +26,18 @@ def near_dedup_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decontamination_report(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of benchmark items, and of which items."""
+    """How many words of each document lie in ten-word passages of benchmark items, and of which items.
+
+    ``near_items`` names further items of which a document has all words of a
+    passage close together, as in copies with a word put in or moved.
+    """
     docs, benchmark = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
-    hit_words = F.expr("array_distinct(flatten(transform(matches, m -> sequence(m.first_word, m.last_word))))")
-    items = F.expr("array_sort(array_distinct(transform(matches, m -> m.item_id)))")
+    hit_words = F.expr("array_distinct(flatten(transform(exact, m -> sequence(m.first_word, m.last_word))))")
+    items = F.expr("array_sort(array_distinct(transform(exact, m -> m.item_id)))")
+    near = F.expr("array_sort(array_except(transform(matches, m -> m.item_id), items))")
     return (
-        decontamination.benchmark_matches(docs, benchmark, window=10)
+        decontamination.benchmark_matches(docs, benchmark, window=10, slack=3)
+        .withColumn("exact", F.filter("matches", lambda m: m["exact"]))
         .withColumns({"n_hit": F.size(hit_words).cast("long"), "items": items})
         .select(
             "doc_id",
@@ -40,6 +46,8 @@ def decontamination_report(spark: SparkSession, root: str) -> DataFrame:
             F.size("items").cast("long").alias("n_items"),
             F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
             (F.col("n_hit") > 0).alias("contaminated"),
+            F.size(near).cast("long").alias("n_near_items"),
+            near.alias("near_items"),
         )
     )
 
