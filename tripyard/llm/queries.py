@@ -7,10 +7,31 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import decontamination, exact_dedup, line_dedup, near_dedup, pieces, secret_scan, surrogates, token_counts, toxicity, warc
+from tripyard.llm import (
+    decontamination,
+    exact_dedup,
+    line_dedup,
+    near_dedup,
+    pieces,
+    ranked_search,
+    secret_scan,
+    surrogates,
+    token_counts,
+    toxicity,
+    url_filter,
+    warc,
+)
 from tripyard.session import new_run_dir
 from tripyard.sources.tables import read_table
 
+#: Sites and folders whose verdict is known.
+LISTED_SITES = [
+    url_filter.ListedSite(url_filter.BLOCK, "net"),
+    url_filter.ListedSite(url_filter.ALLOW, "example.net", "/en/"),
+    url_filter.ListedSite(url_filter.BLOCK, "example.com", "/de/"),
+    url_filter.ListedSite(url_filter.ALLOW, "org", "/fr/"),
+]
+
 
 def exact_dedup_report(spark: SparkSession, root: str) -> DataFrame:
     """Which document of each group of equal texts stays, with the digest of every normalised text."""
@@ -115,3 +136,15 @@ def line_dedup_report(spark: SparkSession, root: str) -> DataFrame:
 def surrogates_report(spark: SparkSession, root: str, key: bytes = b"replace this key in production") -> DataFrame:
     """All documents with personal data replaced by surrogates; the same ``key`` gives the same surrogates."""
     return surrogates.pseudonymised(read_table(spark, root, "documents").select("doc_id", "text"), key)
+
+
+def ranked_search_report(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
+
+
+def url_verdicts_report(spark: SparkSession, root: str) -> DataFrame:
+    """A verdict on every page's URL. URLs of listed sites are the examples that rules for all others are learnt from."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    examples = url_filter.judge_urls(pages, LISTED_SITES, []).where("rule IS NOT NULL")
+    return url_filter.judge_urls(pages, LISTED_SITES, url_filter.learn_rules(examples)).drop("url")
