@@ -5,6 +5,8 @@ Layout below a lake root (any Hadoop file system URI)::
     bronze/trips/year=YYYY/month=MM/            raw deliveries, month padded
     bronze/landed/                              log of landed months, one file each
     silver/trips/pickup_year=Y/pickup_month=M/  cleaned in-period trips
+    silver/late_trips/pickup_year=Y/pickup_month=M/delivery=YYYY-MM/
+                                                trips of that month that came with another delivery
     gold/trips/<mart>/pickup_year=Y/pickup_month=M/
 
 Months are replaced with dynamic partition overwrite: a write replaces only
@@ -89,6 +91,10 @@ class Lake:
     def silver_root(self) -> str:
         return f"{self.root}/silver/trips"
 
+    @property
+    def late_root(self) -> str:
+        return f"{self.root}/silver/late_trips"
+
     def gold_root(self, mart: str) -> str:
         if mart not in MART_SCHEMAS:
             raise ValueError(f"unknown mart {mart!r}; expected one of {sorted(MART_SCHEMAS)}")
@@ -100,6 +106,9 @@ class Lake:
     def silver_dir(self, p: Period) -> str:
         return f"{self.silver_root}/pickup_year={p.year}/pickup_month={p.month}"
 
+    def late_dir(self, p: Period, delivery: Period) -> str:
+        return f"{self.late_root}/pickup_year={p.year}/pickup_month={p.month}/delivery={delivery}"
+
     def gold_dir(self, mart: str, p: Period) -> str:
         return f"{self.gold_root(mart)}/pickup_year={p.year}/pickup_month={p.month}"
 
@@ -148,33 +157,40 @@ class Lake:
             out = out.unionByName(f)
         return out
 
+    def _read_trips(self, root: str, folders: list[str]) -> DataFrame | None:
+        """Trips below ``root``, listing only those of ``folders`` that exist; None if none does."""
+        found = [f for f in folders if fs.exists(self.spark, f)]
+        if not found:
+            return None
+        df = self.spark.read.schema(SILVER_SCHEMA).option("basePath", root).parquet(*found)
+        return df.select(*SILVER_SCHEMA.fieldNames())
+
+    def _both(self, own: DataFrame | None, late: DataFrame | None) -> DataFrame:
+        if own is None and late is None:
+            return self.spark.createDataFrame([], SILVER_SCHEMA)
+        return own.unionByName(late) if own and late else own or late
+
     def read_silver(self) -> DataFrame:
-        """All of Silver; filters on the partition columns prune folders."""
-        return self.spark.read.schema(SILVER_SCHEMA).parquet(self.silver_root)
+        """All of Silver, late trips included; filters on the partition columns prune folders."""
+        return self._both(*(self._read_trips(root, [root]) for root in (self.silver_root, self.late_root)))
 
     def read_silver_month(self, p: Period) -> DataFrame:
-        """One stored Silver month, listing only that month's folder."""
-        if not fs.exists(self.spark, self.silver_dir(p)):
-            return self.spark.createDataFrame([], SILVER_SCHEMA)
-        return (
-            self.spark.read.schema(SILVER_SCHEMA)
-            .option("basePath", self.silver_root)
-            .parquet(self.silver_dir(p))
-            .select(*SILVER_SCHEMA.fieldNames())
-        )
+        """One stored Silver month, late trips included, listing only that month's folders."""
+        return self.read_silver_months([p])
 
     def read_silver_months(self, periods) -> DataFrame:
-        """Several stored Silver months, listing only their folders."""
-        dirs = [self.silver_dir(p) for p in periods if fs.exists(self.spark, self.silver_dir(p))]
-        if not dirs:
-            return self.spark.createDataFrame([], SILVER_SCHEMA)
-        return (
-            self.spark.read.schema(SILVER_SCHEMA)
-            .option("basePath", self.silver_root)
-            .parquet(*dirs)
-            .select(*SILVER_SCHEMA.fieldNames())
+        """Several stored Silver months, late trips included, listing only their folders."""
+        periods = list(periods)
+        late = [f"{self.late_root}/pickup_year={p.year}/pickup_month={p.month}" for p in periods]
+        return self._both(
+            self._read_trips(self.silver_root, [self.silver_dir(p) for p in periods]), self._read_trips(self.late_root, late)
         )
 
+    def read_silver_slices(self, delivery: Period, months) -> DataFrame:
+        """What one delivery has brought to each of ``months``."""
+        own = self._read_trips(self.silver_root, [self.silver_dir(delivery)]) if delivery in months else None
+        return self._both(own, self._read_trips(self.late_root, [self.late_dir(p, delivery) for p in months]))
+
     def read_gold(self, mart: str) -> DataFrame:
         return self.spark.read.schema(MART_SCHEMAS[mart]).parquet(self.gold_root(mart))
 
@@ -198,6 +214,14 @@ class Lake:
     def write_silver(self, in_period: DataFrame) -> None:
         replace_partitions(in_period, self.silver_root, SILVER_PARTITIONS)
 
+    def write_late(self, trips: DataFrame, delivery: Period) -> None:
+        """Store trips that a delivery has brought for other months, next to what these months have."""
+        named = trips.withColumn("delivery", F.lit(str(delivery)))
+        replace_partitions(named, self.late_root, [*SILVER_PARTITIONS, "delivery"])
+
+    def clear_late(self, p: Period, delivery: Period) -> None:
+        clear_partition(self.spark, self.late_dir(p, delivery), without(SILVER_SCHEMA, SILVER_PARTITIONS))
+
     def clear_silver_month(self, p: Period) -> None:
         clear_partition(self.spark, self.silver_dir(p), without(SILVER_SCHEMA, SILVER_PARTITIONS))
 
