@@ -12,6 +12,7 @@ from tests.conftest import assert_same_rows, rows_of_spark
 from tests.rows import RAW_WITH_PERIOD, edge_frame, raw_row
 from tripyard.operators.catalog import (
     DEPRECATED_PROPERTY,
+    CONFLICTS_PROPERTY,
     add_new_columns,
     deprecate_partitions,
     register_layers,
@@ -259,6 +260,23 @@ def test_catalog_reads_months_of_other_types_and_gains_their_columns(spark):
     assert again.where("trip_type IS NOT NULL").isEmpty() and again.count() == edge.count()
 
 
+def test_catalog_column_widens_when_later_months_need_it(spark):
+    lake = new_lake(spark)
+    edge = edge_frame(spark).drop("src_year", "src_month").limit(1)
+    deliver = lambda month, value, **other: edge.withColumns({"weight": value, **other}).write.parquet(lake.bronze_dir(Period(2023, month)))
+    db = f"lake_{uuid.uuid4().hex[:8]}"
+    deliver(1, F.lit(2))
+    register_layers(spark, db, lake.root)
+    deliver(2, F.lit(2.75))
+    deliver(3, F.lit("light"), total_amount=F.lit(5))
+    for _ in range(2):
+        register_layers(spark, db, lake.root)
+        table = f"`{db}`.`bronze_trips`"
+        assert sorted(r["month"] + str(r["weight"]) for r in spark.table(table).collect()) == ["012.0", "022.75", "03None"]
+        properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+        assert properties[CONFLICTS_PROPERTY] == "weight string"
+
+
 def test_type_drift_gives_same_silver_schema(spark):
     edge = edge_frame(spark)
     as_bigint = edge.withColumn("passenger_count", F.col("passenger_count").cast("bigint"))

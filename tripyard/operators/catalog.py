@@ -26,6 +26,8 @@ from tripyard.sources import fs
 from tripyard.sources.listing import TABLE_ROOTS
 
 DEPRECATED_PROPERTY = "tripyard.deprecated_partitions"
+#: Columns with values of a type that the table cannot hold, with that type.
+CONFLICTS_PROPERTY = "tripyard.type_conflicts"
 
 
 @dataclass(frozen=True)
@@ -115,32 +117,78 @@ def register_layers(spark: SparkSession, database: str, lake_root: str) -> DataF
     return registration_report(spark, database, tables, counts)
 
 
+def common_type(a: T.DataType, b: T.DataType) -> T.DataType | None:
+    """The type that holds the numbers of both, or None if there is none."""
+    order = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), T.FloatType(), T.DoubleType()]
+    if a == b:
+        return a
+    if a not in order or b not in order:
+        return None
+    wider = max(a, b, key=order.index)
+    return T.DoubleType() if wider == T.FloatType() and T.LongType() in (a, b) else wider
+
+
+def widen_columns(spark: SparkSession, table: str, types: dict[str, T.DataType]) -> None:
+    """Give columns of an external table wider types (by lower-case name).
+
+    Spark cannot change a column's type in place, so the table is defined anew
+    over the same files, with all its partitions; it is missing for that moment.
+    """
+    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if about["Type"] != "EXTERNAL":
+        raise ValueError(f"{table} keeps its own files, which defining it anew would remove")
+    by = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    columns = ", ".join(f"`{f.name}` {types.get(f.name.lower(), f.dataType).simpleString()}" for f in spark.table(table).schema)
+    parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({', '.join(by)}) LOCATION '{about['Location']}'")
+    if parts:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(f'PARTITION ({_partition_values(p)})' for p in parts)}")
+
+
+def _partition_values(spec: str) -> str:
+    return ", ".join("`{}` = '{}'".format(*part.split("=", 1)) for part in spec.split("/"))
+
+
 def settle_types(spark: SparkSession, table: str, folders: dict[str, str], copies: str) -> None:
     """Make every partition of ``table`` readable, whatever types its files have.
 
     ``folders`` gives the folder of each partition (``a=1/b=2``). Columns that
-    any of them has beyond the table's are added. Parquet files cannot be read
-    as just any other type, so a partition whose types differ from the table's
-    is cast into a folder below ``copies``, which then serves the table; values
-    that do not fit become NULL there. The delivered files stay as they are,
-    and a copy is written again only when they change.
+    any of them has beyond the table's are added, in a type that holds the
+    numbers of all partitions, and columns of the table are widened where they
+    do not. Other differences, such as text in a column of numbers, are listed
+    in the table's property ``tripyard.type_conflicts``.
+
+    Parquet files cannot be read as just any other type, so a partition whose
+    types differ from the table's is cast into a folder below ``copies``, which
+    then serves the table; only values named as a conflict can become NULL
+    there. The delivered files stay as they are, and a copy is written again
+    only when they or the table's types change.
     """
     with ThreadPoolExecutor(max_workers=16) as pool:
         schemas = dict(zip(folders, pool.map(lambda f: spark.read.parquet(f).schema, folders.values())))
-    types = {f.name.lower(): f.dataType for f in spark.table(table).schema}
-    new = {}
+    own = {f.name.lower(): f.dataType for f in spark.table(table).schema}
+    types, names, conflicts = dict(own), {}, set()
     for field in (f for spec in sorted(schemas) for f in schemas[spec]):
-        if field.name.lower() not in types:
-            new[field.name.lower()] = field
-            types[field.name.lower()] = field.dataType
-    add_new_columns(spark, table, T.StructType(list(new.values())))
+        key = field.name.lower()
+        names.setdefault(key, field.name)
+        wider = common_type(types.get(key, field.dataType), field.dataType)
+        if wider is None:
+            conflicts.add(f"{key} {field.dataType.simpleString()}")
+        else:
+            types[key] = wider
+    if any(types[c] != own[c] for c in own):
+        widen_columns(spark, table, types)
+    add_new_columns(spark, table, T.StructType([T.StructField(names[c], t) for c, t in types.items() if c not in own]))
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{CONFLICTS_PROPERTY}' = '{','.join(sorted(conflicts))}')")
 
     for spec, schema in schemas.items():
         drifted = [f.name for f in schema if f.dataType != types[f.name.lower()]]
         serving = folders[spec]
         if drifted:
             rows = spark.read.parquet(serving)
-            files = zlib.crc32(" ".join(sorted(rows.inputFiles())).encode())
+            wanted = [f"{c} {types[c.lower()].simpleString()}" for c in drifted]
+            files = zlib.crc32(" ".join(sorted(rows.inputFiles()) + wanted).encode())
             tries = (f"{copies}/{spec}/{files:08x}-{k}" for k in count())
             # A copy without a marker was broken off; the next one gets a folder of its own.
             serving = next(c for c in tries if fs.has_marker(spark, c) or not fs.exists(spark, c))
@@ -149,8 +197,7 @@ def settle_types(spark: SparkSession, table: str, folders: dict[str, str], copie
                 rows.withColumns(cast).write.parquet(serving)
         elif not fs.exists(spark, f"{copies}/{spec}"):
             continue
-        values = ", ".join("`{}` = '{}'".format(*part.split("=", 1)) for part in spec.split("/"))
-        spark.sql(f"ALTER TABLE {table} PARTITION ({values}) SET LOCATION '{serving}'")
+        spark.sql(f"ALTER TABLE {table} PARTITION ({_partition_values(spec)}) SET LOCATION '{serving}'")
 
 
 def deprecate_partitions(spark: SparkSession, table: str, stale_specs: list[str]) -> None:

@@ -30,7 +30,7 @@ def sync_partitions(objects: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFra
     for name, root in L.TABLE_ROOTS.items():
         hit = k.startswith(root)
         table = F.when(hit, F.lit(name)) if table is None else table.when(hit, F.lit(name))
-        cut = F.substring(k, len(root) + 1, 1 << 20)
+        cut = k.substr(F.lit(len(root) + 1), F.length(k))
         rel = F.when(hit, cut) if rel is None else rel.when(hit, cut)
     data = objects.where(L.is_data_object(k)).select(
         table.alias("table_name"), L.folder_of(k).alias("folder"), L.folder_of(rel).alias("rel_folder")
@@ -50,14 +50,14 @@ def sync_partitions(objects: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFra
 
 
 def _relative(location, bucket: str):
-    return F.when(location.startswith(bucket), F.substring(location, len(bucket) + 1, 1 << 20))
+    return F.when(location.startswith(bucket), location.substr(F.lit(len(bucket) + 1), F.length(location)))
 
 
-def stale_entries(entries: DataFrame, objects: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
-    """Catalog entries whose location holds no data object any more.
+def with_data_flag(entries: DataFrame, objects: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Catalog entries with ``has_data``: whether a data object lies in their location or below.
 
-    Every data object yields all its ancestor folders; an entry is stale
-    when its location is none of them. This is an equi-join, so it scales
+    Every data object yields all its ancestor folders, and an entry has data
+    when its location is one of them. This is an equi-join, so it scales
     with the listing instead of testing every entry against every key.
     """
     k = L.key()
@@ -68,8 +68,13 @@ def stale_entries(entries: DataFrame, objects: DataFrame, bucket: str = DEFAULT_
         ).alias("prefix")
     ).distinct()
     with_rel = entries.withColumn("prefix", _relative(F.col("location"), bucket))
-    stale = with_rel.join(prefixes, "prefix", "left_anti")
-    return stale.select(*entries.columns)
+    found = with_rel.join(prefixes.withColumn("_found", F.lit(True)), "prefix", "left")
+    return found.select(*entries.columns, F.col("_found").isNotNull().alias("has_data"))
+
+
+def stale_entries(entries: DataFrame, objects: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Catalog entries whose location holds no data object any more."""
+    return with_data_flag(entries, objects, bucket).where("NOT has_data").drop("has_data")
 
 
 def unregistered_partitions(found: DataFrame, entries: DataFrame) -> DataFrame:

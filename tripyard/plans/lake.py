@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.operators import catalog_views as C
 from tripyard.operators import storage as S
+from tripyard.operators.crawl import KEPT, PartitionCatalog
+from tripyard.session import new_run_dir
 from tripyard.sources.tables import catalog_partitions, file_columns, lake_objects, trip_records
 
 
@@ -64,6 +67,15 @@ def catalog_merge_columns(spark: SparkSession, root: str) -> DataFrame:
     return C.merge_columns(file_columns(spark, root))
 
 
+def catalog_crawl(spark: SparkSession, root: str) -> DataFrame:
+    """Start from the given catalog, bring it in line with storage and return its entries."""
+    run = new_run_dir(spark, "catalog-crawl")
+    catalog = PartitionCatalog(spark, f"trip_lake_{run[-12:]}", run)
+    catalog.store(catalog_partitions(spark, root).withColumn("status", F.lit(KEPT)))
+    catalog.crawl(lake_objects(spark, root), file_columns(spark, root))
+    return catalog.entries()
+
+
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Delivered columns whose spelling or type changed since their first delivery, or that are new."""
     return C.schema_drift(file_columns(spark, root))
@@ -215,6 +227,15 @@ WHERE NOT EXISTS (
     AND starts_with(d.object_key, substr(c.location, length('s3://lake-bucket-a1/') + 1))
 )
 """
+CATALOG_CRAWL_SQL = SYNC_PARTITIONS_CTE + """
+SELECT c.table_name, c.partition_year, c.partition_month, c.location,
+       CASE WHEN EXISTS (SELECT 1 FROM data_objects d WHERE starts_with('s3://lake-bucket-a1/' || d.object_key, c.location))
+            THEN 'kept' ELSE 'deprecated' END AS status
+FROM catalog_partitions c
+UNION ALL
+SELECT s.table_name, s.partition_year, s.partition_month, s.location, 'added' FROM sync s
+WHERE NOT EXISTS (SELECT 1 FROM catalog_partitions c WHERE c.table_name = s.table_name AND c.location = s.location)
+"""
 _FILE_PERIODS = r"""
 WITH f AS (
   SELECT *, lower(column_name) AS k,
