@@ -44,3 +44,12 @@ def has_data_files(spark: SparkSession, folder: str) -> bool:
         if st.isFile() and not name.startswith(("_", ".")):
             return True
     return False
+
+
+def data_files(spark: SparkSession, folder: str) -> list[int]:
+    """Sizes in bytes of the files in ``folder`` that do not start with ``_`` or ``.``; none if it is missing."""
+    p, fs = _path(spark, folder)
+    if not fs.exists(p):
+        return []
+    found = [st for st in fs.listStatus(p) if st.isFile()]
+    return [st.getLen() for st in found if not st.getPath().getName().startswith(("_", "."))]

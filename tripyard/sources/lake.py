@@ -5,6 +5,7 @@ Layout below a lake root (any Hadoop file system URI)::
     bronze/trips/year=YYYY/month=MM/            raw deliveries, month padded
     bronze/landed/                              log of landed months, one file each
     silver/trips/pickup_year=Y/pickup_month=M/  cleaned in-period trips
+    quarantine/trips/src_year=Y/src_month=M/    delivered rows that Silver does not take
     silver/late_trips/pickup_year=Y/pickup_month=M/delivery=YYYY-MM/
                                                 trips of that month that came with another delivery
     gold/trips/<mart>/pickup_year=Y/pickup_month=M/
@@ -91,6 +92,13 @@ class Lake:
     def silver_root(self) -> str:
         return f"{self.root}/silver/trips"
 
+    @property
+    def quarantine_root(self) -> str:
+        return f"{self.root}/quarantine/trips"
+
+    def quarantine_dir(self, p: Period) -> str:
+        return f"{self.quarantine_root}/src_year={p.year}/src_month={p.month}"
+
     @property
     def late_root(self) -> str:
         return f"{self.root}/silver/late_trips"
@@ -186,9 +194,13 @@ class Lake:
             self._read_trips(self.silver_root, [self.silver_dir(p) for p in periods]), self._read_trips(self.late_root, late)
         )
 
+    def read_own_silver(self, periods) -> DataFrame:
+        """Several stored Silver months without the trips that other deliveries have brought for them."""
+        return self._both(self._read_trips(self.silver_root, [self.silver_dir(p) for p in periods]), None)
+
     def read_silver_slices(self, delivery: Period, months) -> DataFrame:
         """What one delivery has brought to each of ``months``."""
-        own = self._read_trips(self.silver_root, [self.silver_dir(delivery)]) if delivery in months else None
+        own = self.read_own_silver([delivery]) if delivery in months else None
         return self._both(own, self._read_trips(self.late_root, [self.late_dir(p, delivery) for p in months]))
 
     def read_gold(self, mart: str) -> DataFrame:
