@@ -38,3 +38,10 @@ def test_null_ids_repeats_and_empty(make_docs):
     docs = make_docs([(None, "token=abcdefgh"), (None, "x"), (1, "token=abcdefgh"), (1, "token=abcdefgh")])
     assert sorted(len(r.spans) for r in secret_spans(docs).collect()) == [0, 1, 1, 1]
     assert secret_spans(make_docs([])).count() == 0
+
+
+def test_text_full_of_matches(make_docs):
+    text = "token=abcdefgh " * 400_000
+    (row,) = secret_spans(make_docs([(1, text)])).collect()
+    assert len(row["spans"]) == 400_000
+    assert all(tuple(m) == (15 * k, "assign", 15 * k + 14) for k, m in enumerate(row["spans"]))

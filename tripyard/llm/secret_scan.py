@@ -9,6 +9,7 @@ requires no trigram searches every text. All of it is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 from re import _constants as sre
@@ -40,6 +41,8 @@ RULES = (
 
 #: Alternatives that a query keeps apart before it gives up on more of them.
 MOST_STRINGS = 64
+#: Matches of a text whose positions are worked out together.
+MATCHES_TOGETHER = 64
 
 
 def trigram_query(pattern: str) -> list[frozenset[str]]:
@@ -117,8 +120,18 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     )
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _spans(text: Column, rule: Rule) -> Column:
-    """Start, end and kind of the rule's matches, from the pieces of text between them."""
+    """Start, end and kind of the rule's matches, from the pieces of text between them.
+
+    Positions are sums over all pieces before. Appending to an array copies it,
+    so the matches are taken in groups: first the place where each group starts
+    is found, then those within a group.
+    """
     pattern = F.lit(rule.pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.split(text, rule.pattern, -1)
@@ -129,15 +142,31 @@ def _spans(text: Column, rule: Rule) -> Column:
         F.transform(measured, F.length).alias("measure"),
     )
     none = F.array().cast("array<struct<start:int,kind:string,stop:int,measure:int>>")
+    last = lambda places: F.element_at(places, -1)
 
     def add(done: Column, part: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["stop"], F.lit(0)) + part["gap"]
-        one = F.struct(
-            start.alias("start"), F.lit(rule.kind).alias("kind"), (start + part["size"]).alias("stop"), part["measure"].alias("measure")
+        start = done["at"] + part["gap"]
+        stop = start + part["size"]
+        one = F.struct(start.alias("start"), F.lit(rule.kind).alias("kind"), stop.alias("stop"), part["measure"].alias("measure"))
+        return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(one)).alias("spans"))
+
+    def group_spans(groups: Column) -> Column:
+        length = lambda group: F.aggregate(group, F.lit(0), lambda n, part: n + part["gap"] + part["size"])
+        starts = F.aggregate(groups, F.array(F.lit(0)), lambda places, g: F.concat(places, F.array(last(places) + length(g))))
+        placed = F.zip_with(
+            groups,
+            F.slice(starts, 1, F.size(groups)),
+            lambda group, at: F.aggregate(group, F.struct(at.alias("at"), none.alias("spans")), add, lambda done: done["spans"]),
+        )
+        return F.filter(F.flatten(placed), lambda m: m["measure"] >= rule.least)
+
+    def grouped(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(MATCHES_TOGETHER))
+        return F.when(F.size(parts) == 0, F.array(F.slice(parts, 1, 0))).otherwise(
+            F.transform(firsts, lambda k: F.slice(parts, k, F.lit(MATCHES_TOGETHER)))
         )
-        return F.concat(done, F.array(one))
 
-    return F.filter(F.aggregate(parts, none, add), lambda m: m["measure"] >= rule.least)
+    return _let(parts, lambda p: _let(grouped(p), group_spans))
 
 
 def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
