@@ -17,6 +17,7 @@ CASES = [
     (PL.warehouse_layout, PL.WAREHOUSE_LAYOUT_SQL),
     (PL.run_month, PL.RUN_MONTH_SQL),
     (PL.backfill_months, PL.BACKFILL_MONTHS_SQL),
+    (PL.catch_up_months, PL.CATCH_UP_MONTHS_SQL),
     (PL.catalog_register_layers, PL.CATALOG_REGISTER_LAYERS_SQL),
 ]
 

@@ -18,13 +18,14 @@ Each table is replaced on its own; there is no transaction across tables.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.schema import DAILY_KEYS, DAILY_SCHEMA, HOURLY_KEYS, HOURLY_SCHEMA, Period
-from tripyard.session import observed, work_dir
+from tripyard.session import work_dir
 from tripyard.sources import fs
 from tripyard.sources.lake import Lake, clear_partition, replace_partitions, without
 
@@ -109,14 +110,21 @@ class Warehouse:
 
     def replace_month(self, mart: str, period: Period, lake: Lake) -> dict:
         """Replace ``period`` in ``mart`` with the Gold month of ``lake``; returns row movements."""
+        return self.replace_months(mart, [period], lake)
+
+    def replace_months(self, mart: str, periods: Sequence[Period], lake: Lake) -> dict:
+        """Replace several months in ``mart`` with one write; rows without a period join the first of them."""
         work_dir(self.spark)
         schema, keys = MART_TABLES[mart]
-        gold_dir = lake.gold_dir(mart, period)
-        if not fs.exists(self.spark, gold_dir):
-            raise FileNotFoundError(f"no Gold month {period} for {mart} at {gold_dir}")
+        folders = [lake.gold_dir(mart, p) for p in periods]
+        for period, folder in zip(periods, folders):
+            if not fs.exists(self.spark, folder):
+                raise FileNotFoundError(f"no Gold month {period} for {mart} at {folder}")
         self.create_tables()
         current = self.read(mart)
-        is_month = (F.col("pickup_year") == period.year) & (F.col("pickup_month") == period.month)
+        is_month = F.lit(False)
+        for p in periods:
+            is_month = is_month | ((F.col("pickup_year") == p.year) & (F.col("pickup_month") == p.month))
         no_period = F.col("pickup_year").isNull() & F.col("pickup_month").isNull()
         stats = current.agg(
             F.count(F.lit(1)).alias("rows_before"),
@@ -124,36 +132,28 @@ class Warehouse:
             F.count_if(no_period).alias("rows_stamped"),
         ).first()
 
-        values = without(schema, PARTITIONS)
-        new_rows = (
-            self.spark.read.schema(values)
-            .parquet(gold_dir)
-            .select(
-                F.lit(period.year).alias("pickup_year"),
-                F.lit(period.month).alias("pickup_month"),
-                *[F.col(f.name).cast(f.dataType) for f in values.fields],
-            )
-            .select(*schema.fieldNames())
-        )
-        stamped = current.where(no_period).withColumns(
-            {"pickup_year": F.lit(period.year), "pickup_month": F.lit(period.month)}
-        )
-        obs = Observation(f"{mart}_loaded")
-        month_rows = new_rows.observe(obs, F.count(F.lit(1)).alias("n"))
+        month_rows = self.spark.read.schema(schema).option("basePath", lake.gold_root(mart)).parquet(*folders)
+        month_rows = month_rows.select(*schema.fieldNames())
+        loaded = {(r["pickup_year"], r["pickup_month"]): r["count"] for r in month_rows.groupBy(*PARTITIONS).count().collect()}
+        emptied = [p for p in periods if (p.year, p.month) not in loaded]
         if stats["rows_stamped"]:
             # The NULL-period rows are read from this table's own storage; the
             # checkpoint keeps them, so the write does not read what it replaces
             # and clearing their partition afterwards cannot lose them.
-            month_rows = month_rows.unionByName(stamped.checkpoint(eager=True))
+            first = {"pickup_year": F.lit(periods[0].year), "pickup_month": F.lit(periods[0].month)}
+            month_rows = month_rows.unionByName(current.where(no_period).withColumns(first).checkpoint(eager=True))
+            emptied = [p for p in emptied if p != periods[0]]
         # A month of a mart holds at most a few hundred rows, so one task writes it, sorted.
-        replace_partitions(month_rows.coalesce(1).sortWithinPartitions(*keys), self.path(mart), PARTITIONS)
-        rows_loaded = int(observed(obs).get("n", 0) or 0)
+        rows = month_rows.coalesce(1).sortWithinPartitions(*keys) if len(periods) == 1 else laid_out(month_rows, keys)
+        replace_partitions(rows, self.path(mart), PARTITIONS)
+        values = without(schema, PARTITIONS)
         if stats["rows_stamped"]:
             null_dir = f"{self.path(mart)}/pickup_year={DEFAULT_PARTITION}/pickup_month={DEFAULT_PARTITION}"
             clear_partition(self.spark, null_dir, values)
-        if rows_loaded == 0 and not stats["rows_stamped"]:
-            clear_partition(self.spark, f"{self.path(mart)}/pickup_year={period.year}/pickup_month={period.month}", values)
+        for p in emptied:
+            clear_partition(self.spark, f"{self.path(mart)}/pickup_year={p.year}/pickup_month={p.month}", values)
         self.refresh(mart)
+        rows_loaded = sum(loaded.values())
         return {
             "mart": mart,
             "rows_before": stats["rows_before"],

@@ -109,12 +109,28 @@ def run_month(spark: SparkSession, root: str, period: Period = MONTH) -> DataFra
 
 
 def backfill_months(spark: SparkSession, root: str) -> DataFrame:
-    """Run every delivered month into an empty lake; report the Silver partitions and mart rows."""
-    _, lake = _fresh(spark, "backfill")
-    stages.backfill(spark, trip_records(spark, root), lake, catalog_database=f"trip_lake_{uuid.uuid4().hex[:8]}")
+    """Run every delivered month into an empty lake and warehouse; report the Silver partitions and mart rows."""
+    run, lake = _fresh(spark, "backfill")
+    name = uuid.uuid4().hex[:8]
+    warehouse = Warehouse(spark, f"{run}/warehouse", f"trip_warehouse_{name}")
+    stages.backfill(spark, trip_records(spark, root), lake, catalog_database=f"trip_lake_{name}", warehouse=warehouse)
     return stages.partition_summary(lake)
 
 
+def catch_up_months(
+    spark: SparkSession, root: str, first: Period = Period(2024, 5), last: Period = Period(2025, 7)
+) -> DataFrame:
+    """Run all months of a range, delivered or not; report each outcome and what lake and warehouse hold then."""
+    run, lake = _fresh(spark, "catch-up")
+    wh = _seeded_warehouse(spark, root, run)
+    outcomes = stages.catch_up(spark, trip_records(spark, root), first, last, lake, wh)
+    keys = {"pickup_year": "src_year", "pickup_month": "src_month"}
+    for mart, name in (("daily_summary", "daily_rows"), ("hourly_demand", "hourly_rows")):
+        held = wh.read(mart).groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).withColumnsRenamed(keys)
+        outcomes = outcomes.join(held, list(keys.values()), "left")
+    return outcomes.fillna(0, ["daily_rows", "hourly_rows"])
+
+
 def _warehouse_for_month(spark: SparkSession, root: str, label: str, marts, period: Period):
     run, lake = _fresh(spark, label)
     stages.run_silver_stage(spark, _delivery(spark, root, period), period, lake)
@@ -285,6 +301,25 @@ SELECT pickup_year, pickup_month, count(*) AS silver_rows,
        count(DISTINCT (pickup_dayofweek, pickup_hour)) AS hourly_rows
 FROM in_period GROUP BY pickup_year, pickup_month
 """
+CATCH_UP_MONTHS_SQL = CLEAN_TRIPS_CTE + """,
+months AS (
+  SELECT CAST(year(d) AS INTEGER) AS y, CAST(month(d) AS INTEGER) AS m
+  FROM (SELECT unnest(generate_series(DATE '2024-05-01', DATE '2025-07-01', INTERVAL 1 MONTH)) AS d)
+),
+n AS (SELECT y, m, (SELECT count(*) FROM trip_records WHERE src_year = y AND src_month = m) AS delivered,
+             (SELECT count(*) FROM in_period WHERE src_year = y AND src_month = m) AS ours FROM months),
+first AS (SELECT min(y * 100 + m) AS p FROM n WHERE ours > 0)
+SELECT y, m, CASE WHEN delivered = 0 THEN 'not_delivered' WHEN ours = 0 THEN 'no_trips' ELSE 'loaded' END AS outcome, ours,
+       CASE WHEN ours = 0 THEN (SELECT count(*) FROM dw_daily_summary WHERE pickup_year = y AND pickup_month = m)
+            ELSE (SELECT count(DISTINCT pickup_dayofweek) FROM in_period WHERE src_year = y AND src_month = m)
+               + CASE WHEN y * 100 + m = p THEN (SELECT count(*) FROM dw_daily_summary WHERE pickup_year IS NULL AND pickup_month IS NULL)
+                      ELSE 0 END END AS daily_rows,
+       CASE WHEN ours = 0 THEN (SELECT count(*) FROM dw_hourly_demand WHERE pickup_year = y AND pickup_month = m)
+            ELSE (SELECT count(DISTINCT (pickup_dayofweek, pickup_hour)) FROM in_period WHERE src_year = y AND src_month = m)
+               + CASE WHEN y * 100 + m = p THEN (SELECT count(*) FROM dw_hourly_demand WHERE pickup_year IS NULL AND pickup_month IS NULL)
+                      ELSE 0 END END AS hourly_rows
+FROM n, first
+"""
 CATALOG_REGISTER_LAYERS_SQL = SYNC_PARTITIONS_CTE + """,
 layers AS (SELECT * FROM (VALUES
   ('bronze_trips', 'bronze/trips/', ['year', 'month']),

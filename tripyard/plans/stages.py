@@ -12,22 +12,31 @@ both marts (grouping sets) and writes them.
 
 from __future__ import annotations
 
+import logging
+import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.catalog import register_layers
-from tripyard.operators.clean import clean_trips
+from tripyard.operators.clean import clean_trips, in_period
 from tripyard.operators.landing import is_landed, land_deliveries, period_filter, periods_of
 from tripyard.operators.marts import both_marts, daily_of, hourly_of
-from tripyard.operators.quality import QualityReport, quality_report, report_from_metrics
+from tripyard.operators.quality import PASSED, QualityReport, quality_report, report_from_metrics
+from tripyard.operators.quarantine import failed_tests
 from tripyard.operators.warehouse import Warehouse
-from tripyard.schema import DELIVERY_KEYS, Period
+from tripyard.schema import DELIVERY_KEYS, SILVER_PARTITIONS, Period
 from tripyard.session import observed, work_dir
 from tripyard.sources import fs
 from tripyard.sources.lake import Lake
 
+logger = logging.getLogger(__name__)
+
+#: Months that a run over many takes at once; a run that stops loses the work on these at most.
+MONTHS_TOGETHER = 6
+LEDGER = "src_year int, src_month int, outcome string, silver_rows long"
+
 
 @dataclass
 class SilverResult:
@@ -177,6 +186,65 @@ def run_one_month(
     }
 
 
+def _reports(df: DataFrame, layer: str, by: list[str], **more: Column) -> dict[Period, dict]:
+    """A quality report of each month in one aggregation, with the aggregates ``more``."""
+    report = QualityReport(df, layer)
+    rows = df.groupBy(*by).agg(*report.aggregates(), *[c.alias(name) for name, c in more.items()]).collect()
+    return {Period(r[by[0]], r[by[1]]): report_from_metrics(report, r.asDict()) | {c: r[c] for c in more} for r in rows}
+
+
+def run_months(
+    spark: SparkSession, deliveries: DataFrame, periods: list[Period], lake: Lake, warehouse: Warehouse | None = None
+) -> dict[Period, dict]:
+    """All steps of ``run_one_month`` but the catalog, for several months together; returns their summaries.
+
+    Each step is one job over all these months, and replaces exactly them.
+    Quality is advisory here too.
+    """
+    land_deliveries(spark, deliveries, lake, periods)
+    raw = lake.read_deliveries(periods)
+    bronze = _reports(raw, "Bronze", DELIVERY_KEYS)
+    clean = clean_trips(raw, carry=DELIVERY_KEYS)
+    silver = _reports(clean, "Silver", DELIVERY_KEYS, silver_rows=F.count_if(in_period()))
+    lake.write_silver(clean.where(in_period()).drop(*DELIVERY_KEYS))
+    for p in periods:
+        if not silver.get(p, {}).get("silver_rows"):
+            lake.clear_silver_month(p)
+
+    trips = lake.read_silver_months(periods)
+    stored = _reports(trips, "Silver", SILVER_PARTITIONS)
+    work_dir(spark)
+    sets = both_marts(trips).checkpoint(eager=True)
+    counted = sets.groupBy(*SILVER_PARTITIONS).agg(
+        F.count_if(F.col("gid") == 1).alias("daily_summary"), F.count_if(F.col("gid") == 0).alias("hourly_demand")
+    )
+    gold = {Period(r["pickup_year"], r["pickup_month"]): r.asDict() for r in counted.collect()}
+    for mart, rows in (("daily_summary", daily_of(sets)), ("hourly_demand", hourly_of(sets))):
+        lake.write_gold(mart, rows)
+        for p in periods:
+            if p not in gold:
+                lake.clear_gold_month(mart, p)
+        if warehouse is not None:
+            warehouse.replace_months(mart, periods, lake)
+    return {
+        p: {
+            "src_year": p.year,
+            "src_month": p.month,
+            "silver_rows": silver.get(p, {}).get("silver_rows", 0),
+            "daily_rows": gold.get(p, {}).get("daily_summary", 0),
+            "hourly_rows": gold.get(p, {}).get("hourly_demand", 0),
+            "bronze_status": bronze[p]["status"] if p in bronze else PASSED,
+            "silver_status": silver[p]["status"] if p in silver else PASSED,
+            "stored_status": stored[p]["status"] if p in stored else PASSED,
+        }
+        for p in periods
+    }
+
+
+def _groups(periods: list[Period]) -> list[list[Period]]:
+    return [periods[k : k + MONTHS_TOGETHER] for k in range(0, len(periods), MONTHS_TOGETHER)]
+
+
 def backfill(
     spark: SparkSession,
     deliveries: DataFrame,
@@ -187,26 +255,75 @@ def backfill(
 ) -> list[Period]:
     """Run every pending month with all steps of ``run_one_month``; returns the months processed.
 
-    All pending months land in one write. Each month is then marked done under
-    ``<lake>/_runs/backfill/`` as soon as its own steps have finished, so a
-    restart after a stop resumes with the first unfinished month. Each delivery
-    contributes only its in-period rows, so the order of months never matters.
+    Months are taken in groups, each step being one job over a group. They are
+    marked done under ``<lake>/_runs/backfill/`` as soon as their group has
+    finished, so a restart after a stop resumes with the first unfinished group.
+    Each delivery contributes only its in-period rows, so the order of months
+    never matters.
     """
     periods = sorted(periods) if periods is not None else periods_of(deliveries)
     done_dir = f"{lake.root}/_runs/backfill"
     pending = [p for p in periods if not fs.has_marker(spark, f"{done_dir}/{p}")]
     for p in pending:
         require_delivery(spark, deliveries, p, lake)
-    if pending:
-        land_deliveries(spark, deliveries, lake, pending)
-    for p in pending:
-        run_one_month(spark, deliveries, p, lake, warehouse)
-        fs.write_marker(spark, f"{done_dir}/{p}")
+    for group in _groups(pending):
+        run_months(spark, deliveries, group, lake, warehouse)
+        for p in group:
+            fs.write_marker(spark, f"{done_dir}/{p}")
     if pending and catalog_database:
         register_layers(spark, catalog_database, lake.root)
     return pending
 
 
+LOADED, NO_TRIPS, NOT_DELIVERED = "loaded", "no_trips", "not_delivered"
+
+
+def read_ledger(lake: Lake) -> DataFrame:
+    """The outcome of every month that :func:`catch_up` has settled: ``src_year, src_month, outcome, silver_rows``."""
+    if not fs.exists(lake.spark, lake.ledger_root):
+        return lake.spark.createDataFrame([], LEDGER)
+    latest = F.max_by(F.struct("outcome", "silver_rows"), "run").alias("latest")
+    rows = lake.spark.read.schema(f"{LEDGER}, run long").json(lake.ledger_root)
+    return rows.groupBy(*DELIVERY_KEYS).agg(latest).select(*DELIVERY_KEYS, "latest.*")
+
+
+def catch_up(
+    spark: SparkSession, deliveries: DataFrame, first: Period, last: Period, lake: Lake, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Run all months from ``first`` to ``last`` that the lake's ledger does not have as loaded; returns the ledger.
+
+    Months without a delivery, and those whose delivery holds no valid trip of the
+    month, are entered in the ledger and logged before anything is written. They
+    change nothing and stop no other month; the next run tries them again. The
+    others are entered when their group has finished, so a stopped run keeps them.
+    """
+    settled = {Period(r["src_year"], r["src_month"]) for r in read_ledger(lake).where(F.col("outcome") == LOADED).collect()}
+    wanted, period = [], first
+    while period <= last:
+        wanted += [] if period in settled else [period]
+        period = period.next()
+    if not wanted:
+        return read_ledger(lake)
+    trips = deliveries.where(period_filter(wanted)).withColumn("ours", F.size(failed_tests()) == 0)
+    found = trips.groupBy(*DELIVERY_KEYS).agg(F.count_if("ours").alias("n")).collect()
+    found = {Period(r["src_year"], r["src_month"]): r["n"] for r in found}
+
+    def enter(rows: list[tuple]) -> None:
+        run = time.time_ns()
+        entries = spark.createDataFrame([(*row, run) for row in rows], f"{LEDGER}, run long")
+        entries.coalesce(1).write.mode("append").json(lake.ledger_root)
+
+    missing = [(p.year, p.month, NO_TRIPS if p in found else NOT_DELIVERED, 0) for p in wanted if not found.get(p)]
+    for year, month, outcome, _ in missing:
+        logger.error("month %04d-%02d: %s", year, month, outcome.replace("_", " "))
+    if missing:
+        enter(missing)
+    for group in _groups([p for p in wanted if found.get(p)]):
+        done = run_months(spark, deliveries, group, lake, warehouse)
+        enter([(p.year, p.month, LOADED, done[p]["silver_rows"]) for p in group])
+    return read_ledger(lake)
+
+
 def partition_summary(lake: Lake) -> DataFrame:
     """Rows per stored Silver month with the month's Gold mart rows."""
     keys = ["pickup_year", "pickup_month"]

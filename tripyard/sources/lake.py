@@ -88,6 +88,10 @@ class Lake:
     def landed_root(self) -> str:
         return f"{self.root}/bronze/landed"
 
+    @property
+    def ledger_root(self) -> str:
+        return f"{self.root}/_runs/ledger"
+
     @property
     def silver_root(self) -> str:
         return f"{self.root}/silver/trips"
@@ -125,6 +129,24 @@ class Lake:
         """One landed delivery by path: its own columns, no period columns."""
         return self.spark.read.parquet(self.bronze_dir(p))
 
+    def delivery_schemas(self, periods) -> dict[Period, T.StructType]:
+        """The columns of each landed delivery, as its files have them."""
+        present = [p for p in periods if fs.exists(self.spark, self.bronze_dir(p))]
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            return dict(zip(present, pool.map(lambda p: self.read_delivery(p).schema, present)))
+
+    def stored_type_differences(self, periods) -> DataFrame:
+        """Columns that deliveries store in different types: ``column_name, stored_type, deliveries``.
+
+        Names are compared ignoring case, as in :meth:`read_deliveries`.
+        """
+        found: dict[str, dict[str, list[str]]] = {}
+        for p, schema in self.delivery_schemas(periods).items():
+            for f in schema:
+                found.setdefault(f.name.lower(), {}).setdefault(f.dataType.simpleString(), []).append(str(p))
+        rows = [(c, kind, months) for c, types in found.items() if len(types) > 1 for kind, months in types.items()]
+        return self.spark.createDataFrame(rows, "column_name string, stored_type string, deliveries array<string>")
+
     def read_deliveries(self, periods) -> DataFrame:
         """Several landed deliveries with their period, in the raw schema.
 
@@ -134,16 +156,14 @@ class Lake:
         schemas are read together, and each group is conformed to the raw
         schema before the groups are unioned.
         """
-        present = [p for p in periods if fs.exists(self.spark, self.bronze_dir(p))]
-        if not present:
+        schemas = self.delivery_schemas(periods)
+        if not schemas:
             return self.spark.createDataFrame([], T.StructType(
                 [T.StructField("src_year", T.IntegerType()), T.StructField("src_month", T.IntegerType())]
                 + RAW_SCHEMA.fields
             ))
-        with ThreadPoolExecutor(max_workers=min(16, len(present))) as pool:
-            schemas = list(pool.map(lambda p: self.read_delivery(p).schema, present))
         groups: dict[str, tuple[T.StructType, list]] = {}
-        for p, schema in zip(present, schemas):
+        for p, schema in schemas.items():
             groups.setdefault(schema.json(), (schema, []))[1].append(p)
         frames = []
         for schema, months in groups.values():
