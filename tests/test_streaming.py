@@ -1,6 +1,7 @@
 """Streaming ingest: final results, and restarts that neither lose nor repeat rows."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -78,3 +79,23 @@ def test_half_landed_month_is_streamed_once_and_shares_silver_with_batches(spark
     assert_same_rows(rows_of_spark(lake.read_silver().select(*SILVER_COLUMNS)), rows_of_spark(expected))
     streamed = clean.where(period_filter([first, second])).where("pickup_date IS NOT NULL").count()
     assert read_hourly_counts(spark, out).agg(F.sum("total_trips")).first()[0] == streamed
+
+
+def test_month_delivered_as_a_file_is_streamed_once(spark, sf0001):
+    trips = trip_records(spark, sf0001)
+    month = _periods(trips)[0]
+    run = tempfile.mkdtemp(prefix="stream-file-")
+    lake = Lake(spark, os.path.join(run, "lake"))
+    rows = trips.where(period_filter([month]))
+    rows.drop("src_year", "src_month").coalesce(1).write.parquet(os.path.join(run, "sent"))
+    (part,) = [f for f in os.listdir(os.path.join(run, "sent")) if f.endswith(".parquet")]
+    os.makedirs(lake.bronze_dir(month))
+    shutil.copy(os.path.join(run, "sent", part), os.path.join(lake.bronze_dir(month), f"trips_{month}.parquet"))
+    for _ in range(2):
+        assert land_deliveries(spark, trips, lake, [month]).first()["action"] == "skipped"
+        start_silver_ingest(lake, os.path.join(run, "silver")).awaitTermination()
+        start_hourly_counts(lake, os.path.join(run, "counts"), os.path.join(run, "hourly")).awaitTermination()
+    assert lake.read_silver().count() == clean_trips(rows, carry=["src_year", "src_month"]).where(in_period()).count() > 0
+    counted = read_hourly_counts(spark, os.path.join(run, "counts")).agg(F.sum("total_trips")).first()[0]
+    assert counted == clean_trips(rows).where("pickup_date IS NOT NULL").count()
+    assert spark.read.json(lake.landed_root).count() == 1

@@ -78,7 +78,12 @@ def land_deliveries(
     """
     periods = sorted(periods) if periods is not None else periods_of(deliveries)
     done = complete_in_listing(listing, periods) if listing is not None and periods else set()
-    done |= {p for p in periods if is_landed(spark, lake, p)}
+    here = [p for p in periods if is_landed(spark, lake, p)]
+    done |= set(here)
+    # Months that were put in place as files are new to the streams.
+    unknown = set(here) - lake.read_landed() if here else ()
+    if unknown:
+        lake.log_landed(sorted(unknown))
     to_land = [p for p in periods if p not in done]
     counts: dict[Period, int] = {}
     if to_land:

@@ -243,6 +243,13 @@ class Lake:
         months = self.spark.createDataFrame([(p.year, p.month) for p in periods], "year int, month int")
         months.coalesce(1).write.mode("append").option("maxRecordsPerFile", 1).json(self.landed_root)
 
+    def read_landed(self) -> set[Period]:
+        """The months that the log of landed months has."""
+        if not fs.exists(self.spark, self.landed_root):
+            return set()
+        months = self.spark.read.schema("year int, month int").json(self.landed_root).distinct()
+        return {Period(r["year"], r["month"]) for r in months.collect()}
+
     def write_silver(self, in_period: DataFrame) -> None:
         replace_partitions(in_period, self.silver_root, SILVER_PARTITIONS)
 
