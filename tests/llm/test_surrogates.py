@@ -83,3 +83,34 @@ def test_similar_clean_numbers_stay():
 
 def test_empty_table(make_docs):
     assert pseudonymised(make_docs([]), KEY).count() == 0
+
+
+def test_names_keep_their_words(make_docs):
+    rows = [
+        (1, "Mr John Paul Smith came. Smith left, and Paul Smith too. JOHN stayed; Smithson and smith did not."),
+        (2, "Mr Smith met Frau Eva von der Heide. Heide knew Mrs Smith-Jones and Dr. Smith."),
+        (3, "Smith is a trade here."),
+        (4, "Mr J. Smith " + "and so on " * 50_000 + "Smith"),
+    ]
+    got = {k: v[0] for k, v in by_id(pseudonymised(make_docs(rows + rows[:1]), KEY), "text").items()}
+    john, paul, smith = re.match(r"Mr (\S+) (\S+) (\S+) came", got[1]).groups()
+    assert got[1] == f"Mr {john} {paul} {smith} came. {smith} left, and {paul} {smith} too. JOHN stayed; Smithson and smith did not."
+    eva, heide, double = re.search(r"Frau (\S+) von der (\S+)\. .* Mrs (\S+) and", got[2]).groups()
+    assert got[2] == f"Mr {smith} met Frau {eva} von der {heide}. {heide} knew Mrs {double} and Dr. {smith}."
+    assert got[3] == rows[2][1] and got[4].endswith(f"so on {smith}") and got[4].split(" ")[2] == smith
+    new = [john, paul, smith, eva, heide, double]
+    assert len({*new, "John", "Paul", "Smith", "Eva", "Heide", "Smith-Jones"}) == 12
+    assert {john, paul} < set(GIVEN_NAMES["m", "latin"]) and eva in GIVEN_NAMES["f", "latin"]
+
+
+def test_people_of_a_corpus_stay_distinct(make_docs):
+    given = [f"{a}{b}" for a in "ABCDE" for b in ("lan", "rik", "mon", "vid")] + GIVEN_NAMES["m", "latin"]
+    people = [f"{g} {s}" for k, g in enumerate(given) for s in ("Li", "Wu", f"Ng{'abcdefgh'[k % 8]}")]
+    got = by_id(pseudonymised(make_docs([(k, f"Mr {p} is here") for k, p in enumerate(people)]), KEY), "text")
+    new = [got[k][0][3:-8] for k in range(len(people))]
+    assert len(set(new)) == len(people) and not set(new) & set(people)
+    words = {}
+    for old, made in zip(people, new):
+        for a, b in zip(old.split(" "), made.split(" ")):
+            assert words.setdefault(a, b) == b
+    assert len(set(words.values())) == len(words)

@@ -5,6 +5,10 @@ it is written, and different ones get different surrogates. A surrogate follows
 from the key and the entity alone. The distinct entities of the corpus are then
 checked: where two share a surrogate, or a surrogate is somebody's real entity,
 one of them gets the next. Only these exceptions are joined to documents.
+
+Names are found behind titles, and from then on each of their words counts: "Mr
+John Smith", "Mr Smith" and a later "Smith" or "John" in the same text get the
+same words again. Given names and surnames have surrogates of their own.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.texts import readable, staged, text_key
 
-#: Titles by the gender they tell. Names are looked for behind titles only.
+#: Titles by the gender they tell. A person's name has to stand behind a title once in a text.
 TITLES = {
     "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"],
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"],
@@ -41,6 +45,10 @@ SCRIPT_LETTERS = {"latin": "abcdefghijklmnoprstuvwz", "cyrillic": "абвгде
 #: Attempts at a surrogate of one length before it grows by a letter.
 ATTEMPTS_PER_LENGTH = 3
 
+#: Small words inside surnames; they stay as they are.
+PARTICLES = ["al", "bin", "da", "de", "del", "der", "di", "la", "le", "van", "von", "zu"]
+_NAME = r"(?:[^\W\d_a-z]\.|[^\W\d_a-z]\w*(?:['’-]\w+)+|[^\W\d_a-z]\w+)"
+_NAME_WORD = re.compile(rf"(?<!\w){_NAME}")
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 PATTERNS = {
     "email": re.compile(r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
@@ -54,7 +62,7 @@ PATTERNS = {
     "card15": re.compile(r"3(?<![\d.+-]3)[47]\d\d(?:\d{11}|([ -])\d{6}\1\d{5})(?![\d-])"),
     "ip": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)"),
     "ip6": re.compile(r"[23Ff](?<![\w:.].)[0-9A-Fa-f]{0,3}:(?:[0-9A-Fa-f]{0,4}:){1,6}[0-9A-Fa-f]{0,4}(?![\w:])"),
-    "name": re.compile(rf"\b({'|'.join(_GENDER)})(\.? )([^\W\d_a-z]\w+(?: [^\W\d_a-z]\w+)?)"),
+    "name": re.compile(rf"\b({'|'.join(_GENDER)})(\.? )({_NAME}(?:(?: (?:{'|'.join(PARTICLES)}))* {_NAME}){{0,3}})"),
 }
 #: A character without which a text holds none of the kind.
 _NEEDED = {"email": "@", "phone": "+", "ip": ".", "ip6": ":"}
@@ -82,19 +90,52 @@ def _identity(pattern: str, written: str) -> str | None:
     return "1" + digits if pattern == "national" and len(digits) == 10 and digits[0] != "0" else digits
 
 
+def _name_parts(gender: str, name: str) -> list[str]:
+    """An identity for each word of a full name: ``gender:given name``, ``:surname``, or ``-`` for a particle."""
+    *given, last = name.split(" ")
+    surname = next((k for k, word in enumerate(given) if word in PARTICLES), len(given))
+    parts = [f"{gender}:{w.casefold()}" if k < surname else f":{w.casefold()}" for k, w in enumerate([*given, last])]
+    return ["-" if w in PARTICLES else part for w, part in zip([*given, last], parts)]
+
+
+def _mentions(text: str, titled: list[re.Match]) -> list[tuple[int, int, str, str]]:
+    """All places with words of the names behind titles; the identity has that of each word."""
+    found, meaning = [], {}
+    for m in titled:
+        parts = _name_parts(_GENDER[m[1]], m[3])
+        found.append((m.start(3), m.end(3), "name", " ".join(parts)))
+        for word, part in zip(m[3].split(" "), parts):
+            # A word that is somebody's surname is read as such where it stands alone.
+            if part != "-" and not word.endswith(".") and (part[0] == ":" or word not in meaning):
+                meaning[word] = part
+    covered, others = iter(sorted(found)), []
+    current = next(covered, None)
+    for m in _NAME_WORD.finditer(text) if meaning else ():
+        while current and current[1] <= m.start():
+            current = next(covered, None)
+        if m[0] not in meaning or (current and m.start() >= current[0]):
+            continue
+        if others and others[-1][1] + 1 == m.start() and text[m.start() - 1] == " ":
+            first, _, kind, parts = others.pop()
+            others.append((first, m.end(), kind, f"{parts} {meaning[m[0]]}"))
+        else:
+            others.append((m.start(), m.end(), "name", meaning[m[0]]))
+    return found + others
+
+
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """``(start, stop, kind, identity)`` of all entities in order; the identity leaves out how they are written."""
     found = []
     for kind, pattern in PATTERNS.items():
         if _NEEDED.get(kind, "") not in text:
             continue
+        if kind == "name":
+            found += _mentions(text, list(pattern.finditer(text)))
+            continue
         for m in pattern.finditer(text):
-            if kind == "name":
-                found.append((m.start(3), m.end(3), kind, f"{_GENDER[m[1]]}:{m[3].casefold()}"))
-            else:
-                identity = _identity(kind, m[0])
-                if identity is not None:
-                    found.append((m.start(), m.end(), _SAME_KIND.get(kind, kind), identity))
+            identity = _identity(kind, m[0])
+            if identity is not None:
+                found.append((m.start(), m.end(), _SAME_KIND.get(kind, kind), identity))
     out: list[tuple[int, int, str, str]] = []
     for one in sorted(found, key=lambda e: (e[0], -e[1])):
         if not out or one[0] >= out[-1][1]:
@@ -134,7 +175,8 @@ def _reshaped(text: str, draw: Callable[[int], int]) -> str:
 def surrogate(key: bytes, kind: str, identity: str, attempt: int = 0) -> str:
     """The identity that stands in for another one; every attempt gives a new one.
 
-    Mailboxes and surnames gain a letter every few attempts, so free ones never run out.
+    Mailboxes and surnames gain a letter every few attempts, and given names another
+    name, so free ones never run out.
     """
     draw = _draws(key, kind, identity, attempt)
     more = "x" * (attempt // ATTEMPTS_PER_LENGTH)
@@ -157,9 +199,10 @@ def surrogate(key: bytes, kind: str, identity: str, attempt: int = 0) -> str:
     if kind == "ip":
         return ".".join(str(n) for n in (11 + draw(115), draw(256), draw(256), 1 + draw(254)))
     gender, _, name = identity.partition(":")
-    *given, last = name.split(" ")
+    if not gender:
+        return f":{_reshaped(name + more, draw)}"
     names = GIVEN_NAMES[gender, _script(name)]
-    return f"{gender}:{' '.join([*(names[draw(len(names))].casefold() for _ in given), _reshaped(last + more, draw)])}"
+    return f"{gender}:{'-'.join(names[draw(len(names))].casefold() for _ in more + 'x')}"
 
 
 def _as_written(written: str, kind: str, made: str) -> str:
@@ -169,18 +212,28 @@ def _as_written(written: str, kind: str, made: str) -> str:
         return re.sub(r"\d", lambda _: next(digits), written)
     if kind == "name":
         made = made.partition(":")[2].title()
-        return made.upper() if written.isupper() else made
+        return f"{made[0]}." if written.endswith(".") else made.upper() if written.isupper() else made
     if kind == "email" and len(made) == len(written):
         return "".join(m.upper() if w.isupper() else m for w, m in zip(written, made))
     return made
 
 
+def _stand_in(key: bytes, written: str, kind: str, identity: str, attempts: dict[str, int]) -> str:
+    """What replaces an entity as it is written; ``attempts`` has those whose first surrogate is taken."""
+    one = lambda text, part: _as_written(text, kind, surrogate(key, kind, part, attempts.get(f"{kind}:{part}", 0)))
+    if kind != "name":
+        return one(written, identity)
+    return " ".join(w if part == "-" else one(w, part) for w, part in zip(written.split(" "), identity.split(" ")))
+
+
 def _exceptions(docs: DataFrame, key: bytes) -> DataFrame:
     """``(doc_id, text_key, attempts)`` of documents with an entity whose first surrogate is taken."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(k, *e[2:]) for k, t in enumerate(readable(batch.column("text")).to_pylist()) for e in entities(t)]
+            texts = enumerate(readable(batch.column("text")).to_pylist())
+            found = [(k, kind, identity) for k, t in texts for _, _, kind, identity in entities(t)]
+            found = [(k, kind, part) for k, kind, whole in found for part in (whole.split(" ") if kind == "name" else [whole]) if part != "-"]
             row = pa.array([f[0] for f in found], pa.int64())
             kinds, names = (pa.array([f[k] for f in found], pa.string()) for k in (1, 2))
             own = [batch.column(c).take(row) for c in ("doc_id", "text_key")]
@@ -215,7 +268,8 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
 
     ``docs`` needs columns ``doc_id`` and ``text``; ``key`` has up to 64 bytes.
     ``entities`` lists ``(kind, start, stop)`` in code points of the new text.
-    Null texts stay null. Rows that repeat are treated alike.
+    Null texts stay null. Rows that repeat are treated alike, and an empty table
+    gives an empty result. A column ``entities`` that ``docs`` has is replaced.
     """
     exceptions = staged(_exceptions(docs, key), "surrogate-exceptions")
     e = exceptions.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("attempts").alias("_attempts"))
@@ -231,8 +285,7 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
             for text, later in zip(readable(batch.column("text")).to_pylist(), batch.column("_attempts").to_pylist()):
                 attempts, parts, places, at, size = dict(later or ()), [], [], 0, 0
                 for start, stop, kind, identity in entities(text):
-                    made = surrogate(key, kind, identity, attempts.get(f"{kind}:{identity}", 0))
-                    new = _as_written(text[start:stop], kind, made)
+                    new = _stand_in(key, text[start:stop], kind, identity, attempts)
                     parts += [text[at:start], new]
                     size += start - at
                     places.append({"kind": kind, "start": size, "stop": size + len(new)})
