@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 import pyspark.sql.functions as F
 
+from tripyard.llm import toxicity
 from tripyard.llm.toxicity import document_scores, fit, score, train
 
 # Invented insults and filler words; no real text.
@@ -54,3 +56,21 @@ def test_held_out_accuracy(spark, sf001):
     scored = score(docs.select("doc_id", "text"), fit(docs, labels.where(~held_out)))
     right = scored.join(labels.where(held_out), "doc_id").select(((F.col("score") >= 0.5) == (F.col("toxic") == 1)).cast("int").alias("ok"))
     assert right.agg(F.avg("ok")).first()[0] > 0.9
+
+
+def test_word_scores_like_a_loop_over_subsequences():
+    rng = random.Random(6)
+    model = toxicity.WordModel(np.random.default_rng(1).normal(size=toxicity.LETTERS**3).astype(np.float32), 0.3)
+    words = [bytes([toxicity.START, *(rng.randrange(1, 27) for _ in range(rng.randrange(1, 12)))]) for _ in range(80)]
+
+    def looped(word):
+        total, square = 0.0, 1e-3
+        for i in range(len(word)):
+            for j in range(i + 1, len(word)):
+                for k in range(j + 1, min(i + 5, len(word) - 1) + 1):
+                    weight = toxicity.DECAY ** (k - i + 1)
+                    total += weight * model.weights[(word[i] * toxicity.LETTERS + word[j]) * toxicity.LETTERS + word[k]]
+                    square += weight**2
+        return total / square**0.5 + model.bias
+
+    assert np.allclose(toxicity.word_scores(model, *toxicity._flat(words)), [looped(w) for w in words], atol=1e-4)

@@ -22,22 +22,20 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
 
 
-def _shared(traits: DataFrame, *by: str) -> DataFrame:
-    """Values of the columns ``by`` that more than one row has."""
-    return traits.groupBy(*by).count().where("count > 1").select(*by)
-
-
 def surviving_groups(docs: DataFrame) -> DataFrame:
-    """``(size, prefix)`` of the texts that length and prefix hash cannot tell apart."""
+    """``(size, prefix)`` of the texts that length and prefix hash cannot tell apart.
+
+    Rows are counted by both traits before anything is shuffled by length, so that
+    a common length is a few counts and not all of its rows.
+    """
     plain = normalised(F.col("text"))
-    traits = staged(
-        docs.select(plain.alias("plain")).select(
-            F.octet_length("plain").alias("size"), F.xxhash64(F.substring("plain", 1, PREFIX_CHARS)).alias("prefix")
-        ),
-        "text-traits",
+    traits = docs.select(plain.alias("plain")).select(
+        F.octet_length("plain").alias("size"), F.xxhash64(F.substring("plain", 1, PREFIX_CHARS)).alias("prefix")
     )
-    by_length = traits.join(_shared(traits, "size"), "size", "left_semi")
-    return staged(_shared(by_length, "size", "prefix"), "shared-prefixes")
+    counts = staged(traits.groupBy("size", "prefix").count(), "text-traits")
+    shared_lengths = counts.groupBy("size").agg(F.sum("count").alias("rows")).where("rows > 1").select("size")
+    shared = counts.where("count > 1").join(shared_lengths, "size", "left_semi")
+    return staged(shared.select("size", "prefix"), "shared-prefixes")
 
 
 def exact_duplicates(docs: DataFrame, carried: dict[str, Column] | None = None) -> DataFrame:

@@ -278,7 +278,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> WordModel:
 
 
 def score(docs: DataFrame, model: WordModel) -> DataFrame:
-    """``docs`` without ``text`` and with a column ``score`` from 0 to 1; null texts count as empty and score lowest."""
+    """``docs`` without ``text`` and with a column ``score`` from 0 to 1, which replaces one of that name.
+
+    Null texts count as empty and score lowest. Every row gets its score, repeated
+    ones too; an empty table gives an empty result.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     others = [c for c in docs.columns if c not in ("text", "score")]
 
