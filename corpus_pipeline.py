@@ -2,6 +2,11 @@
 
 Each stage gets the documents that the one before has kept and returns those
 that it keeps; the last returns their tokens.
+
+In all stages a null text counts as an empty one. Such texts are not toxic, are
+copies of each other, have no near copies or benchmark passages, and have no
+tokens. Of rows that repeat id and text, one stays. Further columns pass through
+unchanged, whatever their names, up to the last stage. No documents give none.
 """
 
 from __future__ import annotations
@@ -18,8 +23,8 @@ from tripyard.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the folder's labels does not call toxic."""
     model = toxicity.fit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    scored = toxicity.score(docs.withColumn("_text", F.col("text")), model)
-    return scored.where("score < 0.5").withColumnRenamed("_text", "text").select(*docs.columns)
+    scored = toxicity.score(docs.select(F.struct(*docs.columns).alias("document"), "text"), model)
+    return scored.where("score < 0.5").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tripyard.operators.catalog import (
     add_new_columns,
     deprecate_partitions,
     register_layers,
+    register_month,
     stale_partition_specs,
 )
 from tripyard.operators.landing import land_deliveries, period_filter, periods_of
@@ -277,6 +278,17 @@ def test_catalog_column_widens_when_later_months_need_it(spark):
         assert properties[CONFLICTS_PROPERTY] == "weight string"
 
 
+def test_registering_one_month_keeps_the_others_readable(spark):
+    lake = new_lake(spark)
+    edge = edge_frame(spark).drop("src_year", "src_month").limit(1)
+    db = f"lake_{uuid.uuid4().hex[:8]}"
+    for month, value in ((1, F.lit(2).cast("bigint")), (2, F.lit(2.75)), (3, F.lit(3).cast("bigint"))):
+        edge.withColumn("weight", value).write.parquet(lake.bronze_dir(Period(2023, month)))
+        register_month(spark, db, lake.root, Period(2023, month))
+        assert spark.sql(f"SHOW PARTITIONS `{db}`.`bronze_trips`").count() == month
+    assert sorted(r["weight"] for r in spark.table(f"`{db}`.`bronze_trips`").collect()) == [2.0, 2.75, 3.0]
+
+
 def test_type_drift_gives_same_silver_schema(spark):
     edge = edge_frame(spark)
     as_bigint = edge.withColumn("passenger_count", F.col("passenger_count").cast("bigint"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.functions.casts import cast_column
-from tripyard.schema import DAILY_SCHEMA, HOURLY_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
+from tripyard.schema import DAILY_SCHEMA, HOURLY_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA, Period
 from tripyard.sources import fs
 from tripyard.sources.listing import TABLE_ROOTS
 
@@ -140,16 +140,52 @@ def widen_columns(spark: SparkSession, table: str, types: dict[str, T.DataType])
     by = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     columns = ", ".join(f"`{f.name}` {types.get(f.name.lower(), f.dataType).simpleString()}" for f in spark.table(table).schema)
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    places = {p: _location(spark, table, p) for p in parts}
+    deprecated = _listed(spark, table, DEPRECATED_PROPERTY)
     spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({', '.join(by)}) LOCATION '{about['Location']}'")
     if parts:
-        spark.sql(f"ALTER TABLE {table} ADD {' '.join(f'PARTITION ({_partition_values(p)})' for p in parts)}")
+        added = (f"PARTITION ({_partition_values(p)}) LOCATION '{place}'" for p, place in places.items())
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+    deprecate_partitions(spark, table, deprecated)
+
+
+def _location(spark: SparkSession, table: str, spec: str) -> str:
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION ({_partition_values(spec)})")
+    return about.where("col_name = 'Location'").first()["data_type"]
 
 
 def _partition_values(spec: str) -> str:
     return ", ".join("`{}` = '{}'".format(*part.split("=", 1)) for part in spec.split("/"))
 
 
+def register_month(spark: SparkSession, database: str, lake_root: str, period: Period) -> None:
+    """Register one month's partitions in all layers.
+
+    Other months are looked at only if this one widens a column, since their
+    files then have another type than the table.
+    """
+    values = {"year": f"{period.year:04d}", "month": f"{period.month:02d}", "pickup_year": period.year, "pickup_month": period.month}
+    for t, location in create_layer_tables(spark, database, lake_root):
+        name = f"`{database}`.`{t.name}`"
+        spec = "/".join(f"{c}={values[c]}" for c, _ in t.partitions)
+        folder = f"{location.rstrip('/')}/{spec}"
+        if fs.has_data_files(spark, folder):
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({_partition_values(spec)})")
+            before = dict(spark.table(name).dtypes)
+            settle_types(spark, name, {spec: folder}, f"{lake_root.rstrip('/')}/typed/{t.name}")
+            if any(before.get(c, kind) != kind for c, kind in spark.table(name).dtypes):
+                register_layers(spark, database, lake_root)
+            deprecate_partitions(spark, name, [s for s in _listed(spark, name, DEPRECATED_PROPERTY) if s != spec])
+            spark.catalog.refreshTable(name)
+
+
+def _listed(spark: SparkSession, table: str, name: str) -> list[str]:
+    """The entries of a table property that holds a list."""
+    found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return [entry for entry in found.get(name, "").split(",") if entry]
+
+
 def settle_types(spark: SparkSession, table: str, folders: dict[str, str], copies: str) -> None:
     """Make every partition of ``table`` readable, whatever types its files have.
 
@@ -168,7 +204,8 @@ def settle_types(spark: SparkSession, table: str, folders: dict[str, str], copie
     with ThreadPoolExecutor(max_workers=16) as pool:
         schemas = dict(zip(folders, pool.map(lambda f: spark.read.parquet(f).schema, folders.values())))
     own = {f.name.lower(): f.dataType for f in spark.table(table).schema}
-    types, names, conflicts = dict(own), {}, set()
+    known = set(_listed(spark, table, CONFLICTS_PROPERTY)) if len(folders) == 1 else set()
+    types, names, conflicts = dict(own), {}, known
     for field in (f for spec in sorted(schemas) for f in schemas[spec]):
         key = field.name.lower()
         names.setdefault(key, field.name)

@@ -62,6 +62,11 @@ def is_landed(spark: SparkSession, lake: Lake, period: Period) -> bool:
     return fs.has_marker(spark, folder) or fs.exists(spark, delivered)
 
 
+def stored_rows(lake: Lake, period: Period) -> int:
+    """Rows of a month in Bronze, taken from what its files say of themselves."""
+    return lake.read_delivery(period).count() if fs.exists(lake.spark, lake.bronze_dir(period)) else 0
+
+
 def land_deliveries(
     spark: SparkSession,
     deliveries: DataFrame,
@@ -87,19 +92,19 @@ def land_deliveries(
     to_land = [p for p in periods if p not in done]
     counts: dict[Period, int] = {}
     if to_land:
-        rows = deliveries.where(period_filter(to_land))
-        counts = {
-            Period(r.src_year, r.src_month): r["n"]
-            for r in rows.groupBy(*DELIVERY_KEYS).agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        out = rows.withColumns(
+        out = deliveries.where(period_filter(to_land)).withColumns(
             {
                 "year": F.lpad(F.col("src_year").cast("string"), 4, "0"),
                 "month": F.lpad(F.col("src_month").cast("string"), 2, "0"),
             }
         ).drop(*DELIVERY_KEYS)
+        if len(to_land) > 1:
+            # Rows of many months lie mixed, and each task would write a small file for every one of them.
+            # Spark splits large months over several tasks again.
+            out = out.hint("rebalance", "year", "month")
         replace_partitions(out, lake.bronze_root, ["year", "month"])
-        landed = [p for p in to_land if counts.get(p, 0) > 0]
+        counts = {p: n for p in to_land if (n := stored_rows(lake, p))}
+        landed = sorted(counts)
         if landed:
             # Logged before the markers: a stop in between lands and logs the month again, which streams allow.
             lake.log_landed(landed)

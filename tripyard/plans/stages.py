@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators.catalog import register_layers
+from tripyard.operators.catalog import register_layers, register_month
 from tripyard.operators.clean import clean_trips, in_period
 from tripyard.operators.landing import is_landed, land_deliveries, period_filter, periods_of
 from tripyard.operators.marts import both_marts, daily_of, hourly_of
@@ -167,7 +167,7 @@ def run_one_month(
     stored = check_stored(lake, period).first()
     gold = run_gold_stage(spark, lake, period)
     if catalog_database:
-        register_layers(spark, catalog_database, lake.root)
+        register_month(spark, catalog_database, lake.root, period)
     if warehouse is not None:
         warehouse.load_all(period, lake)
     return {
