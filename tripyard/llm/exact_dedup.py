@@ -73,6 +73,8 @@ def exact_duplicates(docs: DataFrame, carried: dict[str, Column] | None = None)
         .groupBy("content")
         .agg(F.max_by("doc_id", rank).alias("keep_id"), F.count("*").alias("group_size"))
     )
+    # As a table of its own, it lets Spark share out the rows of a large group of copies in the join below.
+    best = staged(best, "text-groups")
     alone = looked.where("content IS NULL").select(
         "doc_id",
         "text_key",
