@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.operators.clean import in_period_trips
@@ -42,15 +42,13 @@ def demand_forecast(deliveries: DataFrame, period: Period) -> DataFrame:
     earlier = deliveries.where(_before(period))
     past = _hourly_trips(earlier, earlier.select(*DELIVERY_KEYS).distinct()).withColumn("weekday", F.dayofweek("pickup_date"))
     cells = past.groupBy("weekday", "pickup_hour").agg(F.sum("trips").alias("trips"), F.count("*").alias("dates"))
-    rate = lambda: F.sum("trips") / F.sum("dates")
-    weekdays = cells.groupBy("weekday").agg(rate().alias("of_weekday"))
-    hours = cells.groupBy("pickup_hour").agg(rate().alias("of_hour"))
-    overall = cells.agg(rate().alias("of_all")).withColumn("pickup_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    usual = F.coalesce(F.try_divide(F.col("of_weekday") * F.col("of_hour"), F.col("of_all")), F.lit(0.0))
-    learnt = (
-        cells.join(weekdays, "weekday")
-        .join(hours.join(overall, "pickup_hour"), "pickup_hour")
-        .select("weekday", "pickup_hour", ((F.col("trips") + PRIOR_DATES * usual) / (F.col("dates") + PRIOR_DATES)).alias("expected_trips"))
+    # At most 168 rows from here on.
+    rate = lambda *by: F.sum("trips").over(Window.partitionBy(*by)) / F.sum("dates").over(Window.partitionBy(*by))
+    usual = F.coalesce(F.try_divide(rate("weekday") * rate("pickup_hour"), rate(F.lit(0))), F.lit(0.0))
+    learnt = cells.withColumn("usual", usual).select(
+        "weekday",
+        "pickup_hour",
+        ((F.col("trips") + PRIOR_DATES * F.col("usual")) / (F.col("dates") + PRIOR_DATES)).alias("expected_trips"),
     )
     month = deliveries.sparkSession.createDataFrame([(period.year, period.month)], "src_year int, src_month int")
     own = deliveries.where((F.col("src_year") == period.year) & (F.col("src_month") == period.month))
