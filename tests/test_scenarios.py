@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tests.conftest import assert_same_rows, rows_of_spark
 from tests.rows import RAW_WITH_PERIOD, edge_frame, raw_row
+from tripyard.operators import warehouse
 from tripyard.operators.catalog import (
     DEPRECATED_PROPERTY,
     CONFLICTS_PROPERTY,
@@ -22,7 +23,7 @@ from tripyard.operators.catalog import (
 from tripyard.operators.landing import land_deliveries, period_filter, periods_of
 from tripyard.operators.warehouse import Warehouse
 from tripyard.plans import stages
-from tripyard.schema import SILVER_SCHEMA, Period
+from tripyard.schema import DAILY_SCHEMA, SILVER_SCHEMA, Period
 from tripyard.sources import fs
 from tripyard.sources.lake import Lake
 from tripyard.sources.tables import trip_records
@@ -351,6 +352,37 @@ def test_failed_warehouse_load_keeps_old_month(spark):
     assert sorted(rows_of_spark(wh.read("daily_summary"))) == before
 
 
+@pytest.mark.parametrize("step", ["write_marker", "find"])
+def test_old_warehouse_month_stays_when_the_switch_fails(spark, monkeypatch, step):
+    lake = new_lake(spark)
+    stages.run_silver_stage(spark, edge_frame(spark), FEB, lake)
+    stages.run_gold_stage(spark, lake, FEB)
+    wh = _warehouse(spark, lake)
+    old = [(2024, 2, 3, 9, 90.0, 10.0, 1.0, 1.0), (None, None, 4, 1, 5.0, 3.0, 0.0, 1.0)]
+    wh.import_rows("daily_summary", spark.createDataFrame(old, DAILY_SCHEMA))
+    find = warehouse.fs.find
+
+    def fail(session, path):
+        if step == "find" and not path.endswith("load=*"):
+            return find(session, path)
+        raise OSError("storage is gone")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(warehouse.fs, step, fail)
+        # Spark's own marker would complete the load before ours fails.
+        spark.sparkContext._jsc.hadoopConfiguration().set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        try:
+            with pytest.raises(OSError):
+                wh.replace_month("daily_summary", FEB, lake)
+        finally:
+            spark.sparkContext._jsc.hadoopConfiguration().unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    for table in (wh.read("daily_summary"), spark.table(wh.table("daily_summary"))):
+        assert sorted(rows_of_spark(table.select(*DAILY_SCHEMA.names)), key=repr) == sorted(old, key=repr)
+    wh.replace_month("daily_summary", FEB, lake)
+    for table in (wh.read("daily_summary"), spark.table(wh.table("daily_summary"))):
+        assert table.count() == table.where("pickup_month = 2").count() == 5
+
+
 def test_empty_delivery_gives_zero_reports_and_clears_the_month(spark):
     lake = new_lake(spark)
     stages.run_silver_stage(spark, edge_frame(spark), FEB, lake)

@@ -2,17 +2,25 @@
 
 Each mart has a typed table in a Spark catalog database, stored as Parquet
 partitioned by pickup year and month, each month's rows in one file sorted
-by the mart keys. Loading a month:
+by the mart keys. Every load writes a folder of its own::
+
+    <root>/<mart>/load=000007/pickup_year=Y/pickup_month=M/
+
+A month is what the newest complete load that has its folder holds. Loading a
+month:
 
 1. checks that the Gold month exists, before anything is touched;
 2. reads it, giving each row the month's year and month (the Gold files
    carry neither);
 3. gives the month also to rows whose year and month are both NULL, which
    is how rows loaded without their period are repaired;
-4. replaces the month with one dynamic-overwrite write, so a failed load
-   leaves the old month in place, then clears the NULL-period partition.
+4. writes all of this to a new load, and completes it with one marker file:
+   up to then every reader gets the old rows, afterwards the new ones;
+5. switches the months' locations in the catalog to the new load.
 
-Each table is replaced on its own; there is no transaction across tables.
+Files of earlier loads are not removed; a query that still reads them can
+finish, and storage rules can expire them. One writer per table at a time is
+assumed. Each table is replaced on its own; there is no transaction across tables.
 """
 
 from __future__ import annotations
@@ -25,9 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.schema import DAILY_KEYS, DAILY_SCHEMA, HOURLY_KEYS, HOURLY_SCHEMA, Period
-from tripyard.session import work_dir
 from tripyard.sources import fs
-from tripyard.sources.lake import Lake, clear_partition, replace_partitions, without
+from tripyard.sources.lake import Lake
 
 PARTITIONS = ["pickup_year", "pickup_month"]
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -89,22 +96,49 @@ class Warehouse:
                 f"PARTITIONED BY ({', '.join(PARTITIONS)}) LOCATION '{self.path(mart)}'"
             )
 
+    def months(self, mart: str) -> dict[str, str]:
+        """The folder that holds each month, by ``pickup_year=Y/pickup_month=M``."""
+        complete = {f.rsplit("/", 1)[0] for f in fs.find(self.spark, f"{self.path(mart)}/load=*/{fs.SUCCESS}")}
+        folders = fs.find(self.spark, f"{self.path(mart)}/load=*/pickup_year=*/pickup_month=*")
+        split = [folder.rsplit("/", 2) for folder in sorted(folders)]
+        return {f"{year}/{month}": f"{load}/{year}/{month}" for load, year, month in split if load in complete}
+
     def refresh(self, mart: str) -> None:
-        self.spark.catalog.recoverPartitions(self.table(mart))
-        self.spark.catalog.refreshTable(self.table(mart))
+        """Point the catalog's partitions to the folders that hold the months."""
+        table, folders = self.table(mart), self.months(mart)
+        known = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        for month, folder in folders.items():
+            values = [v.split("=") for v in month.split("/")]
+            spec = ", ".join(f"{name} = {'NULL' if v == DEFAULT_PARTITION else int(v)}" for name, v in values)
+            change = "PARTITION ({}) SET" if month in known or month.replace(DEFAULT_PARTITION, "null") in known else "ADD PARTITION ({})"
+            self.spark.sql(f"ALTER TABLE {table} {change.format(spec)} LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(table)
 
     def read(self, mart: str) -> DataFrame:
         """The table's rows in warehouse column order."""
         schema, _ = MART_TABLES[mart]
-        if not fs.exists(self.spark, self.path(mart)):
+        folders = self.months(mart).values()
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(mart)).select(*schema.fieldNames())
+        rows = self.spark.read.schema(schema).option("basePath", self.path(mart)).parquet(*folders)
+        return rows.select(*schema.fieldNames())
+
+    def _load(self, mart: str, rows: DataFrame, emptied: Sequence[str] = ()) -> None:
+        """Store ``rows`` as the new content of their months, and no rows for the months ``emptied``."""
+        loads = fs.find(self.spark, f"{self.path(mart)}/load=*")
+        number = max((int(folder.rsplit("=", 1)[1]) for folder in loads), default=0) + 1
+        folder = f"{self.path(mart)}/load={number:06d}"
+        for month in emptied:
+            fs.make_folder(self.spark, f"{folder}/{month}")
+        # Not an overwrite: that would remove the folders of emptied months.
+        rows.write.mode("append").partitionBy(*PARTITIONS).parquet(folder)
+        fs.write_marker(self.spark, folder)
 
     def import_rows(self, mart: str, rows: DataFrame) -> None:
         """Store existing warehouse rows (for example a restored snapshot) with the table layout."""
         schema, keys = MART_TABLES[mart]
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        replace_partitions(laid_out(typed, keys), self.path(mart), PARTITIONS)
+        self._load(mart, laid_out(typed, keys))
         self.create_tables()
         self.refresh(mart)
 
@@ -114,7 +148,6 @@ class Warehouse:
 
     def replace_months(self, mart: str, periods: Sequence[Period], lake: Lake) -> dict:
         """Replace several months in ``mart`` with one write; rows without a period join the first of them."""
-        work_dir(self.spark)
         schema, keys = MART_TABLES[mart]
         folders = [lake.gold_dir(mart, p) for p in periods]
         for period, folder in zip(periods, folders):
@@ -136,22 +169,15 @@ class Warehouse:
         month_rows = month_rows.select(*schema.fieldNames())
         loaded = {(r["pickup_year"], r["pickup_month"]): r["count"] for r in month_rows.groupBy(*PARTITIONS).count().collect()}
         emptied = [p for p in periods if (p.year, p.month) not in loaded]
+        no_longer = []
         if stats["rows_stamped"]:
-            # The NULL-period rows are read from this table's own storage; the
-            # checkpoint keeps them, so the write does not read what it replaces
-            # and clearing their partition afterwards cannot lose them.
             first = {"pickup_year": F.lit(periods[0].year), "pickup_month": F.lit(periods[0].month)}
-            month_rows = month_rows.unionByName(current.where(no_period).withColumns(first).checkpoint(eager=True))
+            month_rows = month_rows.unionByName(current.where(no_period).withColumns(first))
             emptied = [p for p in emptied if p != periods[0]]
+            no_longer = [f"pickup_year={DEFAULT_PARTITION}/pickup_month={DEFAULT_PARTITION}"]
         # A month of a mart holds at most a few hundred rows, so one task writes it, sorted.
         rows = month_rows.coalesce(1).sortWithinPartitions(*keys) if len(periods) == 1 else laid_out(month_rows, keys)
-        replace_partitions(rows, self.path(mart), PARTITIONS)
-        values = without(schema, PARTITIONS)
-        if stats["rows_stamped"]:
-            null_dir = f"{self.path(mart)}/pickup_year={DEFAULT_PARTITION}/pickup_month={DEFAULT_PARTITION}"
-            clear_partition(self.spark, null_dir, values)
-        for p in emptied:
-            clear_partition(self.spark, f"{self.path(mart)}/pickup_year={p.year}/pickup_month={p.month}", values)
+        self._load(mart, rows, no_longer + [f"pickup_year={p.year}/pickup_month={p.month}" for p in emptied])
         self.refresh(mart)
         rows_loaded = sum(loaded.values())
         return {
@@ -191,7 +217,7 @@ def layout_report(spark: SparkSession, warehouse: Warehouse, marts=("daily_summa
     reports = []
     for mart in marts:
         schema, keys = MART_TABLES[mart]
-        df = spark.read.schema(schema).parquet(warehouse.path(mart)).select(
+        df = warehouse.read(mart).select(
             *schema.fieldNames(),
             F.input_file_name().alias("file"),
             F.monotonically_increasing_id().alias("pos"),

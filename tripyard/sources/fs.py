@@ -34,6 +34,18 @@ def write_marker(spark: SparkSession, folder: str) -> None:
     fs.create(p, True).close()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create an empty folder, with those above it."""
+    p, fs = _path(spark, folder)
+    fs.mkdirs(p)
+
+
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders whose path matches a pattern with ``*``; none if nothing does."""
+    p, fs = _path(spark, pattern)
+    return [st.getPath().toString() for st in fs.globStatus(p) or []]
+
+
 def has_data_files(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` exists and holds a file not starting with ``_`` or ``.``."""
     p, fs = _path(spark, folder)
