@@ -12,7 +12,8 @@ from tripyard.schema import DELIVERY_KEYS, Period
 PRIOR_DATES = 8
 
 
-def _before(period: Period) -> Column:
+def before(period: Period) -> Column:
+    """True for deliveries of earlier months."""
     return F.col("src_year") * 12 + F.col("src_month") - 1 < period.index
 
 
@@ -39,7 +40,7 @@ def demand_forecast(deliveries: DataFrame, period: Period) -> DataFrame:
     the fewer dates of a weekday there are, the more it counts. Without earlier
     deliveries, the forecast is 0.
     """
-    earlier = deliveries.where(_before(period))
+    earlier = deliveries.where(before(period))
     past = _hourly_trips(earlier, earlier.select(*DELIVERY_KEYS).distinct()).withColumn("weekday", F.dayofweek("pickup_date"))
     cells = past.groupBy("weekday", "pickup_hour").agg(F.sum("trips").alias("trips"), F.count("*").alias("dates"))
     # At most 168 rows from here on.

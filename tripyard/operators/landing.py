@@ -67,6 +67,29 @@ def stored_rows(lake: Lake, period: Period) -> int:
     return lake.read_delivery(period).count() if fs.exists(lake.spark, lake.bronze_dir(period)) else 0
 
 
+def store_deliveries(deliveries: DataFrame, periods: Sequence[Period], lake: Lake) -> dict[Period, int]:
+    """Write the Bronze months ``periods``, replacing what they hold; returns the rows of each that has any."""
+    out = deliveries.where(period_filter(periods)).withColumns(
+        {
+            "year": F.lpad(F.col("src_year").cast("string"), 4, "0"),
+            "month": F.lpad(F.col("src_month").cast("string"), 2, "0"),
+        }
+    ).drop(*DELIVERY_KEYS)
+    if len(periods) > 1:
+        # Rows of many months lie mixed, and each task would write a small file for every one of them.
+        # Spark splits large months over several tasks again.
+        out = out.hint("rebalance", "year", "month")
+    replace_partitions(out, lake.bronze_root, ["year", "month"])
+    counts = {p: n for p in periods if (n := stored_rows(lake, p))}
+    landed = sorted(counts)
+    if landed:
+        # Logged before the markers: a stop in between lands and logs the month again, which streams allow.
+        lake.log_landed(landed)
+    for p in landed:
+        fs.write_marker(lake.spark, lake.bronze_dir(p))
+    return counts
+
+
 def land_deliveries(
     spark: SparkSession,
     deliveries: DataFrame,
@@ -92,24 +115,7 @@ def land_deliveries(
     to_land = [p for p in periods if p not in done]
     counts: dict[Period, int] = {}
     if to_land:
-        out = deliveries.where(period_filter(to_land)).withColumns(
-            {
-                "year": F.lpad(F.col("src_year").cast("string"), 4, "0"),
-                "month": F.lpad(F.col("src_month").cast("string"), 2, "0"),
-            }
-        ).drop(*DELIVERY_KEYS)
-        if len(to_land) > 1:
-            # Rows of many months lie mixed, and each task would write a small file for every one of them.
-            # Spark splits large months over several tasks again.
-            out = out.hint("rebalance", "year", "month")
-        replace_partitions(out, lake.bronze_root, ["year", "month"])
-        counts = {p: n for p in to_land if (n := stored_rows(lake, p))}
-        landed = sorted(counts)
-        if landed:
-            # Logged before the markers: a stop in between lands and logs the month again, which streams allow.
-            lake.log_landed(landed)
-        for p in landed:
-            fs.write_marker(spark, lake.bronze_dir(p))
+        counts = store_deliveries(deliveries, to_land, lake)
     report = [
         (p.year, p.month, SKIPPED if p in done else LANDED, 0 if p in done else counts.get(p, 0))
         for p in periods

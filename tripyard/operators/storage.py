@@ -175,3 +175,47 @@ def compaction_plan(objects: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -
         compact.alias("compact"),
         F.when(compact, F.col("total_bytes")).otherwise(F.lit(0)).cast("bigint").alias("rewrite_bytes"),
     )
+
+
+def _mart_objects(objects: DataFrame) -> DataFrame:
+    """Data objects of the warehouse marts; ``month`` is NULL for those that lie in no month's folder."""
+    value = rf"([0-9]{{1,9}}|{L.DEFAULT_PARTITION})"
+    pattern = f"^warehouse/([^/]+)/pickup_year={value}/pickup_month={value}/[^/]+$"
+    part = lambda k: F.regexp_extract(L.key(), pattern, k)
+    month = F.struct(L.int_value(part(2)).alias("pickup_year"), L.int_value(part(3)).alias("pickup_month"))
+    mart = F.regexp_extract(L.key(), "^warehouse/([^/]+)/", 1)
+    found = objects.where(L.is_data_object()).withColumn("mart", mart).where("mart <> ''")
+    return found.withColumn("month", F.when(L.key().rlike(pattern), month))
+
+
+def outside_layout(objects: DataFrame) -> DataFrame:
+    """Data objects of a mart that lie in no month's folder, where no reader looks for them."""
+    return _mart_objects(objects).where("month IS NULL").select("mart", "object_key", "size_bytes", "last_modified")
+
+
+def warehouse_storage(objects: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Compare the rows of each mart's table with its stored files, month by month.
+
+    ``lost`` months have rows and no files, ``left_over`` ones files and no rows;
+    ``repeated`` ones hold rows that are equal in all columns, as after loading a
+    month twice. NULL is a year or month of its own.
+    """
+    by = ["mart", "pickup_year", "pickup_month"]
+    months = _mart_objects(objects).where("month IS NOT NULL").select(
+        "mart", "month.*", F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("repeats"),
+        F.lit(1).cast("long").alias("file"), "size_bytes", "last_modified",
+    ).where(F.col("mart").isin(*tables))
+    for mart, table in tables.items():
+        copies = table.groupBy(*table.columns).agg(F.count("*").alias("rows"))
+        rows = copies.select(F.lit(mart).alias("mart"), *by[1:], "rows", (F.col("rows") - 1).alias("repeats"))
+        months = months.unionByName(rows, allowMissingColumns=True)
+    zero = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    found = months.groupBy(*by).agg(
+        zero("rows").alias("table_rows"),
+        zero("repeats").alias("repeated_rows"),
+        zero("file").alias("files"),
+        zero("size_bytes").alias("total_bytes"),
+        F.max("last_modified").alias("last_write"),
+    )
+    state = F.when(F.col("files") == 0, "lost").when(F.col("table_rows") == 0, "left_over")
+    return found.withColumn("state", state.when(F.col("repeated_rows") > 0, "repeated").otherwise("ok"))

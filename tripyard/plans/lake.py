@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,17 @@ from tripyard.operators import catalog_views as C
 from tripyard.operators import storage as S
 from tripyard.operators.crawl import KEPT, PartitionCatalog
 from tripyard.session import new_run_dir
-from tripyard.sources.tables import catalog_partitions, file_columns, lake_objects, trip_records
+from tripyard.sources.tables import (
+    catalog_partitions,
+    dw_daily_summary,
+    dw_hourly_demand,
+    file_columns,
+    lake_objects,
+    trip_records,
+    warehouse_objects,
+)
+
+logger = logging.getLogger(__name__)
 
 
 def _periods(spark: SparkSession, root: str) -> DataFrame:
@@ -76,6 +88,15 @@ def catalog_crawl(spark: SparkSession, root: str) -> DataFrame:
     return catalog.entries()
 
 
+def warehouse_storage_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and stored files of each warehouse month, and whether they go together; misplaced files are logged."""
+    objects = warehouse_objects(spark, root)
+    for r in S.outside_layout(objects).groupBy("mart").agg(F.count("*").alias("n"), F.min("object_key").alias("first")).collect():
+        logger.warning("%s: %d files outside the folders of months, such as %s", r["mart"], r["n"], r["first"])
+    tables = {"daily_summary": dw_daily_summary(spark, root), "hourly_demand": dw_hourly_demand(spark, root)}
+    return S.warehouse_storage(objects, tables)
+
+
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Delivered columns whose spelling or type changed since their first delivery, or that are new."""
     return C.schema_drift(file_columns(spark, root))
@@ -291,3 +312,31 @@ SELECT pickup_year, pickup_month, files, total_bytes, target_files, files > targ
        CAST(CASE WHEN files > target_files THEN total_bytes ELSE 0 END AS BIGINT) AS rewrite_bytes
 FROM t
 """
+
+
+WAREHOUSE_STORAGE_CHECK_SQL = r"""
+WITH rows_of AS (
+  SELECT 'daily_summary' AS mart, pickup_year, pickup_month, count(*) AS table_rows,
+         count(*) - count(DISTINCT CAST(d AS VARCHAR)) AS repeated_rows
+  FROM dw_daily_summary d GROUP BY ALL
+  UNION ALL
+  SELECT 'hourly_demand', pickup_year, pickup_month, count(*), count(*) - count(DISTINCT CAST(h AS VARCHAR))
+  FROM dw_hourly_demand h GROUP BY ALL
+),
+files_of AS (
+  SELECT split_part(object_key, '/', 2) AS mart,
+         TRY_CAST(regexp_extract(object_key, 'pickup_year=([^/]*)', 1) AS INTEGER) AS pickup_year,
+         TRY_CAST(regexp_extract(object_key, 'pickup_month=([^/]*)', 1) AS INTEGER) AS pickup_month,
+         count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS total_bytes, max(last_modified) AS last_write
+  FROM warehouse_objects
+  WHERE regexp_matches(object_key, '^warehouse/(daily_summary|hourly_demand)/pickup_year=[^/]*/pickup_month=[^/]*/[^/_.][^/]*$')
+    AND NOT ends_with(object_key, '_$folder$')
+  GROUP BY ALL
+)
+SELECT coalesce(r.mart, f.mart) AS mart, coalesce(r.pickup_year, f.pickup_year) AS pickup_year,
+       coalesce(r.pickup_month, f.pickup_month) AS pickup_month, coalesce(table_rows, 0) AS table_rows,
+       coalesce(repeated_rows, 0) AS repeated_rows, coalesce(files, 0) AS files, coalesce(total_bytes, 0) AS total_bytes, last_write,
+       CASE WHEN files IS NULL THEN 'lost' WHEN table_rows IS NULL THEN 'left_over' WHEN repeated_rows > 0 THEN 'repeated' ELSE 'ok' END AS state
+FROM rows_of r FULL JOIN files_of f
+  ON r.mart = f.mart AND r.pickup_year IS NOT DISTINCT FROM f.pickup_year AND r.pickup_month IS NOT DISTINCT FROM f.pickup_month
+"""

@@ -16,12 +16,19 @@ from pyspark.sql import functions as F
 
 from tripyard.operators.clean import clean_trips
 from tripyard.operators.landing import period_filter, periods_of
+from tripyard.operators.warehouse import Warehouse
 from tripyard.plans.sql import CLEAN_TRIPS_CTE, SILVER_SELECT
+from tripyard.plans.stages import refresh_marts
 from tripyard.schema import SILVER_COLUMNS, SILVER_PARTITIONS, Period
 from tripyard.session import new_run_dir, use_utc
+from tripyard.sources import fs
 from tripyard.sources.lake import Lake
 from tripyard.sources.tables import trip_records
 
+REFRESHED = (
+    "src_year int, src_month int, pickup_year int, pickup_month int, gained_trips long, total_trips long, total_revenue double"
+)
+
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -73,6 +80,44 @@ def merge_delivery(delivery: DataFrame, period: Period, lake: Lake, months: Coll
     return MergeResult(period, gained, sum(n for n, _ in brought.values()))
 
 
+def outdated_months(lake: Lake, months: Collection[Period]) -> list[Period]:
+    """Months whose daily mart doesn't count as many trips as Silver holds, as after a run that stopped halfway."""
+    by = SILVER_PARTITIONS
+    stored = lake.read_silver_months(months).groupBy(*by).agg(F.count("*").alias("n"))
+    if fs.exists(lake.spark, lake.gold_root("daily_summary")):
+        counted = lake.read_gold("daily_summary").groupBy(*by).agg(F.sum("total_trips").alias("n"))
+        stored = stored.join(counted, [*by, "n"], "left_anti")
+    return sorted(Period(r["pickup_year"], r["pickup_month"]) for r in stored.collect())
+
+
+def take_in_deliveries(deliveries: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """Merge deliveries one by one, late trips included, and refresh the marts and warehouse rows of the months they change.
+
+    Returns a row for each delivery and month that gained trips. A delivery that
+    changes nothing refreshes nothing, unless an earlier run has left marts behind
+    their trips: those are put right first, and not reported.
+    """
+    months = periods_of(deliveries)
+    behind = outdated_months(lake, months)
+    if behind:
+        refresh_marts(lake, behind, warehouse)
+    report = []
+    for delivery in months:
+        gained = merge_delivery(deliveries.where(period_filter([delivery])), delivery, lake, months).gained
+        totals = refresh_marts(lake, list(gained), warehouse) if gained else {}
+        for p, n in gained.items():
+            if n > 0:
+                report.append((delivery.year, delivery.month, p.year, p.month, n, totals[p]["total_trips"], totals[p]["total_revenue"]))
+    return lake.spark.createDataFrame(report, REFRESHED)
+
+
+def refresh_late_months(spark: SparkSession, root: str) -> DataFrame:
+    """Take all deliveries into an empty lake and warehouse, in order; report every month that each one refreshed."""
+    use_utc(spark)
+    run = new_run_dir(spark, "refresh-late")
+    return take_in_deliveries(trip_records(spark, root), Lake(spark, f"{run}/lake"), Warehouse(spark, f"{run}/warehouse"))
+
+
 def silver_merge_late(spark: SparkSession, root: str) -> DataFrame:
     """Merge all deliveries into an empty lake, one after the other; returns the Silver trips stored."""
     use_utc(spark)
@@ -88,3 +133,16 @@ SILVER_MERGE_LATE_SQL = CLEAN_TRIPS_CTE + f"""
 SELECT {SILVER_SELECT} FROM clean
 WHERE EXISTS (SELECT 1 FROM trip_records t WHERE t.src_year = clean.pickup_year AND t.src_month = clean.pickup_month)
 """
+#: A month's totals after a delivery are those of all trips that it and earlier deliveries have brought.
+REFRESH_LATE_MONTHS_SQL = CLEAN_TRIPS_CTE + """,
+brought AS (
+  SELECT src_year, src_month, pickup_year, pickup_month, count(*) AS trips, sum(total_amount) AS revenue
+  FROM clean
+  WHERE EXISTS (SELECT 1 FROM trip_records t WHERE t.src_year = clean.pickup_year AND t.src_month = clean.pickup_month)
+  GROUP BY ALL
+)
+SELECT src_year, src_month, pickup_year, pickup_month, trips AS gained_trips,
+       CAST(sum(trips) OVER so_far AS BIGINT) AS total_trips, sum(revenue) OVER so_far AS total_revenue
+FROM brought
+WINDOW so_far AS (PARTITION BY pickup_year, pickup_month ORDER BY src_year, src_month)
+"""

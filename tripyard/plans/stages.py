@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -196,13 +197,17 @@ def _reports(df: DataFrame, layer: str, by: list[str], **more: Column) -> dict[P
 def run_months(
     spark: SparkSession, deliveries: DataFrame, periods: list[Period], lake: Lake, warehouse: Warehouse | None = None
 ) -> dict[Period, dict]:
-    """All steps of ``run_one_month`` but the catalog, for several months together; returns their summaries.
+    """All steps of ``run_one_month`` but the catalog, for several months together; returns their summaries."""
+    land_deliveries(spark, deliveries, lake, periods)
+    return renew_months(lake.read_deliveries(periods), periods, lake, warehouse)
+
+
+def renew_months(raw: DataFrame, periods: list[Period], lake: Lake, warehouse: Warehouse | None = None) -> dict[Period, dict]:
+    """Build Silver, both marts and the warehouse rows of several months from their raw rows; returns their summaries.
 
     Each step is one job over all these months, and replaces exactly them.
     Quality is advisory here too.
     """
-    land_deliveries(spark, deliveries, lake, periods)
-    raw = lake.read_deliveries(periods)
     bronze = _reports(raw, "Bronze", DELIVERY_KEYS)
     clean = clean_trips(raw, carry=DELIVERY_KEYS)
     silver = _reports(clean, "Silver", DELIVERY_KEYS, silver_rows=F.count_if(in_period()))
@@ -211,28 +216,15 @@ def run_months(
         if not silver.get(p, {}).get("silver_rows"):
             lake.clear_silver_month(p)
 
-    trips = lake.read_silver_months(periods)
-    stored = _reports(trips, "Silver", SILVER_PARTITIONS)
-    work_dir(spark)
-    sets = both_marts(trips).checkpoint(eager=True)
-    counted = sets.groupBy(*SILVER_PARTITIONS).agg(
-        F.count_if(F.col("gid") == 1).alias("daily_summary"), F.count_if(F.col("gid") == 0).alias("hourly_demand")
-    )
-    gold = {Period(r["pickup_year"], r["pickup_month"]): r.asDict() for r in counted.collect()}
-    for mart, rows in (("daily_summary", daily_of(sets)), ("hourly_demand", hourly_of(sets))):
-        lake.write_gold(mart, rows)
-        for p in periods:
-            if p not in gold:
-                lake.clear_gold_month(mart, p)
-        if warehouse is not None:
-            warehouse.replace_months(mart, periods, lake)
+    stored = _reports(lake.read_silver_months(periods), "Silver", SILVER_PARTITIONS)
+    gold = refresh_marts(lake, periods, warehouse)
     return {
         p: {
             "src_year": p.year,
             "src_month": p.month,
             "silver_rows": silver.get(p, {}).get("silver_rows", 0),
-            "daily_rows": gold.get(p, {}).get("daily_summary", 0),
-            "hourly_rows": gold.get(p, {}).get("hourly_demand", 0),
+            "daily_rows": gold[p]["daily_summary"],
+            "hourly_rows": gold[p]["hourly_demand"],
             "bronze_status": bronze[p]["status"] if p in bronze else PASSED,
             "silver_status": silver[p]["status"] if p in silver else PASSED,
             "stored_status": stored[p]["status"] if p in stored else PASSED,
@@ -241,7 +233,39 @@ def run_months(
     }
 
 
-def _groups(periods: list[Period]) -> list[list[Period]]:
+def refresh_marts(lake: Lake, periods: list[Period], warehouse: Warehouse | None = None) -> dict[Period, dict]:
+    """Rebuild both marts of several stored Silver months and load them into the warehouse.
+
+    Returns the rows of each mart, and the trips and revenue of the daily one.
+    Other months stay as they are; months without trips lose their rows.
+    """
+    work_dir(lake.spark)
+    sets = both_marts(lake.read_silver_months(periods)).checkpoint(eager=True)
+    daily = F.col("gid") == 1
+    totals = sets.groupBy(*SILVER_PARTITIONS).agg(
+        F.count_if(daily).alias("daily_summary"),
+        F.count_if(~daily).alias("hourly_demand"),
+        F.sum(F.when(daily, F.col("total_trips"))).alias("total_trips"),
+        F.sum(F.when(daily, F.col("total_revenue"))).alias("total_revenue"),
+    )
+    found = {Period(r["pickup_year"], r["pickup_month"]): r.asDict() for r in totals.collect()}
+
+    def store(mart: str, rows: DataFrame) -> None:
+        lake.write_gold(mart, rows)
+        for p in periods:
+            if p not in found:
+                lake.clear_gold_month(mart, p)
+        if warehouse is not None:
+            warehouse.replace_months(mart, periods, lake)
+
+    # The marts are small and don't depend on each other, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(store, ("daily_summary", "hourly_demand"), (daily_of(sets), hourly_of(sets))))
+    nothing = {"daily_summary": 0, "hourly_demand": 0, "total_trips": 0, "total_revenue": 0.0}
+    return {p: found.get(p, nothing) for p in periods}
+
+
+def groups_of(periods: list[Period]) -> list[list[Period]]:
     return [periods[k : k + MONTHS_TOGETHER] for k in range(0, len(periods), MONTHS_TOGETHER)]
 
 
@@ -266,7 +290,7 @@ def backfill(
     pending = [p for p in periods if not fs.has_marker(spark, f"{done_dir}/{p}")]
     for p in pending:
         require_delivery(spark, deliveries, p, lake)
-    for group in _groups(pending):
+    for group in groups_of(pending):
         run_months(spark, deliveries, group, lake, warehouse)
         for p in group:
             fs.write_marker(spark, f"{done_dir}/{p}")
@@ -318,7 +342,7 @@ def catch_up(
         logger.error("month %04d-%02d: %s", year, month, outcome.replace("_", " "))
     if missing:
         enter(missing)
-    for group in _groups([p for p in wanted if found.get(p)]):
+    for group in groups_of([p for p in wanted if found.get(p)]):
         done = run_months(spark, deliveries, group, lake, warehouse)
         enter([(p.year, p.month, LOADED, done[p]["silver_rows"]) for p in group])
     return read_ledger(lake)

@@ -13,6 +13,7 @@ TAXI_ZONES = "taxi_zones"
 LAKE_OBJECTS = "lake_objects"
 CATALOG_PARTITIONS = "catalog_partitions"
 FILE_COLUMNS = "file_columns"
+WAREHOUSE_OBJECTS = "warehouse_objects"
 DW_DAILY_SUMMARY = "dw_daily_summary"
 DW_HOURLY_DEMAND = "dw_hourly_demand"
 
@@ -39,6 +40,10 @@ def lake_objects(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LAKE_OBJECTS)
 
 
+def warehouse_objects(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, WAREHOUSE_OBJECTS)
+
+
 def catalog_partitions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CATALOG_PARTITIONS)
 
