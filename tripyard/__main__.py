@@ -19,7 +19,7 @@ import json
 from tripyard.schema import Period
 from tripyard.session import build_session
 
-REPORT_MODULES = ["profiles", "marts", "zones", "lake", "pipeline", "streams"]
+REPORT_MODULES = ["profiles", "marts", "zones", "lake", "pipeline", "streams", "late", "upkeep", "demand"]
 
 
 def find_report(name: str):
