@@ -1,5 +1,7 @@
 """Month boundaries of late arrivals and the equality rules of duplicates."""
 
+from pyspark.sql import functions as F
+
 from tests.rows import RAW_WITH_PERIOD, raw_row
 from tripyard.operators.profiles import dedup, duplicate_report, late_arrivals
 
@@ -45,6 +47,17 @@ def test_duplicate_equality_rules(spark):
     assert dedup(df).count() == 4
 
 
+def test_rows_are_compared_in_more_tasks_as_the_input_grows(spark):
+    # Rows are made up: zeros of either sign and NaN, spread over all tasks.
+    value = F.when(F.col("id") % 3 == 0, 0.0).when(F.col("id") % 3 == 1, -0.0).otherwise(float("nan"))
+    period = [(F.col("id") % 1 + n).cast("int").alias(c) for c, n in (("src_year", 2024), ("src_month", 2))]
+    large = spark.range(0, 1200, 1, 5).select(*period, value.alias("v"), (F.col("id") % 50).alias("k"))
+    small = large.coalesce(1)
+    assert dedup(large).rdd.getNumPartitions() == 5 * dedup(small).rdd.getNumPartitions() > 5
+    for rows in (large, small):
+        assert dedup(rows).count() == 100
+
+
 def test_stale_entries_match_whole_folders(spark):
     from datetime import datetime
 

@@ -73,6 +73,19 @@ def null_or_nan_counts(df: DataFrame) -> DataFrame:
     return row.select(F.inline(pairs), "total_rows")
 
 
+#: Tasks that compare rows for each task that reads them, so that one holds some hundred thousand rows.
+COMPARING_TASKS = 8
+
+
+def _copies_together(raw: DataFrame) -> DataFrame:
+    """The rows dealt out by all their values, to a number of tasks that grows with the input.
+
+    Most rows have no copy, so collecting distinct rows before this shuffle
+    would fill each reading task's memory and hardly make the shuffle smaller.
+    """
+    return raw.repartition(COMPARING_TASKS * max(1, raw.rdd.getNumPartitions()), *raw.columns)
+
+
 def duplicate_report(raw: DataFrame, by: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
     """Exact repeats among rows, per ``by`` group.
 
@@ -91,7 +104,7 @@ def duplicate_report(raw: DataFrame, by: Sequence[str] = DELIVERY_KEYS) -> DataF
 
 def dedup(raw: DataFrame) -> DataFrame:
     """Each distinct row once; every column takes part in the comparison."""
-    return raw.distinct()
+    return _copies_together(raw).distinct()
 
 
 def vendor_quality(raw: DataFrame) -> DataFrame:
