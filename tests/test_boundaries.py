@@ -54,8 +54,16 @@ def test_rows_are_compared_in_more_tasks_as_the_input_grows(spark):
     large = spark.range(0, 1200, 1, 5).select(*period, value.alias("v"), (F.col("id") % 50).alias("k"))
     small = large.coalesce(1)
     assert dedup(large).rdd.getNumPartitions() == 5 * dedup(small).rdd.getNumPartitions() > 5
+    assert "partial_count" not in compared_before_shuffle(duplicate_report(large))
     for rows in (large, small):
         assert dedup(rows).count() == 100
+        assert duplicate_report(rows).collect() == [(2024, 2, 1200, 100, 100, 1100)]
+
+
+def compared_before_shuffle(report):
+    """What the plan does below its lowest shuffle."""
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    return plan[plan.rindex("Exchange hashpartitioning"):]
 
 
 def test_stale_entries_match_whole_folders(spark):

@@ -93,7 +93,7 @@ def duplicate_report(raw: DataFrame, by: Sequence[str] = DELIVERY_KEYS) -> DataF
     as in Spark grouping). First every distinct row is counted, then the
     counts are summarised per group.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    copies = _copies_together(raw).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     return copies.groupBy(*by).agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
