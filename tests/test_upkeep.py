@@ -15,6 +15,7 @@ from tripyard.operators.revenue import net_revenue
 from tripyard.plans import demand, upkeep
 from tripyard.schema import SILVER_COLUMNS, Period
 from tripyard.session import new_run_dir
+from tripyard.sources import fs
 from tripyard.sources.lake import Lake
 
 FEB = Period(2024, 2)
@@ -40,6 +41,35 @@ def test_packing_changes_no_row(spark):
     assert (second["files_before"], second["files_after"]) == (1, 1) and rows(lake) == before
 
 
+def test_each_packed_file_has_a_task_of_its_own(spark, monkeypatch):
+    lake = Lake(spark, new_run_dir(spark, "upkeep-test"))
+    trips = [
+        raw_row(f"2024-{m:02d}-{d:02d} 10:00:00", None, 1.0, 1.0, 1.0, 0.0, 1.0, src=(2024, m), pu=z)
+        for m in (2, 3) for d in range(1, 29) for z in (1, 2, 3)
+    ]
+    lake.write_silver(in_period_trips(spark.createDataFrame(trips, RAW_WITH_PERIOD)).select(*SILVER_COLUMNS).repartition(6))
+    months, packed, replace = [FEB, Period(2024, 3)], [], compaction.replace_partitions
+    before = rows(lake)
+
+    def seen(copy, *args):
+        packed.extend(copy.inputFiles())
+        replace(copy, *args)
+
+    monkeypatch.setattr(compaction, "replace_partitions", seen)
+    size = min(sum(fs.data_files(spark, lake.silver_dir(p))) for p in months)
+    compaction.compact_silver(lake, months, size // 3)
+    assert len(packed) == 6 and len({f.split("/part-")[1][:5] for f in packed}) == 6
+    assert rows(lake) == before
+
+
+def test_first_files_come_from_more_tasks_as_the_input_grows(spark, sf0001, tmp_path):
+    deliveries = spark.read.parquet(f"{sf0001}/trip_records.parquet")
+    deliveries.repartition(3).write.parquet(f"{tmp_path}/trip_records.parquet")
+    readers = spark.read.parquet(f"{tmp_path}/trip_records.parquet").rdd.getNumPartitions()
+    found = upkeep.silver_compact(spark, str(tmp_path)).collect()
+    assert readers > 1 and max(r["files_before"] for r in found) == upkeep.FILES_PER_MONTH * readers
+
+
 @pytest.mark.parametrize("step", ["replace_partitions", "_contents"])
 def test_old_rows_stay_when_packing_fails(spark, monkeypatch, step):
     lake = silver(spark, 5)

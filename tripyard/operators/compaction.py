@@ -42,12 +42,14 @@ def compact_silver(lake: Lake, periods: Sequence[Period], target_bytes: int = TA
     old = _contents(lake.read_own_silver(periods))
     if small:
         trips = lake.read_own_silver(small)
-        files = F.lit(1)
-        for p in small:
-            files = F.when((F.col("pickup_year") == p.year) & (F.col("pickup_month") == p.month), wanted[p]).otherwise(files)
+        place, files = F.xxhash64(PICKUP, "PULocationID", "DOLocationID"), 0
+        task = F.lit(0)
+        for p in small:  # each new file has a task of its own
+            here = (F.col("pickup_year") == p.year) & (F.col("pickup_month") == p.month)
+            task = F.when(here, files + F.pmod(place, F.lit(wanted[p]))).otherwise(task)
+            files += wanted[p]
         packed = f"{new_run_dir(spark, 'packed-silver')}/trips"
-        slot = F.pmod(F.xxhash64(PICKUP, "PULocationID", "DOLocationID"), files)
-        rows = trips.repartition(*SILVER_PARTITIONS, slot).sortWithinPartitions(*SILVER_PARTITIONS, PICKUP)
+        rows = trips.repartitionById(files, task.cast("int")).sortWithinPartitions(*SILVER_PARTITIONS, PICKUP)
         rows.write.partitionBy(*SILVER_PARTITIONS).parquet(packed)
         copy = spark.read.schema(SILVER_SCHEMA).parquet(packed).select(*SILVER_COLUMNS)
         for p, found in _contents(copy).items():

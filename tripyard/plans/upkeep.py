@@ -14,7 +14,7 @@ from tripyard.session import new_run_dir, use_utc
 from tripyard.sources.lake import Lake
 from tripyard.sources.tables import trip_records
 
-#: Files in which each Silver month is stored at first, as a job of so many tasks leaves them.
+#: Files in which each Silver month is stored at first, for each task that reads the deliveries.
 FILES_PER_MONTH = 4
 
 
@@ -23,7 +23,8 @@ def silver_compact(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     lake = Lake(spark, f"{new_run_dir(spark, 'compact')}/lake")
     deliveries = trip_records(spark, root)
-    lake.write_silver(in_period_trips(deliveries).select(*SILVER_COLUMNS).repartition(FILES_PER_MONTH))
+    files = FILES_PER_MONTH * max(1, deliveries.rdd.getNumPartitions())
+    lake.write_silver(in_period_trips(deliveries).select(*SILVER_COLUMNS).repartition(files))
     return compact_silver(lake, periods_of(deliveries), TARGET_BYTES)
 
 
